@@ -13,8 +13,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridlens.plans import analytics, ingest, quality, snapshots
 from gridlens.plans.build import DEFAULT_AS_OF, WarehouseBuild
-from gridlens.plans import marts
+from gridlens.sources import schemas
+from gridlens.sources.bronze import Sources, read_response_log, seed_load
+from gridlens.sources.bronze import bronze_scan as read_bronze
 
 
 def _build(spark: SparkSession, source_dir: str, label: str, **kwargs) -> WarehouseBuild:
@@ -170,6 +173,212 @@ def build_renewable_vs_price_from_bronze(spark: SparkSession, source_dir: str) -
     return build.monthly_renewable_vs_price()
 
 
-__all__ = [name for name in dir() if not name.startswith("_")
-           and name not in ("annotations", "dt", "DataFrame", "SparkSession", "marts",
-                            "DEFAULT_AS_OF", "WarehouseBuild")]
+
+# -- reports --------------------------------------------------------------------
+
+def measurement_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged rows dropped by the measurement builds, with the lookup that failed."""
+    build = _build(spark, source_dir, "measurement_rejects")
+    build.build_silver()
+    return build.measurement_rejects()
+
+
+def technology_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Technology keys held by several catalog rows (one name and group, several flags)."""
+    return analytics.technology_key_conflicts(
+        _build(spark, source_dir, "technology_key_conflicts").ref_technology())
+
+
+def component_renames(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Source component ids seen under more than one name or group."""
+    return analytics.component_renames(
+        _build(spark, source_dir, "component_renames").ref_price_component())
+
+
+def value_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Generation points whose value differs between loads."""
+    return analytics.value_revisions(_build(spark, source_dir, "value_revisions").stg_generation())
+
+
+def region_coverage_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Regions and months of the backfill span with no month-grain balance measurement."""
+    build = _build(spark, source_dir, "region_coverage_gaps")
+    return analytics.region_coverage_gaps(build.balance_measurements(), build.ref_regions())
+
+
+def generation_balance_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """National monthly generation against the balance summed over whole systems."""
+    build = _build(spark, source_dir, "reconciliation")
+    return analytics.generation_balance_reconciliation(
+        build.monthly_generation_mix(), build.monthly_balance_region(), build.ref_regions())
+
+
+def failed_request_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Request windows that never loaded successfully, with attempts and the latest failure."""
+    return analytics.failed_request_report(_build(spark, source_dir, "failed_requests").logs())
+
+
+def approx_distinct_points_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct staged points per feed and measured month."""
+    build = _build(spark, source_dir, "distinct_points")
+    return analytics.approx_distinct_points_by_month(
+        build.stg_balance(), build.stg_generation(), build.stg_market())
+
+
+def approx_price_quantiles_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, p90 and p99 of the hourly daily-market price per month."""
+    build = _build(spark, source_dir, "price_quantiles")
+    return analytics.approx_price_quantiles_by_month(
+        build.market_measurements(), build.ref_price_component())
+
+
+def renewable_price_fit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Straight-line fit of the monthly daily-market price on the renewable share."""
+    return analytics.renewable_price_fit(
+        _build(spark, source_dir, "price_fit").monthly_renewable_vs_price())
+
+
+def technology_history_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type-2 technology history as if a snapshot had run after every load month."""
+    build = _build(spark, source_dir, "technology_history")
+    return snapshots.technology_history_replay(build.stg_balance(), build.stg_generation())
+
+
+def price_component_history_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type-2 price-component history as if a snapshot had run after every load month."""
+    build = _build(spark, source_dir, "component_history")
+    return snapshots.price_component_history_replay(build.stg_market())
+
+
+# -- bronze ---------------------------------------------------------------------
+
+def bronze_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three response logs read with their declared envelope as one table."""
+    return read_bronze(spark, Sources.in_folder(source_dir))
+
+
+def ingest_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Requests stored, successes, failures and payload bytes per log and load date."""
+    return ingest.ingest_summary(read_bronze(spark, Sources.in_folder(source_dir)))
+
+
+# -- checks -----------------------------------------------------------------------
+
+def check_source_freshness(spark: SparkSession, source_dir: str,
+                           as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Age of each response log's newest load against the 24 h and 48 h limits."""
+    return quality.check_source_freshness(_build(spark, source_dir, "freshness").logs(), as_of)
+
+
+def check_bronze_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Response-log rows missing a required envelope value or a body on a 2xx answer."""
+    return quality.check_bronze_not_null(_build(spark, source_dir, "bronze_not_null").logs())
+
+
+def check_request_id_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Request ids stored more than once in a response log."""
+    return quality.check_request_id_unique(_build(spark, source_dir, "request_ids").logs())
+
+
+def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged groups and grains outside their accepted lists."""
+    build = _build(spark, source_dir, "accepted_values")
+    return quality.check_accepted_values(build.stg_balance(), build.stg_generation(),
+                                         build.stg_market())
+
+
+def check_staging_grain_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Points repeated within one response."""
+    build = _build(spark, source_dir, "staging_grain")
+    return quality.check_staging_grain_unique(build.stg_balance(), build.stg_generation(),
+                                              build.stg_market())
+
+
+def check_unique_grain(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated grains in the three measurement tables."""
+    build = _build(spark, source_dir, "unique_grain")
+    return quality.check_unique_grain(build.generation_measurements(),
+                                      build.balance_measurements(), build.market_measurements())
+
+
+def check_no_future_dates(spark: SparkSession, source_dir: str,
+                          as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Measurement rows measured or loaded after the given moment."""
+    build = _build(spark, source_dir, "future_dates")
+    return quality.check_no_future_dates(build.generation_measurements(),
+                                         build.balance_measurements(),
+                                         build.market_measurements(), as_of)
+
+
+def check_referential_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Measurement rows whose catalog key is missing, null keys included."""
+    build = _build(spark, source_dir, "referential_integrity")
+    return quality.check_referential_integrity(
+        build.generation_measurements(), build.balance_measurements(),
+        build.market_measurements(), build.ref_technology(), build.ref_regions(),
+        build.ref_price_component())
+
+
+def check_fact_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact keys with no dimension row."""
+    build = _build(spark, source_dir, "fact_relationships")
+    return quality.check_fact_relationships(
+        build.fct_generation(), build.fct_balance(), build.fct_market(), build.dim_technology(),
+        build.dim_region(), build.dim_price_component(), build.dim_date())
+
+
+def check_share_between(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows whose share lies outside 0-1 or whose percent lies outside 0-100."""
+    build = _build(spark, source_dir, "share_between")
+    return quality.check_share_between(build.fct_balance(), build.fct_generation(),
+                                       build.fct_market())
+
+
+def check_contract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every published table against its contract: one row per broken rule (none on a clean build)."""
+    build = _build(spark, source_dir, "contracts", enforce_contracts=False)
+    build.build_silver()
+    build.build_gold()
+    names = [n for n in schemas.TABLE_SCHEMAS if n != "measurement_rejects"]
+    return quality.contract_report(spark, {n: getattr(build, n)() for n in names},
+                                   schemas.TABLE_SCHEMAS)
+
+
+def run_quality_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every declared check with its failure count and pass, warn or error status."""
+    build = _build(spark, source_dir, "quality")
+    build.build_silver()
+    build.build_gold()
+    return quality.quality_report(spark, build.quality_checks())
+
+
+def build_all_layers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seed, staging, catalogs, snapshots, measurements, dimensions, facts, marts, then checks."""
+    build = _build(spark, source_dir, "all_layers")
+    build.build_silver()
+    build.measurement_rejects()
+    build.build_gold()
+    return quality.quality_report(spark, build.quality_checks())
+
+
+# -- ingestion planning -------------------------------------------------------------
+
+def request_plan(spark: SparkSession, source_dir: str, mode: str = "backfill",
+                 as_of: dt.date | None = None, start: str | None = None,
+                 end: str | None = None) -> DataFrame:
+    """Requests an ingestion run makes: one per endpoint, window and region."""
+    sources = Sources.in_folder(source_dir)
+    return ingest.request_plan(seed_load(spark, sources.regions),
+                               ingest.run_windows(mode, as_of, start, end))
+
+
+def pending_requests(spark: SparkSession, source_dir: str, mode: str = "backfill",
+                     as_of: dt.date | None = None, start: str | None = None,
+                     end: str | None = None) -> DataFrame:
+    """Planned requests that still need fetching: no successful load of the same window."""
+    sources = Sources.in_folder(source_dir)
+    plan = ingest.request_plan(seed_load(spark, sources.regions),
+                               ingest.run_windows(mode, as_of, start, end))
+    logs = {name: read_response_log(spark, sources.log_path(name), name)
+            for name in ("balance_response", "generation_response", "market_response")}
+    return ingest.pending_requests(plan, logs)

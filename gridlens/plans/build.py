@@ -16,9 +16,12 @@ import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridlens.operators.merge import require_same_schema
-from gridlens.plans import catalogs, dimensions, facts, marts, measurements, snapshots, staging
+from gridlens.plans import (
+    analytics, catalogs, dimensions, facts, marts, measurements, quality, snapshots, staging,
+)
 from gridlens.plans.quality import check_contract
 from gridlens.sources import schemas, storage
 from gridlens.sources.bronze import Sources, read_response_log, seed_load
@@ -230,6 +233,92 @@ class WarehouseBuild:
                      self.monthly_renewable_vs_price):
             step()
 
+    # -- reports ---------------------------------------------------------
+    def logs(self) -> dict[str, DataFrame]:
+        """The three response logs by table name."""
+        return {name: self.response_log(name)
+                for name in ("balance_response", "generation_response", "market_response")}
+
+    def measurement_rejects(self) -> DataFrame:
+        """Staged rows the measurement builds drop, written beside the measurements."""
+        return self.publish("measurement_rejects", lambda: analytics.measurement_rejects(
+            self.stg_generation(), self.stg_balance(), self.stg_market(), self.ref_technology(),
+            self.ref_regions(), self.ref_price_component()))
+
+    def quality_checks(self) -> list[tuple[str, str, str, DataFrame]]:
+        """Every declared check over the published tables: (name, model, severity, violations)."""
+        from gridlens.operators import checks as c
+
+        logs = self.logs()
+        out: list[tuple[str, str, str, DataFrame]] = []
+        for name, log in logs.items():
+            out.append((f"{name}.not_null", name, "error",
+                        quality.check_bronze_not_null({name: log})))
+            out.append((f"{name}.request_id_unique", name, "error",
+                        c.check_unique(log, "request_id")))
+            out.append((f"{name}.time_trunc_accepted", name, "warn",
+                        c.check_accepted_values(log, "time_trunc", quality.TIME_GRAINS)))
+        freshness = quality.check_source_freshness(logs, self.as_of)
+        out.append(("sources.freshness_error", "bronze", "error",
+                    freshness.filter(F.col("status") == "error")))
+        out.append(("sources.freshness_warn", "bronze", "warn",
+                    freshness.filter(F.col("status") == "warn")))
+        stg = (self.stg_balance(), self.stg_generation(), self.stg_market())
+        out.append(("staging.accepted_values", "staging", "warn",
+                    quality.check_accepted_values(*stg)))
+        out.append(("staging.grain_unique", "staging", "warn",
+                    quality.check_staging_grain_unique(*stg)))
+        for name, df in zip(("stg_balance", "stg_generation", "stg_market"), stg):
+            out.append((f"{name}.share_between", name, "warn",
+                        c.check_between(df, "source_percentage", 0, 1)))
+        out.append(("ref_regions.region_id_unique", "ref_regions", "error",
+                    c.check_unique(self.ref_regions(), "region_id")))
+        out.append(("ref_energy_category.id_unique", "ref_energy_category", "error",
+                    c.check_unique(self.ref_energy_category(), "energy_category_id")))
+        out.append(("ref_technology.id_unique", "ref_technology", "error",
+                    c.check_unique(self.ref_technology(), "technology_id")))
+        out.append(("ref_technology.category_relationship", "ref_technology", "error",
+                    c.check_relationships(self.ref_technology(), "energy_category_id",
+                                          self.ref_energy_category(), "energy_category_id")))
+        meas = (self.generation_measurements(), self.balance_measurements(),
+                self.market_measurements())
+        for name, df, id_col in zip(
+                ("generation_measurements", "balance_measurements", "market_measurements"),
+                meas, ("generation_id", "balance_id", "market_id")):
+            out.append((f"{name}.id_unique", name, "error", c.check_unique(df, id_col)))
+            out.append((f"{name}.time_trunc_accepted", name, "error",
+                        c.check_accepted_values(df, "time_trunc", quality.TIME_GRAINS)))
+        out.append(("measurements.unique_grain", "measurements", "error",
+                    quality.check_unique_grain(*meas)))
+        out.append(("measurements.no_future_dates", "measurements", "error",
+                    quality.check_no_future_dates(*meas, self.as_of)))
+        out.append(("measurements.referential_integrity", "measurements", "error",
+                    quality.check_referential_integrity(
+                        *meas, self.ref_technology(), self.ref_regions(),
+                        self.ref_price_component())))
+        out.append(("technology_snapshot.one_open_version", "technology_snapshot", "error",
+                    quality.open_version_conflicts(self.technology_snapshot(), "technology_id")))
+        facts_ = (self.fct_generation(), self.fct_balance(), self.fct_market())
+        out.append(("facts.relationships", "facts", "error",
+                    quality.check_fact_relationships(
+                        *facts_, self.dim_technology(), self.dim_region(),
+                        self.dim_price_component(), self.dim_date())))
+        out.append(("facts.share_between", "facts", "warn",
+                    quality.check_share_between(facts_[1], facts_[0], facts_[2])))
+        for name, df, key in (
+                ("dim_date", self.dim_date(), ["date_id"]),
+                ("dim_region", self.dim_region(), ["region_id"]),
+                ("dim_technology", self.dim_technology(), ["technology_id", "is_composite"]),
+                ("monthly_generation_mix", self.monthly_generation_mix(),
+                 ["month_start_date", "technology_id"]),
+                ("monthly_balance_region", self.monthly_balance_region(),
+                 ["month_start_date", "region_id", "technology_id"]),
+                ("monthly_renewable_vs_price", self.monthly_renewable_vs_price(),
+                 ["month_start_date"])):
+            out.append((f"{name}.key_unique", name, "error",
+                        c.check_unique_combination(df, key)))
+        return out
+
     def merge_into(self, name: str, target: DataFrame, updates: DataFrame, key: list[str],
                    path: str) -> DataFrame:
         """Upsert ``updates`` into ``target`` and publish the result at a new ``path``."""

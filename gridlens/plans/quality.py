@@ -281,3 +281,38 @@ def check_share_between(fct_balance: DataFrame, fct_generation: DataFrame,
                                             F.col(pct).alias("share_pct")))
     return _union_all(frames)
 
+
+
+# -- the report ---------------------------------------------------------------
+
+REPORT_SCHEMA = T.StructType([
+    T.StructField("check_name", T.StringType()),
+    T.StructField("model_name", T.StringType()),
+    T.StructField("severity", T.StringType()),
+])
+
+
+def quality_report(spark: SparkSession,
+                   named_checks: list[tuple[str, str, str, DataFrame]]) -> DataFrame:
+    """Failure count and pass, warn or error status for every check.
+
+    ``named_checks`` holds (check name, model, severity, violating rows).  All
+    violation sets are tagged and counted in one job, so a single small
+    table of counts is all that comes back.
+    """
+    tagged = [df.select(F.lit(name).alias("check_name")) for name, _, _, df in named_checks]
+    violations = _union_all(tagged).groupBy("check_name").agg(
+        F.count(F.lit(1)).alias("failures"))
+    declared = spark.createDataFrame([(n, m, s) for n, m, s, _ in named_checks], REPORT_SCHEMA)
+    report = declared.join(violations, "check_name", "left").withColumn(
+        "failures", F.coalesce(F.col("failures"), F.lit(0)).cast("bigint"))
+    return report.withColumn(
+        "status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.col("severity"))
+    ).select("check_name", "model_name", "severity", "failures", "status")
+
+
+def open_version_conflicts(history: DataFrame, key: str) -> DataFrame:
+    """Keys with more than one open version, beyond the rows that differ only in flags."""
+    return checks.check_unique_combination(
+        history.filter(F.col("valid_to").isNull()).select(key, "is_composite"),
+        [key, "is_composite"])

@@ -152,6 +152,12 @@ MONTHLY_RENEWABLE_VS_PRICE = _struct(
     "market_price_mom_change_pct double, generation_loaded_at timestamp_ntz, "
     "market_loaded_at timestamp_ntz")
 
+# Staged rows the measurement builds drop, with the failed lookup.
+MEASUREMENT_REJECTS = _struct(
+    "feed string!, request_id string!, loaded_at timestamp_ntz!, series_id string, "
+    "name string, group_name string, geo_id bigint, time_trunc string!, "
+    "measured_at timestamp_ntz, value double, reason string!")
+
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "stg_generation": STG_GENERATION,
     "stg_balance": STG_BALANCE,
@@ -175,6 +181,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "monthly_generation_mix": MONTHLY_GENERATION_MIX,
     "monthly_balance_region": MONTHLY_BALANCE_REGION,
     "monthly_renewable_vs_price": MONTHLY_RENEWABLE_VS_PRICE,
+    "measurement_rejects": MEASUREMENT_REJECTS,
 }
 
 
