@@ -377,3 +377,321 @@ MONTHLY_RENEWABLE_VS_PRICE = _table("monthly_renewable_vs_price")
 
 TABLES = {name: _table(name) for name, _ in _CHAIN}
 """Reference SQL of every warehouse table, by table name."""
+
+
+# -- reports ----------------------------------------------------------------------
+
+def _tech_match(alias: str) -> str:
+    return _mapped_tech(alias)
+
+
+MEASUREMENT_REJECTS = _with_chain(f"""
+SELECT 'balance' AS feed, request_id, loaded_at, CAST(source_technology_id AS VARCHAR) AS series_id,
+       technology_name AS name, energy_group AS group_name, geo_id, time_trunc, measured_at,
+       value_mwh AS value, 'region' AS reason
+FROM stg_balance b WHERE b.geo_id NOT IN (SELECT region_id FROM ref_regions)
+UNION ALL
+SELECT 'balance', request_id, loaded_at, CAST(source_technology_id AS VARCHAR), technology_name,
+       energy_group, geo_id, time_trunc, measured_at, value_mwh, 'technology'
+FROM stg_balance b WHERE b.geo_id IN (SELECT region_id FROM ref_regions) AND NOT {_tech_match("b")}
+UNION ALL
+SELECT 'generation', request_id, loaded_at, CAST(source_technology_id AS VARCHAR),
+       technology_name, energy_group, CAST(NULL AS BIGINT), time_trunc, measured_at, value_mwh,
+       'technology'
+FROM stg_generation g WHERE NOT {_tech_match("g")}
+UNION ALL
+SELECT 'market', request_id, loaded_at, source_component_id, component_name, group_name,
+       CAST(NULL AS BIGINT), time_trunc, measured_at, value_eur_mwh, 'component'
+FROM stg_market s WHERE NOT EXISTS (SELECT 1 FROM ref_price_component r
+                                    WHERE r.component_name = s.component_name
+                                      AND r.group_name = s.group_name)""")
+
+TECHNOLOGY_KEY_CONFLICTS = _with_chain("""
+SELECT technology_id, any_value(technology_name) AS technology_name,
+       any_value(energy_category_id) AS energy_category_id, count(*) AS records,
+       list_sort(list(DISTINCT coalesce(CAST(is_composite AS VARCHAR), 'null'))) AS flags
+FROM ref_technology GROUP BY technology_id HAVING count(*) > 1""")
+
+COMPONENT_RENAMES = _with_chain("""
+SELECT source_component_id,
+       count(DISTINCT (coalesce(component_name, chr(0)) || chr(1) || coalesce(group_name, chr(0))))
+           AS pairs,
+       list_sort(list(DISTINCT component_name) FILTER (WHERE component_name IS NOT NULL))
+           AS component_names,
+       list_sort(list(DISTINCT component_id)) AS component_ids
+FROM ref_price_component GROUP BY source_component_id
+HAVING count(DISTINCT (coalesce(component_name, chr(0)) || chr(1) || coalesce(group_name, chr(0)))) > 1""")
+
+VALUE_REVISIONS = _with_chain("""
+SELECT source_technology_id, technology_name, time_trunc, measured_at,
+       count(DISTINCT request_id) AS loads, count(DISTINCT value_mwh) AS "values",
+       min(value_mwh) AS min_value, max(value_mwh) AS max_value,
+       min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
+FROM stg_generation WHERE measured_at IS NOT NULL
+GROUP BY ALL HAVING count(DISTINCT value_mwh) >= 2""")
+
+REGION_COVERAGE_GAPS = _with_chain("""
+SELECT r.region_id, CAST(m.month_start_date AS DATE) AS month_start_date
+FROM ref_regions r,
+     range(DATE '2018-01-01', DATE '2026-01-01', INTERVAL 1 MONTH) m(month_start_date)
+WHERE NOT EXISTS (SELECT 1 FROM balance_measurements b
+                  WHERE b.time_trunc = 'month' AND b.region_id = r.region_id
+                    AND CAST(date_trunc('month', b.measured_at) AS DATE)
+                        = CAST(m.month_start_date AS DATE))""")
+
+GENERATION_BALANCE_RECONCILIATION = _with_chain("""
+SELECT coalesce(g.month_start_date, s.month_start_date) AS month_start_date,
+       coalesce(g.technology_id, s.technology_id) AS technology_id,
+       g.generation_mwh, s.system_balance_mwh,
+       g.generation_mwh - s.system_balance_mwh AS difference_mwh
+FROM monthly_generation_mix g
+FULL OUTER JOIN (
+    SELECT month_start_date, technology_id, sum(balance_mwh) AS system_balance_mwh
+    FROM monthly_balance_region
+    WHERE region_id IN (SELECT region_id FROM ref_regions WHERE region_type <> 'ccaa')
+    GROUP BY ALL) s
+  ON g.month_start_date = s.month_start_date AND g.technology_id = s.technology_id""")
+
+_ALL_LOGS = """
+    SELECT 'balance_response' AS source_name, request_id, loaded_at, source_url, endpoint_name,
+           geo_id, time_trunc, start_date, end_date, http_status_code, error_message, raw_json
+    FROM balance_response
+    UNION ALL
+    SELECT 'generation_response', request_id, loaded_at, source_url, endpoint_name,
+           CAST(NULL AS VARCHAR), time_trunc, start_date, end_date, http_status_code,
+           error_message, raw_json
+    FROM generation_response
+    UNION ALL
+    SELECT 'market_response', request_id, loaded_at, source_url, endpoint_name,
+           CAST(NULL AS VARCHAR), time_trunc, start_date, end_date, http_status_code,
+           error_message, raw_json
+    FROM market_response"""
+
+BRONZE_SCAN = _ALL_LOGS
+
+_IS_OK = ("coalesce(error_message IS NULL AND http_status_code BETWEEN 200 AND 299 "
+          "AND raw_json IS NOT NULL, FALSE)")
+
+INGEST_SUMMARY = f"""
+SELECT source_name, CAST(loaded_at AS DATE) AS load_date, count(*) AS requests,
+       count(*) FILTER (WHERE {_IS_OK}) AS succeeded,
+       count(*) FILTER (WHERE NOT {_IS_OK}) AS failed,
+       CAST(coalesce(sum(octet_length(encode(raw_json))), 0) AS BIGINT) AS payload_bytes
+FROM ({_ALL_LOGS}) GROUP BY ALL"""
+
+FAILED_REQUEST_REPORT = f"""
+SELECT source_name, endpoint_name, geo_id, time_trunc, start_date, end_date,
+       count(DISTINCT request_id) AS attempts,
+       arg_max(http_status_code, (loaded_at, request_id)) AS last_status,
+       arg_max(error_message, (loaded_at, request_id)) AS last_error,
+       max(loaded_at) AS last_loaded_at
+FROM ({_ALL_LOGS})
+GROUP BY ALL HAVING NOT bool_or({_IS_OK})"""
+
+RENEWABLE_PRICE_FIT = _with_chain("""
+SELECT count(*) AS months,
+       CASE WHEN count(*) >= 2 AND var_pop(renewable_share) > 0
+            THEN regr_slope(market_price_eur_mwh, renewable_share) END AS slope,
+       CASE WHEN count(*) >= 2 AND var_pop(renewable_share) > 0
+            THEN regr_intercept(market_price_eur_mwh, renewable_share) END AS intercept,
+       CASE WHEN count(*) >= 2 AND var_pop(renewable_share) > 0
+            THEN regr_r2(market_price_eur_mwh, renewable_share) END AS r_squared
+FROM monthly_renewable_vs_price
+WHERE renewable_share IS NOT NULL AND market_price_eur_mwh IS NOT NULL""")
+
+_PLAN_WINDOWS = """(VALUES ('2018-01-01T00:00', '2019-12-31T23:59'),
+                           ('2020-01-01T00:00', '2021-12-31T23:59'),
+                           ('2022-01-01T00:00', '2023-12-31T23:59'),
+                           ('2024-01-01T00:00', '2025-12-31T23:59')) w(start_date, end_date)"""
+
+REQUEST_PLAN = f"""
+SELECT 'balance_electrico' AS endpoint_name, CAST(geo_id AS VARCHAR) AS geo_id,
+       geo_type AS geo_limit, 'month' AS time_trunc, start_date, end_date
+FROM geo_regions, {_PLAN_WINDOWS}
+UNION ALL
+SELECT e.endpoint_name, CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR), 'month', start_date,
+       end_date
+FROM (VALUES ('estructura_generacion'), ('componentes_precio_cierre')) e(endpoint_name),
+     {_PLAN_WINDOWS}"""
+
+PENDING_REQUESTS = f"""
+SELECT p.* FROM ({REQUEST_PLAN}) p
+WHERE NOT EXISTS (
+    SELECT 1 FROM ({_ALL_LOGS}) l
+    WHERE {_IS_OK.replace("error_message", "l.error_message")
+           .replace("http_status_code", "l.http_status_code").replace("raw_json", "l.raw_json")}
+      AND l.endpoint_name = p.endpoint_name AND l.time_trunc = p.time_trunc
+      AND l.start_date = p.start_date AND l.end_date = p.end_date
+      AND l.geo_id IS NOT DISTINCT FROM p.geo_id)"""
+
+# -- checks -----------------------------------------------------------------------
+
+CHECK_SOURCE_FRESHNESS = f"""
+SELECT source_name, max(loaded_at) AS max_loaded_at,
+       CAST(epoch_us({AS_OF}) - epoch_us(max(loaded_at)) AS DOUBLE) / 3.6e9 AS age_hours,
+       CASE WHEN (epoch_us({AS_OF}) - epoch_us(max(loaded_at))) / 3.6e9 > 48 THEN 'error'
+            WHEN (epoch_us({AS_OF}) - epoch_us(max(loaded_at))) / 3.6e9 > 24 THEN 'warn'
+            ELSE 'pass' END AS status
+FROM ({_ALL_LOGS}) GROUP BY source_name"""
+
+CHECK_BRONZE_NOT_NULL = f"""
+SELECT source_name AS table_name, request_id, c AS column_name
+FROM (SELECT source_name, request_id, unnest([
+        CASE WHEN request_id IS NULL THEN 'request_id' END,
+        CASE WHEN loaded_at IS NULL THEN 'loaded_at' END,
+        CASE WHEN source_url IS NULL THEN 'source_url' END,
+        CASE WHEN endpoint_name IS NULL THEN 'endpoint_name' END,
+        CASE WHEN time_trunc IS NULL THEN 'time_trunc' END,
+        CASE WHEN start_date IS NULL THEN 'start_date' END,
+        CASE WHEN end_date IS NULL THEN 'end_date' END,
+        CASE WHEN source_name = 'balance_response' AND geo_id IS NULL THEN 'geo_id' END,
+        CASE WHEN error_message IS NULL AND http_status_code BETWEEN 200 AND 299
+                  AND raw_json IS NULL THEN 'raw_json' END]) AS c
+      FROM ({_ALL_LOGS}))
+WHERE c IS NOT NULL"""
+
+CHECK_REQUEST_ID_UNIQUE = f"""
+SELECT source_name AS table_name, request_id, count(*) AS records
+FROM ({_ALL_LOGS}) WHERE request_id IS NOT NULL
+GROUP BY ALL HAVING count(*) > 1"""
+
+CHECK_ACCEPTED_VALUES = _with_chain("""
+SELECT model_name, column_name, value, count(*) AS records FROM (
+  SELECT 'stg_balance' AS model_name, 'energy_group' AS column_name, energy_group AS value
+  FROM stg_balance
+  WHERE energy_group NOT IN ('Renovable', 'No-Renovable', 'Demanda', 'Almacenamiento')
+  UNION ALL
+  SELECT 'stg_balance', 'time_trunc', time_trunc FROM stg_balance
+  WHERE time_trunc NOT IN ('hour', 'day', 'month', 'year')
+  UNION ALL
+  SELECT 'stg_generation', 'energy_group', energy_group FROM stg_generation
+  WHERE energy_group NOT IN ('Renovable', 'No-Renovable', 'Generación total')
+  UNION ALL
+  SELECT 'stg_generation', 'time_trunc', time_trunc FROM stg_generation
+  WHERE time_trunc NOT IN ('hour', 'day', 'month', 'year')
+  UNION ALL
+  SELECT 'stg_market', 'group_name', group_name FROM stg_market
+  WHERE group_name NOT IN ('Servicios-ajuste', 'Precio total', 'Energia', 'Mercados',
+                           'Servicios-pagos')
+  UNION ALL
+  SELECT 'stg_market', 'time_trunc', time_trunc FROM stg_market
+  WHERE time_trunc NOT IN ('hour', 'day', 'month', 'year'))
+GROUP BY ALL""")
+
+CHECK_STAGING_GRAIN_UNIQUE = _with_chain("""
+SELECT 'stg_balance' AS model_name, request_id, balance_item_id AS series_id, geo_id,
+       time_trunc, measured_at, count(*) AS records
+FROM stg_balance GROUP BY ALL HAVING count(*) > 1
+UNION ALL
+SELECT 'stg_generation', request_id, CAST(source_technology_id AS VARCHAR),
+       CAST(NULL AS BIGINT), time_trunc, measured_at, count(*)
+FROM stg_generation GROUP BY request_id, source_technology_id, time_trunc, measured_at
+HAVING count(*) > 1
+UNION ALL
+SELECT 'stg_market', request_id, source_component_id, CAST(NULL AS BIGINT), time_trunc,
+       measured_at, count(*)
+FROM stg_market GROUP BY request_id, source_component_id, time_trunc, measured_at
+HAVING count(*) > 1""")
+
+CHECK_UNIQUE_GRAIN = _with_chain("""
+SELECT 'balance_measurements' AS model_name, technology_id AS series_id, region_id, time_trunc,
+       measured_at, count(*) AS records
+FROM balance_measurements GROUP BY ALL HAVING count(*) > 1
+UNION ALL
+SELECT 'generation_measurements', technology_id, CAST(NULL AS BIGINT), time_trunc,
+       measured_at, count(*)
+FROM generation_measurements GROUP BY technology_id, time_trunc, measured_at
+HAVING count(*) > 1
+UNION ALL
+SELECT 'market_measurements', component_id, CAST(NULL AS BIGINT), time_trunc, measured_at,
+       count(*)
+FROM market_measurements GROUP BY component_id, time_trunc, measured_at HAVING count(*) > 1""")
+
+CHECK_NO_FUTURE_DATES = _with_chain(f"""
+SELECT 'balance_measurements' AS model_name, balance_id AS record_id, measured_at, loaded_at
+FROM balance_measurements WHERE measured_at > {AS_OF} OR loaded_at > {AS_OF}
+UNION ALL
+SELECT 'generation_measurements', generation_id, measured_at, loaded_at
+FROM generation_measurements WHERE measured_at > {AS_OF} OR loaded_at > {AS_OF}
+UNION ALL
+SELECT 'market_measurements', market_id, measured_at, loaded_at
+FROM market_measurements WHERE measured_at > {AS_OF} OR loaded_at > {AS_OF}""")
+
+CHECK_REFERENTIAL_INTEGRITY = _with_chain("""
+SELECT 'generation_measurements' AS model_name, 'technology_id' AS invalid_key,
+       technology_id AS key_value
+FROM generation_measurements m
+WHERE NOT EXISTS (SELECT 1 FROM ref_technology r WHERE r.technology_id = m.technology_id)
+UNION ALL
+SELECT 'balance_measurements', 'technology_id', technology_id FROM balance_measurements m
+WHERE NOT EXISTS (SELECT 1 FROM ref_technology r WHERE r.technology_id = m.technology_id)
+UNION ALL
+SELECT 'balance_measurements', 'region_id', CAST(region_id AS VARCHAR)
+FROM balance_measurements m
+WHERE NOT EXISTS (SELECT 1 FROM ref_regions r WHERE r.region_id = m.region_id)
+UNION ALL
+SELECT 'market_measurements', 'component_id', component_id FROM market_measurements m
+WHERE NOT EXISTS (SELECT 1 FROM ref_price_component r WHERE r.component_id = m.component_id)""")
+
+
+def _orphans(model: str, col: str, dim: str, key: str, cast: str = "") -> str:
+    value = f"CAST(f.{col} AS VARCHAR)" if cast else f"f.{col}"
+    return f"""
+SELECT '{model}' AS model_name, '{col}' AS column_name, {value} AS key_value,
+       count(*) AS records
+FROM {model} f
+WHERE f.{col} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {dim} d WHERE d.{key} = f.{col})
+GROUP BY ALL"""
+
+
+CHECK_FACT_RELATIONSHIPS = _with_chain(" UNION ALL ".join([
+    _orphans("fct_generation", "technology_id", "dim_technology", "technology_id"),
+    _orphans("fct_balance", "technology_id", "dim_technology", "technology_id"),
+    _orphans("fct_balance", "region_id", "dim_region", "region_id", cast="yes"),
+    _orphans("fct_market", "component_id", "dim_price_component", "component_id"),
+    _orphans("fct_generation", "date_id", "dim_date", "date_id", cast="yes"),
+    _orphans("fct_balance", "date_id", "dim_date", "date_id", cast="yes"),
+    _orphans("fct_market", "date_id", "dim_date", "date_id", cast="yes"),
+]))
+
+
+def _share_violations(model: str, id_col: str, share: str) -> str:
+    return f"""
+SELECT '{model}' AS model_name, {id_col} AS record_id, {share} AS share,
+       {share}_pct AS share_pct
+FROM {model}
+WHERE ({share} IS NOT NULL AND NOT {share} BETWEEN 0 AND 1)
+   OR ({share}_pct IS NOT NULL AND NOT {share}_pct BETWEEN 0 AND 100)"""
+
+
+CHECK_SHARE_BETWEEN = _with_chain(" UNION ALL ".join([
+    _share_violations("fct_balance", "balance_id", "balance_share"),
+    _share_violations("fct_generation", "generation_id", "generation_share"),
+    _share_violations("fct_market", "market_id", "market_share"),
+]))
+
+REPORTS = {
+    "measurement_rejects": MEASUREMENT_REJECTS,
+    "technology_key_conflicts": TECHNOLOGY_KEY_CONFLICTS,
+    "component_renames": COMPONENT_RENAMES,
+    "value_revisions": VALUE_REVISIONS,
+    "region_coverage_gaps": REGION_COVERAGE_GAPS,
+    "generation_balance_reconciliation": GENERATION_BALANCE_RECONCILIATION,
+    "failed_request_report": FAILED_REQUEST_REPORT,
+    "renewable_price_fit": RENEWABLE_PRICE_FIT,
+    "bronze_scan": BRONZE_SCAN,
+    "ingest_summary": INGEST_SUMMARY,
+    "request_plan": REQUEST_PLAN,
+    "pending_requests": PENDING_REQUESTS,
+    "check_source_freshness": CHECK_SOURCE_FRESHNESS,
+    "check_bronze_not_null": CHECK_BRONZE_NOT_NULL,
+    "check_request_id_unique": CHECK_REQUEST_ID_UNIQUE,
+    "check_accepted_values": CHECK_ACCEPTED_VALUES,
+    "check_staging_grain_unique": CHECK_STAGING_GRAIN_UNIQUE,
+    "check_unique_grain": CHECK_UNIQUE_GRAIN,
+    "check_no_future_dates": CHECK_NO_FUTURE_DATES,
+    "check_referential_integrity": CHECK_REFERENTIAL_INTEGRITY,
+    "check_fact_relationships": CHECK_FACT_RELATIONSHIPS,
+    "check_share_between": CHECK_SHARE_BETWEEN,
+}
+"""Reference SQL of the reports and checks, by query name."""
