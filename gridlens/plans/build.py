@@ -22,7 +22,6 @@ from gridlens.operators.merge import require_same_schema
 from gridlens.plans import (
     analytics, catalogs, dimensions, facts, marts, measurements, quality, snapshots, staging,
 )
-from gridlens.plans.quality import check_contract
 from gridlens.sources import schemas, storage
 from gridlens.sources.bronze import Sources, read_response_log, seed_load
 
@@ -81,11 +80,17 @@ class WarehouseBuild:
         path = path or self.path(name)
         if not storage.is_complete_table(self.spark, path):
             df = schemas.conform(compute(), schema)
-            storage.write_table(
-                df, path, partition_by=_PARTITION.get(name),
-                verify=(lambda written: check_contract(
-                    written.select(*schema.fieldNames()), schema, name))
-                if self.enforce_contracts else None)
+            if self.enforce_contracts:
+                # Names, order and types are checked on the plan; not-null
+                # columns are counted while the table is written.
+                quality.check_schema(df, schema, name)
+                storage.write_table(
+                    df, path, partition_by=_PARTITION.get(name),
+                    observe=quality.contract_observations(schema),
+                    check_observed=lambda seen: quality.check_observed_contract(
+                        seen, schema, name))
+            else:
+                storage.write_table(df, path, partition_by=_PARTITION.get(name))
         out = storage.read_table(self.spark, path, schemas.nullable(schema)).select(
             *schema.fieldNames())
         if path == self.path(name):

@@ -45,6 +45,28 @@ def contract_violations(df: DataFrame, schema: T.StructType) -> list[tuple[str,
     return problems
 
 
+def contract_observations(schema: T.StructType) -> dict[str, "F.Column"]:
+    """Null counts of the contract's not-null columns, computed while a table is written."""
+    return {f"nulls_{f.name}": F.count_if(F.col(f.name).isNull())
+            for f in schema.fields if not f.nullable}
+
+
+def check_observed_contract(observed: dict, schema: T.StructType, name: str = "table") -> None:
+    """Raise when the observed write saw nulls in a not-null column."""
+    problems = [(k[len("nulls_"):], f"{v} null values in a not-null column")
+                for k, v in observed.items() if k.startswith("nulls_") and v]
+    if problems:
+        raise ContractError(f"{name} breaks its contract: {problems}")
+
+
+def check_schema(df: DataFrame, schema: T.StructType, name: str = "table") -> None:
+    """Raise unless ``df`` has the contract's column names, order and types."""
+    actual = [(f.name, f.dataType) for f in df.schema.fields]
+    declared = [(f.name, f.dataType) for f in schema.fields]
+    if actual != declared:
+        raise ContractError(f"{name} breaks its contract: columns {actual} are not {declared}")
+
+
 def check_contract(df: DataFrame, schema: T.StructType, name: str = "table") -> None:
     """Raise unless ``df`` has the contract's column names, order, types and not-nulls."""
     problems = contract_violations(df, schema)

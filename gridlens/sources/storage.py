@@ -14,7 +14,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import types as T
 
 
@@ -84,14 +84,19 @@ def remove_own(spark: SparkSession, path: str) -> None:
 
 def write_table(df: DataFrame, path: str, *, partition_by: list[str] | None = None,
                 reuse_complete: bool = False,
-                verify: Callable[[DataFrame], None] | None = None) -> str:
+                verify: Callable[[DataFrame], None] | None = None,
+                observe: dict[str, Column] | None = None,
+                check_observed: Callable[[dict], None] | None = None) -> str:
     """Write ``df`` as Parquet and publish it at ``path`` in one rename.
 
     With ``reuse_complete`` a table already committed at ``path`` is kept as it
     is; that is how a restarted build skips the steps it has finished.  An
     existing table is never overwritten: callers write each table version to a
     new path.  ``verify`` sees the written data before it is published; if it
-    raises, nothing becomes visible and the attempt is removed.
+    raises, nothing becomes visible and the attempt is removed.  ``observe``
+    names aggregate expressions that Spark computes while writing (no extra
+    pass over the data); ``check_observed`` receives their values before the
+    table is published and may refuse it the same way.
     """
     spark = df.sparkSession
     if is_complete_table(spark, path):
@@ -99,16 +104,22 @@ def write_table(df: DataFrame, path: str, *, partition_by: list[str] | None = No
             return path
         raise FileExistsError(f"table already written at {path}; write versions to new paths")
     attempt = f"{path.rstrip('/')}.attempt-{uuid.uuid4().hex[:12]}"
+    observation = None
+    if observe:
+        observation = Observation(f"write-{uuid.uuid4().hex[:12]}")
+        df = df.observe(observation, *[c.alias(n) for n, c in observe.items()])
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(attempt)
-    if verify is not None:
-        try:
+    try:
+        if observation is not None and check_observed is not None:
+            check_observed(observation.get)
+        if verify is not None:
             verify(spark.read.parquet(attempt))
-        except Exception:
-            remove_own(spark, attempt)
-            raise
+    except Exception:
+        remove_own(spark, attempt)
+        raise
     rename(spark, attempt, path)
     return path
 

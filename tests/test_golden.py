@@ -76,3 +76,17 @@ def test_rerun_on_same_folder_reuses_published_tables(golden, spark):
     assert sorted(again.monthly_generation_mix().collect()) == \
         sorted(golden.monthly_generation_mix().collect())
     assert again.technology_snapshot().count() == golden.technology_snapshot().count()
+
+
+def test_contract_blocks_a_write_with_nulls_in_required_columns(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from gridlens.plans.quality import ContractError
+    from gridlens.sources import schemas, storage
+
+    build = WarehouseBuild(spark, Sources.in_folder(str(tmp_path)), str(tmp_path / "out"))
+    bad = spark.createDataFrame([(None, "n", "peninsular")], schemas.nullable(schemas.REF_REGIONS))
+    with pytest.raises(ContractError):
+        build.publish("ref_regions", lambda: bad)
+    assert not storage.is_complete_table(spark, build.path("ref_regions"))
+    assert F is not None
