@@ -382,3 +382,38 @@ def pending_requests(spark: SparkSession, source_dir: str, mode: str = "backfill
     logs = {name: read_response_log(spark, sources.log_path(name), name)
             for name in ("balance_response", "generation_response", "market_response")}
     return ingest.pending_requests(plan, logs)
+
+
+# -- incremental refresh ---------------------------------------------------------
+
+DEFAULT_CUTOFF = dt.datetime(2025, 1, 1)
+"""Load time that splits the first (full) run from the second (incremental) one."""
+
+
+def _incremental(spark: SparkSession, source_dir: str, feed: str,
+                 cutoff: dt.datetime) -> DataFrame:
+    from gridlens.plans import incremental
+
+    first = _build(spark, source_dir, f"{feed}_first_run", loaded_before=cutoff)
+    target = getattr(first, incremental.FEEDS[feed].table)()
+    second = _build(spark, source_dir, f"{feed}_second_run")
+    return incremental.refresh(feed, second, target,
+                               path=f"{second.target}/merged/{incremental.FEEDS[feed].table}")
+
+
+def incremental_generation_refresh(spark: SparkSession, source_dir: str,
+                                   cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Full build from loads before ``cutoff``, then merge everything loaded since its mark."""
+    return _incremental(spark, source_dir, "generation", cutoff)
+
+
+def incremental_balance_refresh(spark: SparkSession, source_dir: str,
+                                cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """As the generation refresh, for the regional balance table."""
+    return _incremental(spark, source_dir, "balance", cutoff)
+
+
+def incremental_market_refresh(spark: SparkSession, source_dir: str,
+                               cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """As the generation refresh, for the price table."""
+    return _incremental(spark, source_dir, "market", cutoff)

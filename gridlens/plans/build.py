@@ -18,6 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridlens.operators.history import ntz_literal
 from gridlens.operators.merge import require_same_schema
 from gridlens.plans import (
     analytics, catalogs, dimensions, facts, marts, measurements, quality, snapshots, staging,
@@ -51,8 +52,10 @@ class WarehouseBuild:
                  as_of: dt.datetime = DEFAULT_AS_OF,
                  calendar: tuple[dt.date, dt.date] = (dimensions.CALENDAR_START,
                                                       dimensions.CALENDAR_END),
-                 enforce_contracts: bool = True):
+                 enforce_contracts: bool = True,
+                 loaded_before: dt.datetime | None = None):
         self.spark = spark
+        self.loaded_before = loaded_before
         self.sources = sources
         self.target = target.rstrip("/")
         self.as_of = as_of
@@ -98,7 +101,11 @@ class WarehouseBuild:
         return out
 
     def response_log(self, log_name: str) -> DataFrame:
-        return read_response_log(self.spark, self.sources.log_path(log_name), log_name)
+        """A response log; with ``loaded_before`` only the rows stored before that moment."""
+        log = read_response_log(self.spark, self.sources.log_path(log_name), log_name)
+        if self.loaded_before is not None:
+            log = log.filter(F.col("loaded_at") < ntz_literal(self.loaded_before))
+        return log
 
     # -- silver: staging and catalogs -----------------------------------
     def stg_generation(self) -> DataFrame:

@@ -79,8 +79,6 @@ def test_rerun_on_same_folder_reuses_published_tables(golden, spark):
 
 
 def test_contract_blocks_a_write_with_nulls_in_required_columns(spark, tmp_path):
-    from pyspark.sql import functions as F
-
     from gridlens.plans.quality import ContractError
     from gridlens.sources import schemas, storage
 
@@ -89,4 +87,3 @@ def test_contract_blocks_a_write_with_nulls_in_required_columns(spark, tmp_path)
     with pytest.raises(ContractError):
         build.publish("ref_regions", lambda: bad)
     assert not storage.is_complete_table(spark, build.path("ref_regions"))
-    assert F is not None
