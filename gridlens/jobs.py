@@ -417,3 +417,73 @@ def incremental_market_refresh(spark: SparkSession, source_dir: str,
                                cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """As the generation refresh, for the price table."""
     return _incremental(spark, source_dir, "market", cutoff)
+
+
+# -- streams ------------------------------------------------------------------------
+
+def _stream_measurements(spark: SparkSession, source_dir: str, feed: str) -> DataFrame:
+    from gridlens.sources import storage
+    from gridlens.streaming.measurements import MeasurementStream, start_measurement_stream
+
+    sources = Sources.in_folder(source_dir)
+    root = storage.new_work_dir(spark, f"stream_{feed}")
+    regions = None
+    if feed == "balance":
+        from gridlens.plans.catalogs import ref_regions
+        regions = ref_regions(seed_load(spark, sources.regions))
+    paths = {n: sources.stream_path(n) for n in
+             ("balance_response", "generation_response", "market_response")}
+    start_measurement_stream(spark, feed, paths, root, f"{root}/_checkpoint",
+                             regions=regions).awaitTermination()
+    return MeasurementStream(spark, feed, root, regions).current()
+
+
+def stream_generation_measurements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Generation measurements kept current from the streamed response logs."""
+    return _stream_measurements(spark, source_dir, "generation")
+
+
+def stream_balance_measurements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Regional balance measurements kept current from the streamed response logs."""
+    return _stream_measurements(spark, source_dir, "balance")
+
+
+def stream_market_measurements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Price measurements kept current from the streamed market log."""
+    return _stream_measurements(spark, source_dir, "market")
+
+
+def stream_bronze_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unusable response rows of all three logs, routed to a quarantine table as they arrive."""
+    from gridlens.sources import storage
+    from gridlens.streaming.monitoring import start_quarantine_stream
+
+    sources = Sources.in_folder(source_dir)
+    root = storage.new_work_dir(spark, "quarantine")
+    paths = {n: sources.stream_path(n) for n in
+             ("balance_response", "generation_response", "market_response")}
+    start_quarantine_stream(spark, paths, f"{root}/table", f"{root}/_checkpoint"
+                            ).awaitTermination()
+    return spark.read.schema(
+        "source_name string, request_id string, loaded_at timestamp_ntz, "
+        "http_status_code int, error_message string, reason string").parquet(f"{root}/table")
+
+
+def stream_load_monitor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Requests, failures and payload bytes per log and hour of loading, kept current."""
+    from gridlens.sources import storage
+    from gridlens.streaming.measurements import latest_version
+    from gridlens.streaming.monitoring import start_load_monitor
+    from pyspark.sql import types as T
+
+    sources = Sources.in_folder(source_dir)
+    root = storage.new_work_dir(spark, "load_monitor")
+    paths = {n: sources.stream_path(n) for n in
+             ("balance_response", "generation_response", "market_response")}
+    start_load_monitor(spark, paths, f"{root}/table", f"{root}/_checkpoint").awaitTermination()
+    schema = T.StructType([T.StructField("source_name", T.StringType()),
+                           T.StructField("window_start", T.TimestampNTZType()),
+                           T.StructField("requests", T.LongType()),
+                           T.StructField("failed", T.LongType()),
+                           T.StructField("payload_bytes", T.LongType())])
+    return latest_version(spark, f"{root}/table", schema)

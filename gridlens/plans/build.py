@@ -164,7 +164,7 @@ class WarehouseBuild:
         previous = None
         if not storage.is_complete_table(self.spark, this_run):
             earlier = [p for p in storage.list_children(self.spark, root)
-                       if "/as_of=" in p and ".attempt-" not in p
+                       if "/as_of=" in p and "/." not in p
                        and p.rsplit("as_of=", 1)[1] < tag
                        and storage.is_complete_table(self.spark, p)]
             if earlier:

@@ -31,6 +31,12 @@ class Sources:
                    market=f"{base}/market_response.parquet",
                    regions=f"{base}/geo_regions.parquet")
 
+    def stream_path(self, log_name: str) -> str:
+        """A glob matching exactly the log's file or folder, as ``readStream`` wants."""
+        path = self.log_path(log_name)
+        stem, _, last = path.rstrip("/").rpartition("/")
+        return f"{stem}/{last[:-1]}[{last[-1]}]"
+
     def log_path(self, log_name: str) -> str:
         return {"balance_response": self.balance,
                 "generation_response": self.generation,

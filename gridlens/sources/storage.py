@@ -103,7 +103,10 @@ def write_table(df: DataFrame, path: str, *, partition_by: list[str] | None = No
         if reuse_complete:
             return path
         raise FileExistsError(f"table already written at {path}; write versions to new paths")
-    attempt = f"{path.rstrip('/')}.attempt-{uuid.uuid4().hex[:12]}"
+    # A hidden sibling: Spark skips names starting with '.' when it lists a
+    # folder, so an unfinished attempt is never read as part of a table.
+    parent, _, leaf = path.rstrip("/").rpartition("/")
+    attempt = f"{parent}/.{leaf}.attempt-{uuid.uuid4().hex[:12]}"
     observation = None
     if observe:
         observation = Observation(f"write-{uuid.uuid4().hex[:12]}")
