@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 from gridlens.functions.expressions import is_successful_load, utf8_bytes
 from gridlens.operators.joins import lookup_semi
 from gridlens.sources import schemas, storage
+from gridlens.sources.runtime import ship_package
 
 
 @dataclass(frozen=True)
@@ -247,6 +248,7 @@ def fetch_responses(requests: DataFrame, transport: Transport, base_url: str,
     its requests one after another, so at most ``concurrency`` calls are in
     flight.  Extra request columns are passed to the transport unchanged.
     """
+    ship_package(requests.sparkSession)
     paths = {ep.name: ep.path for ep in endpoints}
     base = base_url.rstrip("/")
     extra = [c for c in requests.columns if c not in PLAN_SCHEMA.fieldNames()]
@@ -353,3 +355,57 @@ def ingest(spark: SparkSession, regions: DataFrame, logs: dict[str, DataFrame],
         F.count_if(F.coalesce(is_successful_load(), F.lit(False))).alias("ok")).first()
     return IngestionRun(planned=plan.count(), pending=counts["pending"], succeeded=counts["ok"],
                         failed=counts["pending"] - counts["ok"], written=written)
+
+
+def read_logs(spark: SparkSession, roots: Sequence[str],
+              names: Sequence[str] = ("balance_response", "generation_response",
+                                      "market_response")) -> dict[str, DataFrame]:
+    """Each response log as the union of its rows under several locations.
+
+    A location is either a log's own file or folder (``<root>/<log>.parquet``)
+    or a folder of appends (``<root>/<log>/load_date=.../batch=...``).
+    """
+    from gridlens.sources.bronze import read_response_log
+
+    logs: dict[str, DataFrame] = {}
+    for name in names:
+        frames = []
+        declared = schemas.nullable(schemas.RESPONSE_LOGS[name])
+        for root in roots:
+            whole = f"{root.rstrip('/')}/{name}.parquet"
+            appends = f"{root.rstrip('/')}/{name}"
+            if storage.path_exists(spark, whole):
+                frames.append(read_response_log(spark, whole, name))
+            if storage.path_exists(spark, appends):
+                frames.append(spark.read.schema(declared).parquet(appends)
+                              .select(*declared.fieldNames()))
+        if frames:
+            out = frames[0]
+            for df in frames[1:]:
+                out = out.unionByName(df)
+            logs[name] = out
+    return logs
+
+
+def ingest_until_complete(spark: SparkSession, regions: DataFrame,
+                          log_roots: Sequence[str], log_root: str, work_dir: str,
+                          windows: Sequence[tuple[str, str]], transport: Transport,
+                          base_url: str, clock: Callable[[], dt.datetime],
+                          max_rounds: int = 5, policy: RetryPolicy = RetryPolicy(),
+                          concurrency: int = 4, sleep: Callable[[float], None] = time.sleep,
+                          prepare: Callable[[DataFrame], DataFrame] | None = None
+                          ) -> list[IngestionRun]:
+    """Plan and fetch again until nothing is pending or ``max_rounds`` runs have happened.
+
+    Every round re-reads the logs, appends to ``log_root`` included, so a
+    request loaded in one round is skipped in the next.
+    """
+    runs: list[IngestionRun] = []
+    for _ in range(max_rounds):
+        logs = read_logs(spark, [*log_roots, log_root])
+        run = ingest(spark, regions, logs, log_root, work_dir, windows, transport, base_url,
+                     clock(), policy, concurrency, sleep, prepare)
+        runs.append(run)
+        if run.pending == 0 or run.failed == 0:
+            break
+    return runs
