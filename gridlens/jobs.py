@@ -166,9 +166,12 @@ def build_balance_region_from_bronze(spark: SparkSession, source_dir: str) -> Da
 def build_renewable_vs_price_from_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     """From all three logs, build both fact chains; return the renewables-versus-price mart."""
     build = _build(spark, source_dir, "renewable_vs_price_run")
-    build.build_silver()
-    for step in (build.dim_date, build.dim_technology, build.dim_price_component,
-                 build.fct_generation, build.fct_market):
+    for step in (build.stg_market, build.ref_price_component, build.price_component_snapshot,
+                 build.market_measurements, build.dim_price_component, build.fct_market,
+                 build.stg_generation, build.stg_balance, build.ref_energy_category,
+                 build.ref_technology, build.technology_snapshot,
+                 build.generation_measurements, build.dim_date, build.dim_technology,
+                 build.fct_generation):
         step()
     return build.monthly_renewable_vs_price()
 
@@ -178,9 +181,7 @@ def build_renewable_vs_price_from_bronze(spark: SparkSession, source_dir: str) -
 
 def measurement_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged rows dropped by the measurement builds, with the lookup that failed."""
-    build = _build(spark, source_dir, "measurement_rejects")
-    build.build_silver()
-    return build.measurement_rejects()
+    return _build(spark, source_dir, "measurement_rejects").measurement_rejects()
 
 
 def technology_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
