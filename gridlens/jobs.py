@@ -144,35 +144,32 @@ def monthly_renewable_vs_price(spark: SparkSession, source_dir: str) -> DataFram
 def build_generation_mix_from_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     """From the raw logs, build and write every table the generation mix needs; return the mart."""
     build = _build(spark, source_dir, "generation_mix_run")
-    for step in (build.stg_generation, build.stg_balance, build.ref_energy_category,
-                 build.ref_technology, build.technology_snapshot,
-                 build.generation_measurements, build.dim_date, build.dim_technology,
-                 build.fct_generation):
-        step()
+    build.run_steps([build.stg_generation, build.stg_balance, build.dim_date])
+    build.run_steps([build.technology_snapshot, build.generation_measurements])
+    build.run_steps([build.dim_technology, build.fct_generation])
     return build.monthly_generation_mix()
 
 
 def build_balance_region_from_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     """From the raw logs and the seed, build the regional balance chain; return its mart."""
     build = _build(spark, source_dir, "balance_region_run")
-    for step in (build.stg_balance, build.stg_generation, build.ref_regions,
-                 build.ref_energy_category, build.ref_technology, build.technology_snapshot,
-                 build.balance_measurements, build.dim_date, build.dim_region,
-                 build.dim_technology, build.fct_balance):
-        step()
+    build.run_steps([build.stg_balance, build.stg_generation, build.ref_regions,
+                     build.dim_date])
+    build.run_steps([build.technology_snapshot, build.balance_measurements,
+                     build.dim_region])
+    build.run_steps([build.dim_technology, build.fct_balance])
     return build.monthly_balance_region()
 
 
 def build_renewable_vs_price_from_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     """From all three logs, build both fact chains; return the renewables-versus-price mart."""
     build = _build(spark, source_dir, "renewable_vs_price_run")
-    for step in (build.stg_market, build.ref_price_component, build.price_component_snapshot,
-                 build.market_measurements, build.dim_price_component, build.fct_market,
-                 build.stg_generation, build.stg_balance, build.ref_energy_category,
-                 build.ref_technology, build.technology_snapshot,
-                 build.generation_measurements, build.dim_date, build.dim_technology,
-                 build.fct_generation):
-        step()
+    build.run_steps([build.stg_market, build.stg_generation, build.stg_balance,
+                     build.dim_date])
+    build.run_steps([build.price_component_snapshot, build.market_measurements,
+                     build.technology_snapshot, build.generation_measurements])
+    build.run_steps([build.dim_price_component, build.dim_technology])
+    build.run_steps([build.fct_market, build.fct_generation])
     return build.monthly_renewable_vs_price()
 
 
@@ -181,7 +178,10 @@ def build_renewable_vs_price_from_bronze(spark: SparkSession, source_dir: str) -
 
 def measurement_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged rows dropped by the measurement builds, with the lookup that failed."""
-    return _build(spark, source_dir, "measurement_rejects").measurement_rejects()
+    build = _build(spark, source_dir, "measurement_rejects")
+    build.run_steps([build.stg_generation, build.stg_balance, build.stg_market,
+                     build.ref_regions])
+    return build.measurement_rejects()
 
 
 def technology_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:

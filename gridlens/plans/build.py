@@ -13,7 +13,9 @@ recomputes only the rest; partial attempts are never read.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +58,8 @@ class WarehouseBuild:
                  loaded_before: dt.datetime | None = None):
         self.spark = spark
         self.loaded_before = loaded_before
+        self._guard = threading.Lock()
+        self._locks: dict[str, threading.Lock] = {}
         self.sources = sources
         self.target = target.rstrip("/")
         self.as_of = as_of
@@ -74,9 +78,30 @@ class WarehouseBuild:
     def path(self, name: str) -> str:
         return f"{self.target}/{name}"
 
+    def _lock(self, key: str) -> threading.Lock:
+        with self._guard:
+            return self._locks.setdefault(key, threading.Lock())
+
+    def run_steps(self, steps: Sequence[Callable[[], DataFrame]], threads: int = 4) -> None:
+        """Run independent steps side by side; each table is still built only once.
+
+        Spark runs jobs submitted from several threads at the same time, so
+        small tables overlap instead of queueing.  A step waits for a table
+        another step is building (tables depend on each other without cycles,
+        so waiting always ends).
+        """
+        with ThreadPoolExecutor(max_workers=threads) as pool:
+            for future in [pool.submit(step) for step in steps]:
+                future.result()
+
     def publish(self, name: str, compute: Callable[[], DataFrame],
                 path: str | None = None) -> DataFrame:
         """Write ``compute()`` as table ``name`` unless already published; read it back."""
+        with self._lock(path or name):
+            return self._publish(name, compute, path)
+
+    def _publish(self, name: str, compute: Callable[[], DataFrame],
+                 path: str | None = None) -> DataFrame:
         if name in self._tables and path is None:
             return self._tables[name]
         schema = schemas.TABLE_SCHEMAS[name]
@@ -156,6 +181,10 @@ class WarehouseBuild:
         The history is stored as one complete version per run; a run that was
         already published for this snapshot time is reused, never repeated.
         """
+        with self._lock(f"snapshot:{name}"):
+            return self._snapshot_run(name, run)
+
+    def _snapshot_run(self, name: str, run: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
         if name in self._tables:
             return self._tables[name]
         root = self.path(name)
@@ -230,20 +259,20 @@ class WarehouseBuild:
     # -- whole runs ------------------------------------------------------
     def build_silver(self) -> None:
         """Staging, catalogs, snapshot runs and the three measurement tables."""
-        for step in (self.stg_generation, self.stg_balance, self.stg_market,
-                     self.ref_regions, self.ref_energy_category, self.ref_technology,
-                     self.ref_price_component, self.technology_snapshot,
-                     self.price_component_snapshot, self.generation_measurements,
-                     self.balance_measurements, self.market_measurements):
-            step()
+        self.run_steps([self.stg_generation, self.stg_balance, self.stg_market,
+                        self.ref_regions])
+        self.run_steps([self.ref_technology, self.ref_price_component])
+        self.run_steps([self.technology_snapshot, self.price_component_snapshot,
+                        self.generation_measurements, self.balance_measurements,
+                        self.market_measurements])
 
     def build_gold(self) -> None:
         """Dimensions, facts and marts, after the silver layer."""
-        for step in (self.dim_date, self.dim_region, self.dim_technology,
-                     self.dim_price_component, self.fct_generation, self.fct_balance,
-                     self.fct_market, self.monthly_generation_mix, self.monthly_balance_region,
-                     self.monthly_renewable_vs_price):
-            step()
+        self.run_steps([self.dim_date, self.dim_region, self.dim_technology,
+                        self.dim_price_component])
+        self.run_steps([self.fct_generation, self.fct_balance, self.fct_market])
+        self.run_steps([self.monthly_generation_mix, self.monthly_balance_region,
+                        self.monthly_renewable_vs_price])
 
     # -- reports ---------------------------------------------------------
     def logs(self) -> dict[str, DataFrame]:
