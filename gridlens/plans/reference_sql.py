@@ -670,6 +670,59 @@ CHECK_SHARE_BETWEEN = _with_chain(" UNION ALL ".join([
     _share_violations("fct_market", "market_id", "market_share"),
 ]))
 
+def _replay(loads: str, catalog: str, identity: str, key: str) -> str:
+    """History after one snapshot run per load month, from the catalog of every run.
+
+    A version is a stretch of consecutive runs whose catalog holds the same
+    row; it opens at the first run of the stretch and closes at the next run.
+    """
+    return _with_chain(f"""
+, runs AS (
+    SELECT as_of, row_number() OVER (ORDER BY as_of) AS run_no
+    FROM (SELECT DISTINCT CAST(date_trunc('month', loaded_at) + INTERVAL 1 MONTH AS TIMESTAMP)
+                 AS as_of
+          FROM ({loads}))),
+catalog AS ({catalog}),
+islands AS (
+    SELECT c.*, r.run_no,
+           r.run_no - row_number() OVER (PARTITION BY {identity} ORDER BY r.run_no) AS island
+    FROM catalog c JOIN runs r USING (as_of)),
+versions AS (
+    SELECT {identity}, min(run_no) AS first_run, max(run_no) AS last_run
+    FROM islands GROUP BY {identity}, island)
+SELECT {identity}, {_k(key, _ts("f.as_of"))} AS scd_id, f.as_of AS updated_at,
+       f.as_of AS valid_from, nx.as_of AS valid_to
+FROM versions v JOIN runs f ON f.run_no = v.first_run
+LEFT JOIN runs nx ON nx.run_no = v.last_run + 1""")
+
+
+TECHNOLOGY_HISTORY_REPLAY = _replay(
+    "SELECT loaded_at FROM balance_response UNION ALL SELECT loaded_at FROM generation_response",
+    f"""
+    SELECT r.as_of, {_k("s.technology_name", _k("s.energy_group"))} AS technology_id,
+           min(s.source_technology_id) AS source_technology_id, s.technology_name,
+           {_k("s.energy_group")} AS energy_category_id, s.is_composite
+    FROM runs r
+    JOIN (SELECT technology_name, energy_group, is_composite, source_technology_id, loaded_at
+          FROM stg_balance
+          UNION ALL
+          SELECT technology_name, energy_group, is_composite, source_technology_id, loaded_at
+          FROM stg_generation) s ON s.loaded_at < r.as_of
+    WHERE s.energy_group IS NOT NULL
+    GROUP BY r.as_of, s.technology_name, s.energy_group, s.is_composite""",
+    "technology_id, source_technology_id, technology_name, energy_category_id, is_composite",
+    "technology_id")
+
+PRICE_COMPONENT_HISTORY_REPLAY = _replay(
+    "SELECT loaded_at FROM market_response",
+    f"""
+    SELECT DISTINCT r.as_of, {_k("s.component_name", "s.group_name")} AS component_id,
+           s.source_component_id, s.component_name, s.group_name, s.is_composite
+    FROM runs r JOIN stg_market s ON s.loaded_at < r.as_of""",
+    "component_id, source_component_id, component_name, group_name, is_composite",
+    "source_component_id")
+
+
 REPORTS = {
     "measurement_rejects": MEASUREMENT_REJECTS,
     "technology_key_conflicts": TECHNOLOGY_KEY_CONFLICTS,
@@ -693,5 +746,7 @@ REPORTS = {
     "check_referential_integrity": CHECK_REFERENTIAL_INTEGRITY,
     "check_fact_relationships": CHECK_FACT_RELATIONSHIPS,
     "check_share_between": CHECK_SHARE_BETWEEN,
+    "technology_history_replay": TECHNOLOGY_HISTORY_REPLAY,
+    "price_component_history_replay": PRICE_COMPONENT_HISTORY_REPLAY,
 }
 """Reference SQL of the reports and checks, by query name."""
