@@ -251,6 +251,24 @@ def price_component_history_replay(spark: SparkSession, source_dir: str) -> Data
     return snapshots.price_component_history_replay(build.stg_market())
 
 
+def late_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Points whose kept value arrived over a year late and differs from the first value."""
+    build = _build(spark, source_dir, "late_corrections")
+    build.run_steps([build.stg_generation, build.stg_balance, build.stg_market,
+                     build.ref_regions])
+    return analytics.late_corrections(
+        build.stg_generation(), build.stg_balance(), build.stg_market(), build.ref_technology(),
+        build.ref_regions(), build.ref_price_component())
+
+
+def hourly_demand_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Average hourly demand per whole electrical system and month."""
+    build = _build(spark, source_dir, "demand_profile")
+    build.run_steps([build.fct_balance, build.dim_region])
+    return analytics.hourly_demand_profile(build.fct_balance(), build.dim_technology(),
+                                           build.dim_region())
+
+
 # -- bronze ---------------------------------------------------------------------
 
 def bronze_scan(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gridlens.functions.expressions import is_successful_load, month_start
 from gridlens.operators.joins import lookup_semi
 from gridlens.plans.marts import DAILY_MARKET_COMPONENT
+from gridlens.plans import measurements
 from gridlens.plans.measurements import component_mapped, region_mapped, technology_mapped
 
 REJECT_COLUMNS = ["feed", "request_id", "loaded_at", "series_id", "name", "group_name",
@@ -244,3 +245,84 @@ def renewable_price_fit(monthly_renewable_vs_price: DataFrame) -> DataFrame:
         F.when(defined, F.col("intercept")).alias("intercept"),
         F.when(defined, F.col("r_squared")).alias("r_squared"))
 
+
+
+LATE_AFTER_DAYS = 365
+"""A correction counts as late when its load is this many days after the measured time."""
+
+
+def late_corrections(stg_generation: DataFrame, stg_balance: DataFrame, stg_market: DataFrame,
+                     ref_technology: DataFrame, ref_regions: DataFrame,
+                     ref_price_component: DataFrame,
+                     late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Measurement points whose kept value came late and differs from the first value loaded.
+
+    Per measurement key, the first load (earliest load time, then smallest
+    request id) and the kept row (the one the measurement tables keep) are
+    both found with one aggregate, combined map-side.  A point is reported
+    when the kept row was loaded more than ``late_after_days`` after the
+    measured time and its value differs from the first one (nulls compare as
+    values).
+    """
+    feeds = [
+        ("generation", measurements.generation_candidates(stg_generation, ref_technology),
+         "generation_id", "technology_id", "value_mwh"),
+        ("balance", measurements.balance_candidates(stg_balance, ref_technology, ref_regions),
+         "balance_id", "technology_id", "value_mwh"),
+        ("market", measurements.market_candidates(stg_market, ref_price_component),
+         "market_id", "component_id", "value_eur_mwh"),
+    ]
+    frames = []
+    for feed, rows, key, series, value in feeds:
+        # Earliest load, then smallest request id; a repeated point in that
+        # load gives its null value first, else its smallest value.
+        first = F.min(F.struct("loaded_at", "request_id", F.col(value).isNotNull().alias("s"),
+                               F.col(value).alias("v")))
+        kept = F.max(F.struct("loaded_at", "request_id", F.col(value).isNull().alias("n"),
+                              F.col(value).alias("v"), F.col("source_percentage").isNull(),
+                              "source_percentage"))
+        per_key = rows.groupBy(key, series, "time_trunc", "measured_at").agg(
+            first.alias("first"), kept.alias("kept"))
+        late = F.col("kept.loaded_at") > F.timestamp_add(
+            "DAY", F.lit(late_after_days), F.col("measured_at"))
+        frames.append(per_key.filter(
+            late & ~F.col("kept.v").eqNullSafe(F.col("first.v"))).select(
+            F.lit(feed).alias("feed"), F.col(key).alias("record_id"),
+            F.col(series).alias("series_id"), "time_trunc", "measured_at",
+            F.col("first.loaded_at").alias("first_loaded_at"),
+            F.col("first.v").alias("first_value"),
+            F.col("kept.loaded_at").alias("kept_loaded_at"),
+            F.col("kept.v").alias("kept_value"),
+            F.datediff(F.to_date("kept.loaded_at"), F.to_date("measured_at"))
+            .alias("days_after")))
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df)
+    return out
+
+
+DEMAND_GROUP = "Demanda"
+"""Energy group of the balance items that measure demand."""
+
+
+def hourly_demand_profile(fct_balance: DataFrame, dim_technology: DataFrame,
+                          dim_region: DataFrame) -> DataFrame:
+    """Average demand per whole electrical system, demand item, month and hour of the day.
+
+    Reads hour-grain balance facts of non-composite items in the demand group,
+    for regions that are whole systems (communities overlap them).  Items stay
+    apart: some are consumption, others signed exchange balances.
+    """
+    demand = dim_technology.filter(
+        (F.col("energy_category_name") == DEMAND_GROUP)
+        & (F.col("is_composite") == F.lit(False))).select("technology_id")
+    systems = dim_region.filter(F.col("region_type") != "ccaa").select("region_id")
+    rows = lookup_semi(lookup_semi(fct_balance.filter(F.col("time_trunc") == "hour"),
+                                   demand, equal=["technology_id"]),
+                       systems, equal=["region_id"])
+    return (rows.groupBy("region_id", "technology_id", "month_start_date",
+                         F.hour("measured_at").alias("hour_of_day"))
+            .agg(F.count(F.lit(1)).alias("points"),
+                 F.avg("balance_mwh").alias("avg_mwh"),
+                 F.min("balance_mwh").alias("min_mwh"),
+                 F.max("balance_mwh").alias("max_mwh")))

@@ -723,6 +723,53 @@ PRICE_COMPONENT_HISTORY_REPLAY = _replay(
     "source_component_id")
 
 
+def _late(feed: str, table: str, key: str, series: str, value: str, candidates: str) -> str:
+    return f"""
+SELECT '{feed}' AS feed, m.{key} AS record_id, m.{series} AS series_id, m.time_trunc,
+       m.measured_at, f.first_loaded_at, f.first_value, m.loaded_at AS kept_loaded_at,
+       m.{value} AS kept_value,
+       CAST(datediff('day', CAST(m.measured_at AS DATE), CAST(m.loaded_at AS DATE)) AS INTEGER)
+           AS days_after
+FROM {table} m
+JOIN (SELECT {key}, min(loaded_at) AS first_loaded_at,
+             arg_min_null({value}, (loaded_at, request_id, {value} IS NOT NULL,
+                                    coalesce({value}, 0))) AS first_value
+      FROM ({candidates}) GROUP BY {key}) f USING ({key})
+WHERE m.loaded_at > m.measured_at + INTERVAL 365 DAY
+  AND m.{value} IS DISTINCT FROM f.first_value"""
+
+
+LATE_CORRECTIONS = _with_chain(" UNION ALL ".join([
+    _late("generation", "generation_measurements", "generation_id", "technology_id", "value_mwh",
+          f"""SELECT {_k(_TECH_ID, "time_trunc", _ts("measured_at"))} AS generation_id,
+                     loaded_at, request_id, value_mwh
+              FROM stg_generation g WHERE {_mapped_tech("g")}"""),
+    _late("balance", "balance_measurements", "balance_id", "technology_id", "value_mwh",
+          f"""SELECT {_k(_TECH_ID, "geo_id", "time_trunc", _ts("measured_at"))} AS balance_id,
+                     loaded_at, request_id, value_mwh
+              FROM stg_balance b
+              WHERE b.geo_id IN (SELECT region_id FROM ref_regions) AND {_mapped_tech("b")}"""),
+    _late("market", "market_measurements", "market_id", "component_id", "value_eur_mwh",
+          f"""SELECT {_k(_k("component_name", "group_name"), "time_trunc", _ts("measured_at"))}
+                         AS market_id, loaded_at, request_id, value_eur_mwh
+              FROM stg_market s
+              WHERE EXISTS (SELECT 1 FROM ref_price_component r
+                            WHERE r.component_name = s.component_name
+                              AND r.group_name = s.group_name)"""),
+]))
+
+HOURLY_DEMAND_PROFILE = _with_chain("""
+SELECT region_id, technology_id, month_start_date,
+       CAST(hour(measured_at) AS INTEGER) AS hour_of_day, count(*) AS points,
+       avg(balance_mwh) AS avg_mwh, min(balance_mwh) AS min_mwh, max(balance_mwh) AS max_mwh
+FROM fct_balance
+WHERE time_trunc = 'hour'
+  AND technology_id IN (SELECT technology_id FROM dim_technology
+                        WHERE energy_category_name = 'Demanda' AND is_composite = FALSE)
+  AND region_id IN (SELECT region_id FROM dim_region WHERE region_type <> 'ccaa')
+GROUP BY ALL""")
+
+
 REPORTS = {
     "measurement_rejects": MEASUREMENT_REJECTS,
     "technology_key_conflicts": TECHNOLOGY_KEY_CONFLICTS,
@@ -748,5 +795,7 @@ REPORTS = {
     "check_share_between": CHECK_SHARE_BETWEEN,
     "technology_history_replay": TECHNOLOGY_HISTORY_REPLAY,
     "price_component_history_replay": PRICE_COMPONENT_HISTORY_REPLAY,
+    "late_corrections": LATE_CORRECTIONS,
+    "hourly_demand_profile": HOURLY_DEMAND_PROFILE,
 }
 """Reference SQL of the reports and checks, by query name."""
