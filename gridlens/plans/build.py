@@ -274,6 +274,13 @@ class WarehouseBuild:
         self.run_steps([self.monthly_generation_mix, self.monthly_balance_region,
                         self.monthly_renewable_vs_price])
 
+    def register_views(self) -> list[str]:
+        """Expose every table published so far as a temporary view of the same name."""
+        names = sorted(self._tables)
+        for name in names:
+            self._tables[name].createOrReplaceTempView(name)
+        return names
+
     # -- reports ---------------------------------------------------------
     def logs(self) -> dict[str, DataFrame]:
         """The three response logs by table name."""
