@@ -262,7 +262,7 @@ def late_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def hourly_demand_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Average hourly demand per whole electrical system and month."""
+    """Average hourly demand per whole electrical system, demand item and month."""
     build = _build(spark, source_dir, "demand_profile")
     build.run_steps([build.fct_balance, build.dim_region])
     return analytics.hourly_demand_profile(build.fct_balance(), build.dim_technology(),
