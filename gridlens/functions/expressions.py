@@ -38,8 +38,10 @@ def _key_part(col: Column) -> Column:
 def surrogate_key(*cols: Column | str) -> Column:
     """Lower-case hex MD5 of the parts' text joined by '-', a null part as '<null>'.
 
-    Timestamps are rendered as 'YYYY-MM-DD HH:MM:SS' without consulting the
-    session time zone, so a key never depends on where the job runs.
+    Parts are cast to text as they are (dates as 'YYYY-MM-DD').  Pass
+    timestamps through ``timestamp_key_text`` so they read
+    'YYYY-MM-DD HH:MM:SS'; neither cast consults the session time zone, so a
+    key never depends on where the job runs.
     """
     parts = []
     for c in cols:
