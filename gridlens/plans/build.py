@@ -94,6 +94,12 @@ class WarehouseBuild:
             for future in [pool.submit(step) for step in steps]:
                 future.result()
 
+    def _inputs(self, *steps: Callable[[], DataFrame]) -> None:
+        """Make sure the input tables of a step exist, building missing ones side by side."""
+        missing = [s for s in steps if s.__name__ not in self._tables]
+        if len(missing) > 1:
+            self.run_steps(missing)
+
     def publish(self, name: str, compute: Callable[[], DataFrame],
                 path: str | None = None) -> DataFrame:
         """Write ``compute()`` as table ``name`` unless already published; read it back."""
@@ -146,6 +152,7 @@ class WarehouseBuild:
             self.response_log("market_response")))
 
     def ref_energy_category(self) -> DataFrame:
+        self._inputs(self.stg_balance, self.stg_generation)
         return self.publish("ref_energy_category", lambda: catalogs.ref_energy_category(
             self.stg_balance(), self.stg_generation()))
 
@@ -167,6 +174,7 @@ class WarehouseBuild:
             self.stg_generation(), self.ref_technology()))
 
     def balance_measurements(self) -> DataFrame:
+        self._inputs(self.ref_technology, self.ref_regions)
         return self.publish("balance_measurements", lambda: measurements.balance_measurements(
             self.stg_balance(), self.ref_technology(), self.ref_regions()))
 
@@ -220,6 +228,7 @@ class WarehouseBuild:
         return self.publish("dim_region", lambda: dimensions.dim_region(self.ref_regions()))
 
     def dim_technology(self) -> DataFrame:
+        self._inputs(self.technology_snapshot, self.ref_energy_category)
         return self.publish("dim_technology", lambda: dimensions.dim_technology(
             self.technology_snapshot(), self.ref_energy_category()))
 
@@ -229,15 +238,18 @@ class WarehouseBuild:
 
     # -- gold: facts -----------------------------------------------------
     def fct_generation(self) -> DataFrame:
+        self._inputs(self.generation_measurements, self.dim_technology)
         return self.publish("fct_generation", lambda: facts.fct_generation(
             self.generation_measurements(), self.dim_technology(), *self.calendar))
 
     def fct_balance(self) -> DataFrame:
+        self._inputs(self.balance_measurements, self.dim_region, self.dim_technology)
         return self.publish("fct_balance", lambda: facts.fct_balance(
             self.balance_measurements(), self.dim_region(), self.dim_technology(),
             *self.calendar))
 
     def fct_market(self) -> DataFrame:
+        self._inputs(self.market_measurements, self.dim_price_component)
         return self.publish("fct_market", lambda: facts.fct_market(
             self.market_measurements(), self.dim_price_component(), *self.calendar))
 
@@ -251,6 +263,7 @@ class WarehouseBuild:
             self.fct_balance(), self.dim_technology()))
 
     def monthly_renewable_vs_price(self) -> DataFrame:
+        self._inputs(self.fct_generation, self.fct_market)
         return self.publish("monthly_renewable_vs_price",
                             lambda: marts.monthly_renewable_vs_price(
                                 self.fct_generation(), self.fct_market(),
