@@ -368,7 +368,7 @@ def run_quality_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     build = _build(spark, source_dir, "quality")
     build.build_silver()
     build.build_gold()
-    return quality.quality_report(spark, build.quality_checks())
+    return quality.quality_report(spark, *build.quality_checks())
 
 
 def build_all_layers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -377,7 +377,7 @@ def build_all_layers(spark: SparkSession, source_dir: str) -> DataFrame:
     build.build_silver()
     build.measurement_rejects()
     build.build_gold()
-    return quality.quality_report(spark, build.quality_checks())
+    return quality.quality_report(spark, *build.quality_checks())
 
 
 # -- ingestion planning -------------------------------------------------------------

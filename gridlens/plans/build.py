@@ -306,66 +306,95 @@ class WarehouseBuild:
             self.stg_generation(), self.stg_balance(), self.stg_market(), self.ref_technology(),
             self.ref_regions(), self.ref_price_component()))
 
-    def quality_checks(self) -> list[tuple[str, str, str, DataFrame]]:
-        """Every declared check over the published tables: (name, model, severity, violations)."""
+    def quality_checks(self) -> tuple[list[tuple[str, str, str, DataFrame]],
+                                      list[tuple[DataFrame, list[quality.RowCheck]]]]:
+        """Every declared check over the published tables.
+
+        Returns checks that need grouping or joins, as (name, model, severity,
+        violating rows), and per table its row-level checks, which are counted
+        together in one pass over that table.
+        """
         from gridlens.operators import checks as c
 
+        q = quality
+        grains = q.TIME_GRAINS
+        as_of = ntz_literal(self.as_of)
+        keyed: list[tuple[str, str, str, DataFrame]] = []
+        rows: list[tuple[DataFrame, list[q.RowCheck]]] = []
+
         logs = self.logs()
-        out: list[tuple[str, str, str, DataFrame]] = []
         for name, log in logs.items():
-            out.append((f"{name}.not_null", name, "error",
-                        quality.check_bronze_not_null({name: log})))
-            out.append((f"{name}.request_id_unique", name, "error",
-                        c.check_unique(log, "request_id")))
-            out.append((f"{name}.time_trunc_accepted", name, "warn",
-                        c.check_accepted_values(log, "time_trunc", quality.TIME_GRAINS)))
-        freshness = quality.check_source_freshness(logs, self.as_of)
-        out.append(("sources.freshness_error", "bronze", "error",
-                    freshness.filter(F.col("status") == "error")))
-        out.append(("sources.freshness_warn", "bronze", "warn",
-                    freshness.filter(F.col("status") == "warn")))
-        stg = (self.stg_balance(), self.stg_generation(), self.stg_market())
-        out.append(("staging.accepted_values", "staging", "warn",
-                    quality.check_accepted_values(*stg)))
-        out.append(("staging.grain_unique", "staging", "warn",
-                    quality.check_staging_grain_unique(*stg)))
-        for name, df in zip(("stg_balance", "stg_generation", "stg_market"), stg):
-            out.append((f"{name}.share_between", name, "warn",
-                        c.check_between(df, "source_percentage", 0, 1)))
-        out.append(("ref_regions.region_id_unique", "ref_regions", "error",
-                    c.check_unique(self.ref_regions(), "region_id")))
-        out.append(("ref_energy_category.id_unique", "ref_energy_category", "error",
-                    c.check_unique(self.ref_energy_category(), "energy_category_id")))
-        out.append(("ref_technology.id_unique", "ref_technology", "error",
-                    c.check_unique(self.ref_technology(), "technology_id")))
-        out.append(("ref_technology.category_relationship", "ref_technology", "error",
-                    c.check_relationships(self.ref_technology(), "energy_category_id",
-                                          self.ref_energy_category(), "energy_category_id")))
+            required = q.ENVELOPE_REQUIRED + (["geo_id"] if "geo_id" in log.columns else [])
+            body_missing = (F.col("error_message").isNull()
+                            & F.col("http_status_code").between(200, 299)
+                            & F.col("raw_json").isNull())
+            rows.append((log, [(f"{name}.not_null.{col}", name, "error", F.col(col).isNull())
+                               for col in required]
+                         + [(f"{name}.not_null.raw_json", name, "error", body_missing),
+                            (f"{name}.time_trunc_accepted", name, "warn",
+                             q.not_in("time_trunc", grains))]))
+            keyed.append((f"{name}.request_id_unique", name, "error",
+                          c.check_unique(log, "request_id")))
+        freshness = q.check_source_freshness(logs, self.as_of)
+        keyed.append(("sources.freshness_error", "bronze", "error",
+                      freshness.filter(F.col("status") == "error")))
+        keyed.append(("sources.freshness_warn", "bronze", "warn",
+                      freshness.filter(F.col("status") == "warn")))
+
+        stg = {"stg_balance": (self.stg_balance(), "energy_group", q.BALANCE_GROUPS),
+               "stg_generation": (self.stg_generation(), "energy_group", q.GENERATION_GROUPS),
+               "stg_market": (self.stg_market(), "group_name", q.MARKET_GROUPS)}
+        for name, (df, group_col, groups) in stg.items():
+            rows.append((df, [
+                (f"{name}.{group_col}_accepted", name, "warn", q.not_in(group_col, groups)),
+                (f"{name}.time_trunc_accepted", name, "warn", q.not_in("time_trunc", grains)),
+                (f"{name}.share_between", name, "warn", q.outside("source_percentage", 0, 1)),
+            ]))
+        keyed.append(("staging.grain_unique", "staging", "warn",
+                      q.check_staging_grain_unique(*[v[0] for v in stg.values()])))
+
+        keyed.append(("ref_regions.region_id_unique", "ref_regions", "error",
+                      c.check_unique(self.ref_regions(), "region_id")))
+        keyed.append(("ref_energy_category.id_unique", "ref_energy_category", "error",
+                      c.check_unique(self.ref_energy_category(), "energy_category_id")))
+        keyed.append(("ref_technology.id_unique", "ref_technology", "error",
+                      c.check_unique(self.ref_technology(), "technology_id")))
+        keyed.append(("ref_technology.category_relationship", "ref_technology", "error",
+                      c.check_relationships(self.ref_technology(), "energy_category_id",
+                                            self.ref_energy_category(), "energy_category_id")))
+
         meas = (self.generation_measurements(), self.balance_measurements(),
                 self.market_measurements())
         for name, df, id_col in zip(
                 ("generation_measurements", "balance_measurements", "market_measurements"),
                 meas, ("generation_id", "balance_id", "market_id")):
-            out.append((f"{name}.id_unique", name, "error", c.check_unique(df, id_col)))
-            out.append((f"{name}.time_trunc_accepted", name, "error",
-                        c.check_accepted_values(df, "time_trunc", quality.TIME_GRAINS)))
-        out.append(("measurements.unique_grain", "measurements", "error",
-                    quality.check_unique_grain(*meas)))
-        out.append(("measurements.no_future_dates", "measurements", "error",
-                    quality.check_no_future_dates(*meas, self.as_of)))
-        out.append(("measurements.referential_integrity", "measurements", "error",
-                    quality.check_referential_integrity(
-                        *meas, self.ref_technology(), self.ref_regions(),
-                        self.ref_price_component())))
-        out.append(("technology_snapshot.one_open_version", "technology_snapshot", "error",
-                    quality.open_version_conflicts(self.technology_snapshot(), "technology_id")))
-        facts_ = (self.fct_generation(), self.fct_balance(), self.fct_market())
-        out.append(("facts.relationships", "facts", "error",
-                    quality.check_fact_relationships(
-                        *facts_, self.dim_technology(), self.dim_region(),
-                        self.dim_price_component(), self.dim_date())))
-        out.append(("facts.share_between", "facts", "warn",
-                    quality.check_share_between(facts_[1], facts_[0], facts_[2])))
+            rows.append((df, [
+                (f"{name}.time_trunc_accepted", name, "error", q.not_in("time_trunc", grains)),
+                (f"{name}.no_future_dates", name, "error",
+                 (F.col("measured_at") > as_of) | (F.col("loaded_at") > as_of)),
+            ]))
+            keyed.append((f"{name}.id_unique", name, "error", c.check_unique(df, id_col)))
+        keyed.append(("measurements.unique_grain", "measurements", "error",
+                      q.check_unique_grain(*meas)))
+        keyed.append(("measurements.referential_integrity", "measurements", "error",
+                      q.check_referential_integrity(
+                          *meas, self.ref_technology(), self.ref_regions(),
+                          self.ref_price_component())))
+        keyed.append(("technology_snapshot.one_open_version", "technology_snapshot", "error",
+                      q.open_version_conflicts(self.technology_snapshot(), "technology_id")))
+
+        for name, df, share in (("fct_generation", self.fct_generation(), "generation_share"),
+                                ("fct_balance", self.fct_balance(), "balance_share"),
+                                ("fct_market", self.fct_market(), "market_share")):
+            rows.append((df, [
+                (f"{name}.share_between", name, "warn",
+                 q.outside(share, 0, 1) | q.outside(f"{share}_pct", 0, 100)),
+            ]))
+        keyed.append(("facts.relationships", "facts", "error",
+                      q.check_fact_relationships(
+                          self.fct_generation(), self.fct_balance(), self.fct_market(),
+                          self.dim_technology(), self.dim_region(), self.dim_price_component(),
+                          self.dim_date())))
         for name, df, key in (
                 ("dim_date", self.dim_date(), ["date_id"]),
                 ("dim_region", self.dim_region(), ["region_id"]),
@@ -376,9 +405,9 @@ class WarehouseBuild:
                  ["month_start_date", "region_id", "technology_id"]),
                 ("monthly_renewable_vs_price", self.monthly_renewable_vs_price(),
                  ["month_start_date"])):
-            out.append((f"{name}.key_unique", name, "error",
-                        c.check_unique_combination(df, key)))
-        return out
+            keyed.append((f"{name}.key_unique", name, "error",
+                          c.check_unique_combination(df, key)))
+        return keyed, rows
 
     def merge_into(self, name: str, target: DataFrame, updates: DataFrame, key: list[str],
                    path: str) -> DataFrame:

@@ -314,25 +314,62 @@ REPORT_SCHEMA = T.StructType([
 ])
 
 
+RowCheck = tuple[str, str, str, "F.Column"]
+"""(check name, model, severity, condition that is true on a failing row)."""
+
+
+def row_check_counts(df: DataFrame, row_checks: list[RowCheck]) -> DataFrame:
+    """Failures of several row-level checks on one table, counted in a single pass.
+
+    Every condition becomes one ``count_if`` of the same aggregate, so a
+    table is scanned once however many row checks it has.
+    """
+    counts = df.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(f"c{i}")
+                      for i, (_, _, _, cond) in enumerate(row_checks)])
+    pairs = F.array(*[F.struct(F.lit(name).alias("check_name"),
+                               F.col(f"c{i}").alias("failures"))
+                      for i, (name, _, _, _) in enumerate(row_checks)])
+    return counts.select(F.inline(pairs))
+
+
 def quality_report(spark: SparkSession,
-                   named_checks: list[tuple[str, str, str, DataFrame]]) -> DataFrame:
+                   named_checks: list[tuple[str, str, str, DataFrame]],
+                   row_checks: list[tuple[DataFrame, list[RowCheck]]] = ()) -> DataFrame:
     """Failure count and pass, warn or error status for every check.
 
-    ``named_checks`` holds (check name, model, severity, violating rows).  All
-    violation sets are tagged and counted in one job, so a single small
-    table of counts is all that comes back.
+    ``named_checks`` holds (check name, model, severity, violating rows) for
+    checks that need grouping or joins; ``row_checks`` pairs a table with its
+    row-level checks, which are counted in one pass per table.  Everything is
+    counted in one job, so only a small table of counts comes back.
     """
     tagged = [df.select(F.lit(name).alias("check_name")) for name, _, _, df in named_checks]
-    violations = _union_all(tagged).groupBy("check_name").agg(
-        F.count(F.lit(1)).alias("failures"))
-    declared = spark.createDataFrame([(n, m, s) for n, m, s, _ in named_checks], REPORT_SCHEMA)
-    report = declared.join(violations, "check_name", "left").withColumn(
+    if tagged:
+        counts = _union_all(tagged).groupBy("check_name").agg(
+            F.count(F.lit(1)).alias("failures"))
+    else:
+        counts = spark.createDataFrame([], "check_name string, failures bigint")
+    for table, checks_ in row_checks:
+        counts = counts.unionByName(row_check_counts(table, checks_))
+    declared_rows = [(n, m, s) for n, m, s, _ in named_checks]
+    declared_rows += [(n, m, s) for _, checks_ in row_checks for n, m, s, _ in checks_]
+    declared = spark.createDataFrame(declared_rows, REPORT_SCHEMA)
+    report = declared.join(counts, "check_name", "left").withColumn(
         "failures", F.coalesce(F.col("failures"), F.lit(0)).cast("bigint"))
     return report.withColumn(
         "status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.col("severity"))
     ).select("check_name", "model_name", "severity", "failures", "status")
 
 
+def not_in(col: str, values: list[str]) -> "F.Column":
+    """True when a non-null value is outside the list."""
+    return F.col(col).isNotNull() & ~F.col(col).isin(values)
+
+
+def outside(col: str, lo, hi) -> "F.Column":
+    """True when a non-null value is outside [lo, hi]."""
+    return F.col(col).isNotNull() & ~F.col(col).between(lo, hi)
+
+
 def open_version_conflicts(history: DataFrame, key: str) -> DataFrame:
     """Keys with more than one open version, beyond the rows that differ only in flags."""
     return checks.check_unique_combination(

@@ -79,3 +79,19 @@ def test_quality_report_statuses(spark):
     report = {r.check_name: (r.failures, r.status) for r in quality.quality_report(spark, [
         ("a", "m", "error", bad), ("b", "m", "warn", bad), ("c", "m", "error", good)]).collect()}
     assert report == {"a": (1, "error"), "b": (1, "warn"), "c": (0, "pass")}
+
+
+def test_row_checks_share_one_pass(spark):
+    from pyspark.sql import functions as F
+
+    df = spark.createDataFrame([(1, "a"), (5, None), (None, "b")], "x int, y string")
+    checks = [("x_between", "t", "warn", quality.outside("x", 0, 3)),
+              ("y_not_null", "t", "error", F.col("y").isNull()),
+              ("y_accepted", "t", "warn", quality.not_in("y", ["a"]))]
+    counted = quality.row_check_counts(df, checks)
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Scan ExistingRDD") == 1
+    report = {r.check_name: (r.failures, r.status)
+              for r in quality.quality_report(spark, [], [(df, checks)]).collect()}
+    assert report == {"x_between": (1, "warn"), "y_not_null": (1, "error"),
+                      "y_accepted": (1, "warn")}
