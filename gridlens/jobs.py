@@ -269,6 +269,12 @@ def hourly_demand_profile(spark: SparkSession, source_dir: str) -> DataFrame:
                                            build.dim_region())
 
 
+def monthly_price_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean monthly price per component beside the month's final price and its share."""
+    build = _build(spark, source_dir, "price_breakdown")
+    return analytics.monthly_price_breakdown(build.fct_market(), build.dim_price_component())
+
+
 # -- bronze ---------------------------------------------------------------------
 
 def bronze_scan(spark: SparkSession, source_dir: str) -> DataFrame:

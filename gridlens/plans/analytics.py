@@ -7,8 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.functions.expressions import is_successful_load, month_start
-from gridlens.operators.joins import lookup_semi
+from gridlens.functions.expressions import (
+    is_successful_load, month_start, safe_divide, to_percentage,
+)
+from gridlens.operators.joins import lookup_semi, pair_join
 from gridlens.plans.marts import DAILY_MARKET_COMPONENT
 from gridlens.plans import measurements
 from gridlens.plans.measurements import component_mapped, region_mapped, technology_mapped
@@ -326,3 +328,35 @@ def hourly_demand_profile(fct_balance: DataFrame, dim_technology: DataFrame,
                  F.avg("balance_mwh").alias("avg_mwh"),
                  F.min("balance_mwh").alias("min_mwh"),
                  F.max("balance_mwh").alias("max_mwh")))
+
+
+FINAL_PRICE_GROUP = "Precio total"
+"""Group of the composite price component that is the final price."""
+
+
+def monthly_price_breakdown(fct_market: DataFrame, dim_price_component: DataFrame) -> DataFrame:
+    """Mean monthly price of each price component beside the month's final price.
+
+    Month-grain prices are paired with their components (every pair counts,
+    as in the marts).  The final price is the mean of the composite
+    components of the final-price group; each non-composite component gets
+    its mean price and its share of that final price.
+    """
+    comps = dim_price_component.select("component_id", "component_name", "group_name",
+                                       "is_composite")
+    rows = pair_join(fct_market.filter(F.col("time_trunc") == "month"), comps, "component_id")
+    final = (rows.filter((F.col("group_name") == FINAL_PRICE_GROUP)
+                         & (F.col("is_composite") == F.lit(True)))
+             .groupBy("month_start_date")
+             .agg(F.avg("market_component_eur_mwh").alias("final_price_eur_mwh")))
+    parts = (rows.filter(F.col("is_composite") == F.lit(False))
+             .groupBy("month_start_date", "component_id")
+             .agg(F.first("component_name").alias("component_name"),
+                  F.first("group_name").alias("group_name"),
+                  F.count(F.lit(1)).alias("points"),
+                  F.avg("market_component_eur_mwh").alias("price_eur_mwh")))
+    share = safe_divide("price_eur_mwh", "final_price_eur_mwh")
+    return parts.join(final, "month_start_date", "left").select(
+        "month_start_date", "component_id", "component_name", "group_name", "points",
+        "price_eur_mwh", "final_price_eur_mwh", share.alias("share_of_final"),
+        to_percentage(share).alias("share_of_final_pct"))

@@ -769,6 +769,26 @@ WHERE time_trunc = 'hour'
   AND region_id IN (SELECT region_id FROM dim_region WHERE region_type <> 'ccaa')
 GROUP BY ALL""")
 
+MONTHLY_PRICE_BREAKDOWN = _with_chain(f"""
+, paired AS (
+    SELECT f.month_start_date, f.component_id, f.market_component_eur_mwh, d.component_name,
+           d.group_name, d.is_composite
+    FROM fct_market f JOIN dim_price_component d ON f.component_id = d.component_id
+    WHERE f.time_trunc = 'month'),
+final AS (
+    SELECT month_start_date, avg(market_component_eur_mwh) AS final_price_eur_mwh
+    FROM paired WHERE group_name = 'Precio total' AND is_composite GROUP BY 1),
+parts AS (
+    SELECT month_start_date, component_id, any_value(component_name) AS component_name,
+           any_value(group_name) AS group_name, count(*) AS points,
+           avg(market_component_eur_mwh) AS price_eur_mwh
+    FROM paired WHERE is_composite = FALSE GROUP BY 1, 2)
+SELECT p.month_start_date, p.component_id, p.component_name, p.group_name, p.points,
+       p.price_eur_mwh, f.final_price_eur_mwh,
+       {_div("p.price_eur_mwh", "f.final_price_eur_mwh")} AS share_of_final,
+       {_pct(_div("p.price_eur_mwh", "f.final_price_eur_mwh"))} AS share_of_final_pct
+FROM parts p LEFT JOIN final f USING (month_start_date)""")
+
 
 REPORTS = {
     "measurement_rejects": MEASUREMENT_REJECTS,
@@ -797,5 +817,6 @@ REPORTS = {
     "price_component_history_replay": PRICE_COMPONENT_HISTORY_REPLAY,
     "late_corrections": LATE_CORRECTIONS,
     "hourly_demand_profile": HOURLY_DEMAND_PROFILE,
+    "monthly_price_breakdown": MONTHLY_PRICE_BREAKDOWN,
 }
 """Reference SQL of the reports and checks, by query name."""
