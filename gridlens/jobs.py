@@ -261,6 +261,11 @@ def late_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
         build.ref_regions(), build.ref_price_component())
 
 
+
+def late_correction_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late corrections per feed and month of loading, with the median delay in days."""
+    return analytics.late_correction_summary(late_corrections(spark, source_dir))
+
 def hourly_demand_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Average hourly demand per whole electrical system, demand item and month."""
     build = _build(spark, source_dir, "demand_profile")

@@ -303,6 +303,23 @@ def late_corrections(stg_generation: DataFrame, stg_balance: DataFrame, stg_mark
     return out
 
 
+
+def late_correction_summary(late: DataFrame) -> DataFrame:
+    """Per feed and month of loading: how many kept values were late corrections, and how late.
+
+    ``late`` is the output of :func:`late_corrections`.  The month is that of
+    the load that brought the kept value.  The median delay is exact: Spark's
+    ``median`` keeps a count per distinct value and merges partial counts
+    map-side, and a delay in whole days has few distinct values, so a month
+    holding most corrections still aggregates in bounded memory.
+    """
+    return (late.groupBy("feed", F.trunc(F.to_date("kept_loaded_at"), "month")
+                         .alias("load_month"))
+            .agg(F.count(F.lit(1)).alias("corrections"),
+                 F.count_distinct("series_id").alias("series"),
+                 F.median("days_after").cast("double").alias("median_days_after"),
+                 F.max("days_after").alias("max_days_after")))
+
 DEMAND_GROUP = "Demanda"
 """Energy group of the balance items that measure demand."""
 

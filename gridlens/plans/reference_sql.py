@@ -739,7 +739,7 @@ WHERE m.loaded_at > m.measured_at + INTERVAL 365 DAY
   AND m.{value} IS DISTINCT FROM f.first_value"""
 
 
-LATE_CORRECTIONS = _with_chain(" UNION ALL ".join([
+_LATE_ROWS = " UNION ALL ".join([
     _late("generation", "generation_measurements", "generation_id", "technology_id", "value_mwh",
           f"""SELECT {_k(_TECH_ID, "time_trunc", _ts("measured_at"))} AS generation_id,
                      loaded_at, request_id, value_mwh
@@ -756,7 +756,17 @@ LATE_CORRECTIONS = _with_chain(" UNION ALL ".join([
               WHERE EXISTS (SELECT 1 FROM ref_price_component r
                             WHERE r.component_name = s.component_name
                               AND r.group_name = s.group_name)"""),
-]))
+])
+
+LATE_CORRECTIONS = _with_chain(_LATE_ROWS)
+
+LATE_CORRECTION_SUMMARY = _with_chain(f"""
+, late AS ({_LATE_ROWS})
+SELECT feed, CAST(date_trunc('month', kept_loaded_at) AS DATE) AS load_month,
+       count(*) AS corrections, count(DISTINCT series_id) AS series,
+       CAST(median(days_after) AS DOUBLE) AS median_days_after,
+       max(days_after) AS max_days_after
+FROM late GROUP BY ALL""")
 
 HOURLY_DEMAND_PROFILE = _with_chain("""
 SELECT region_id, technology_id, month_start_date,
@@ -816,6 +826,7 @@ REPORTS = {
     "technology_history_replay": TECHNOLOGY_HISTORY_REPLAY,
     "price_component_history_replay": PRICE_COMPONENT_HISTORY_REPLAY,
     "late_corrections": LATE_CORRECTIONS,
+    "late_correction_summary": LATE_CORRECTION_SUMMARY,
     "hourly_demand_profile": HOURLY_DEMAND_PROFILE,
     "monthly_price_breakdown": MONTHLY_PRICE_BREAKDOWN,
 }
