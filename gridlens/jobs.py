@@ -266,6 +266,12 @@ def late_correction_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Late corrections per feed and month of loading, with the median delay in days."""
     return analytics.late_correction_summary(late_corrections(spark, source_dir))
 
+
+def generation_year_over_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly generation per technology beside the same month of the previous year."""
+    mix = _build(spark, source_dir, "generation_yoy").monthly_generation_mix()
+    return analytics.generation_year_over_year(mix)
+
 def hourly_demand_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Average hourly demand per whole electrical system, demand item and month."""
     build = _build(spark, source_dir, "demand_profile")

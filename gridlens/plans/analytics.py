@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.functions.expressions import (
@@ -320,6 +320,37 @@ def late_correction_summary(late: DataFrame) -> DataFrame:
                  F.median("days_after").cast("double").alias("median_days_after"),
                  F.max("days_after").alias("max_days_after")))
 
+
+def generation_year_over_year(monthly_generation_mix: DataFrame) -> DataFrame:
+    """Each technology's monthly generation beside the same month one year earlier.
+
+    One window, partitioned by technology and calendar month and ordered by
+    month, finds the previous year's row without a self-join; a partition
+    holds one row per year, so it stays small however large the raw data is.
+    The previous row counts only when it is exactly twelve months earlier, so
+    a missing year gives nulls instead of a comparison with an older year.
+    The relative change is 0 when last year's value is 0.
+    """
+    same_month = Window.partitionBy("technology_id", F.month("month_start_date")).orderBy(
+        "month_start_date")
+    prev_month = F.lag("month_start_date").over(same_month)
+    one_year_back = prev_month == F.add_months("month_start_date", -12)
+
+    def last_year(c: str) -> Column:
+        return F.when(one_year_back, F.lag(c).over(same_month))
+
+    rows = monthly_generation_mix.select(
+        "month_start_date", "technology_id", "generation_mwh",
+        last_year("generation_mwh").alias("previous_year_mwh"),
+        F.col("generation_share_pct").alias("share_pct"),
+        last_year("generation_share_pct").alias("previous_year_share_pct"))
+    change = F.col("generation_mwh") - F.col("previous_year_mwh")
+    return rows.select(
+        "month_start_date", "technology_id", "generation_mwh", "previous_year_mwh",
+        change.alias("change_mwh"),
+        to_percentage(safe_divide(change, F.col("previous_year_mwh"))).alias("change_pct"),
+        "share_pct", "previous_year_share_pct")
+
 DEMAND_GROUP = "Demanda"
 """Energy group of the balance items that measure demand."""
 

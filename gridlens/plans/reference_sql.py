@@ -768,6 +768,17 @@ SELECT feed, CAST(date_trunc('month', kept_loaded_at) AS DATE) AS load_month,
        max(days_after) AS max_days_after
 FROM late GROUP BY ALL""")
 
+GENERATION_YEAR_OVER_YEAR = _with_chain(f"""
+SELECT m.month_start_date, m.technology_id, m.generation_mwh,
+       p.generation_mwh AS previous_year_mwh,
+       m.generation_mwh - p.generation_mwh AS change_mwh,
+       {_pct(_div("m.generation_mwh - p.generation_mwh", "p.generation_mwh"))} AS change_pct,
+       m.generation_share_pct AS share_pct, p.generation_share_pct AS previous_year_share_pct
+FROM monthly_generation_mix m
+LEFT JOIN monthly_generation_mix p
+  ON p.technology_id = m.technology_id
+ AND p.month_start_date = CAST(m.month_start_date - INTERVAL 12 MONTH AS DATE)""")
+
 HOURLY_DEMAND_PROFILE = _with_chain("""
 SELECT region_id, technology_id, month_start_date,
        CAST(hour(measured_at) AS INTEGER) AS hour_of_day, count(*) AS points,
@@ -827,6 +838,7 @@ REPORTS = {
     "price_component_history_replay": PRICE_COMPONENT_HISTORY_REPLAY,
     "late_corrections": LATE_CORRECTIONS,
     "late_correction_summary": LATE_CORRECTION_SUMMARY,
+    "generation_year_over_year": GENERATION_YEAR_OVER_YEAR,
     "hourly_demand_profile": HOURLY_DEMAND_PROFILE,
     "monthly_price_breakdown": MONTHLY_PRICE_BREAKDOWN,
 }
