@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,17 +51,35 @@ def require_same_schema(target: DataFrame, updates: DataFrame) -> None:
         raise SchemaDriftError(f"update batch does not match the target: {drift}")
 
 
-def merge_upsert(target: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
+def merge_upsert(target: DataFrame, updates: DataFrame, key: Sequence[str],
+                 month_of: str | None = None) -> DataFrame:
     """Target rows whose key is not updated, plus every update row.
 
     Matched keys take the update, new keys are inserted and nothing is
     deleted.  Plain Parquet cannot be changed in place, so the caller writes
     the result to a new location.
+
+    ``month_of`` names a timestamp column that is part of the key, so a key's
+    month never changes.  Target rows in months the batch does not touch then
+    pass straight through; only the touched months meet the key join, and the
+    rest of the table is never shuffled.  The touched months are broadcast
+    without counting them first: months of a timestamp number under 120,000
+    over the whole timestamp range, whatever the data volume.
     """
     require_same_schema(target, updates)
     key = list(key)
-    kept = target.join(updates.select(*key), key, "left_anti")
-    return kept.unionByName(updates)
+    if month_of is None:
+        kept = target.join(updates.select(*key), key, "left_anti")
+        return kept.unionByName(updates)
+    def month(c: str) -> Column:
+        return F.trunc(F.to_date(c), "month")
+
+    touched = F.broadcast(updates.select(month(month_of).alias("__touched_month")).distinct())
+    in_touched = month(month_of).eqNullSafe(F.col("__touched_month"))
+    untouched = target.join(touched, in_touched, "left_anti")
+    candidates = target.join(touched, in_touched, "left_semi")
+    kept = candidates.join(updates.select(*key), key, "left_anti")
+    return untouched.unionByName(kept).unionByName(updates)
 
 
 def newest_load(df: DataFrame, column: str = "loaded_at") -> object:

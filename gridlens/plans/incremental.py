@@ -73,4 +73,6 @@ def refresh(feed: str, build: WarehouseBuild, target: DataFrame, path: str) -> D
     spec = FEEDS[feed]
     updates = updates_for(feed, build, target).select(*target.columns)
     require_same_schema(target, updates)
-    return build.publish(spec.table, lambda: merge_upsert(target, updates, [spec.key]), path=path)
+    return build.publish(spec.table,
+                         lambda: merge_upsert(target, updates, [spec.key], month_of="measured_at"),
+                         path=path)

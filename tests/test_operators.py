@@ -57,6 +57,28 @@ def test_merge_upsert_replaces_inserts_and_keeps(spark):
     assert again == got
 
 
+
+def test_month_scoped_merge_matches_plain_merge(spark):
+    schema = "id string, measured_at timestamp_ntz, v double"
+    t = dt.datetime
+    target = spark.createDataFrame([
+        ("a", t(2024, 1, 5), 1.0), ("b", t(2024, 1, 20), 2.0),   # January: touched
+        ("c", t(2024, 2, 1), 3.0),                                 # February: untouched
+        ("n", None, 4.0), ("m", None, 5.0),                        # no measured time
+    ], schema)
+    updates = spark.createDataFrame([
+        ("a", t(2024, 1, 5), 10.0),   # replaces a
+        ("d", t(2024, 1, 9), 40.0),   # new key in a touched month
+        ("e", t(2024, 3, 1), 50.0),   # new key in a month the target lacks
+        ("n", None, 44.0),            # replaces n; m stays
+    ], schema)
+    plain = sorted(tuple(r) for r in merge_upsert(target, updates, ["id"]).collect())
+    scoped = sorted(tuple(r) for r in merge_upsert(
+        target, updates, ["id"], month_of="measured_at").collect())
+    assert scoped == plain
+    assert [r[0] for r in scoped] == ["a", "b", "c", "d", "e", "m", "n"]
+    assert dict((r[0], r[2]) for r in scoped)["n"] == 44.0
+
 def test_schema_drift_refuses(spark):
     target = spark.createDataFrame([("k1", 1.0)], "id string, v double")
     assert schema_drift(target.schema, target.schema) == []
