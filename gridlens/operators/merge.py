@@ -51,33 +51,43 @@ def require_same_schema(target: DataFrame, updates: DataFrame) -> None:
         raise SchemaDriftError(f"update batch does not match the target: {drift}")
 
 
+def split_by_touched_months(target: DataFrame, updates: DataFrame,
+                            month_of: str) -> tuple[DataFrame, DataFrame]:
+    """``target`` rows outside and inside the months that ``updates`` touch.
+
+    ``month_of`` names a timestamp column of both frames that is part of their
+    key, so a key's month never changes and rows outside the touched months
+    cannot meet any update.  Both halves come from a broadcast join against
+    the touched-month set, so the target itself is never shuffled.  That set
+    is broadcast without counting it first: months of a timestamp number
+    under 120,000 over the whole timestamp range, whatever the data volume.
+    Null times form one month of their own.
+    """
+    def month(c: str) -> Column:
+        return F.trunc(F.to_date(c), "month")
+
+    touched = F.broadcast(updates.select(month(month_of).alias("__touched_month")).distinct())
+    in_touched = month(month_of).eqNullSafe(F.col("__touched_month"))
+    return (target.join(touched, in_touched, "left_anti"),
+            target.join(touched, in_touched, "left_semi"))
+
+
 def merge_upsert(target: DataFrame, updates: DataFrame, key: Sequence[str],
                  month_of: str | None = None) -> DataFrame:
     """Target rows whose key is not updated, plus every update row.
 
     Matched keys take the update, new keys are inserted and nothing is
     deleted.  Plain Parquet cannot be changed in place, so the caller writes
-    the result to a new location.
-
-    ``month_of`` names a timestamp column that is part of the key, so a key's
-    month never changes.  Target rows in months the batch does not touch then
-    pass straight through; only the touched months meet the key join, and the
-    rest of the table is never shuffled.  The touched months are broadcast
-    without counting them first: months of a timestamp number under 120,000
-    over the whole timestamp range, whatever the data volume.
+    the result to a new location.  With ``month_of`` (see
+    :func:`split_by_touched_months`) only the months the batch touches meet
+    the key join; the rest of the table passes straight through.
     """
     require_same_schema(target, updates)
     key = list(key)
     if month_of is None:
         kept = target.join(updates.select(*key), key, "left_anti")
         return kept.unionByName(updates)
-    def month(c: str) -> Column:
-        return F.trunc(F.to_date(c), "month")
-
-    touched = F.broadcast(updates.select(month(month_of).alias("__touched_month")).distinct())
-    in_touched = month(month_of).eqNullSafe(F.col("__touched_month"))
-    untouched = target.join(touched, in_touched, "left_anti")
-    candidates = target.join(touched, in_touched, "left_semi")
+    untouched, candidates = split_by_touched_months(target, updates, month_of)
     kept = candidates.join(updates.select(*key), key, "left_anti")
     return untouched.unionByName(kept).unionByName(updates)
 
