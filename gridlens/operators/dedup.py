@@ -3,8 +3,11 @@
 The ranking is an aggregate, ``max`` of a struct whose leading fields are the
 ranking columns, instead of ``row_number`` over a window.  An aggregate is
 combined map-side before the shuffle, so a key that holds a third of all rows
-still sends at most one row per input partition across the network, and no
-task ever has to sort a hot key's rows.
+still sends at most one row per input partition across the network, and the
+task that owns a hot key merges those few rows instead of ranking all of them.
+Spark plans a struct-valued ``max`` as a sort-based aggregate: each map task
+sorts only its own input split, which ``spark.sql.files.maxPartitionBytes``
+bounds, and spills if it must.
 """
 
 from __future__ import annotations
