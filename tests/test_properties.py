@@ -1,5 +1,6 @@
 """Property tests of the parsing and rounding rules against plain-Python statements of them."""
 
+import datetime as dt
 import hashlib
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -7,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gridlens.functions import expressions as X
+from gridlens.operators.merge import merge_upsert
 
 
 def py_pct(x):
@@ -67,3 +69,31 @@ def test_surrogate_key_matches_md5_rule(spark, rows):
     want = [hashlib.md5("-".join("<null>" if v is None else str(v) for v in row)
                         .encode("utf-8")).hexdigest() for row in rows]
     assert got == want
+
+
+def py_upsert(target, updates):
+    merged = {r[0]: r for r in target}
+    merged.update({r[0]: r for r in updates})
+    return sorted(merged.values(), key=str)
+
+
+# A key names one point in time, as a measurement key does; times fall in a few
+# months (and sometimes nowhere) so batches touch some months and miss others.
+point_times = st.one_of(st.none(), st.sampled_from(
+    [dt.datetime(2024, m, d, h) for m in (1, 2, 3) for d in (1, 28) for h in (0, 23)]))
+points = st.dictionaries(st.integers(0, 30).map(str), st.tuples(point_times, st.floats(-5, 5)),
+                         max_size=20)
+
+
+@settings(max_examples=25, deadline=None)
+@given(points, points)
+def test_month_scoped_merge_is_an_upsert(spark, target_points, update_points):
+    times = {}
+    for k, (t, _) in list(target_points.items()) + list(update_points.items()):
+        times.setdefault(k, t)
+    target = [(k, times[k], v) for k, (_, v) in target_points.items()]
+    updates = [(k, times[k], v) for k, (_, v) in update_points.items()]
+    schema = "id string, measured_at timestamp_ntz, v double"
+    got = merge_upsert(spark.createDataFrame(target, schema), spark.createDataFrame(updates, schema),
+                       ["id"], month_of="measured_at").collect()
+    assert sorted((tuple(r) for r in got), key=str) == py_upsert(target, updates)
