@@ -79,6 +79,19 @@ def test_month_scoped_merge_matches_plain_merge(spark):
     assert [r[0] for r in scoped] == ["a", "b", "c", "d", "e", "m", "n"]
     assert dict((r[0], r[2]) for r in scoped)["n"] == 44.0
 
+
+def test_month_split_is_a_broadcast_join(spark):
+    target = spark.range(1000).select(
+        F.col("id").cast("string").alias("id"),
+        F.timestamp_seconds(F.col("id") * 3600).cast("timestamp_ntz").alias("measured_at"))
+    updates = target.filter(F.col("id") < "2")
+    plan = merge_upsert(target, updates, ["id"], month_of="measured_at") \
+        ._jdf.queryExecution().executedPlan().toString()
+    month_joins = [line for line in plan.splitlines()
+                   if "BroadcastHashJoin" in line and "trunc(" in line]
+    assert any("LeftAnti, BuildRight" in line for line in month_joins)
+    assert any("LeftSemi, BuildRight" in line for line in month_joins)
+
 def test_schema_drift_refuses(spark):
     target = spark.createDataFrame([("k1", 1.0)], "id string, v double")
     assert schema_drift(target.schema, target.schema) == []
