@@ -60,7 +60,8 @@ class Words:
     """All words of a column, in order.
 
     ``first[i]:first[i + 1]`` are row i's words; ``start`` and ``end`` are their
-    byte positions in ``data``, and ``hash`` their 64-bit hashes.
+    byte positions in ``data``, and ``hash`` their 64-bit hashes.  Row i's bytes
+    are ``bounds[i]:bounds[i + 1]``.
     """
 
     data: np.ndarray
@@ -68,6 +69,7 @@ class Words:
     start: np.ndarray
     end: np.ndarray
     first: np.ndarray
+    bounds: np.ndarray
 
     @property
     def counts(self) -> np.ndarray:
@@ -89,7 +91,12 @@ def split_words(column: pa.Array, *, lower: bool = True) -> Words:
     start = np.flatnonzero(begins)
     end = np.flatnonzero(ends) + 1
     return Words(data, _hash(data, start, end, _LOWER if lower else _EXACT), start, end,
-                 np.searchsorted(start, at))
+                 np.searchsorted(start, at), at)
+
+
+def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash stretches of bytes that are not empty, in order and apart from each other."""
+    return _hash(data, start, end, _EXACT)
 
 
 def _hash(data: np.ndarray, start: np.ndarray, end: np.ndarray, code: np.ndarray) -> np.ndarray:
