@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.llm.components import UnionFind, connected_components
@@ -106,6 +106,10 @@ def _verify(table: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array([p[0] for p in pairs], pa.int64()), "b": pa.array([p[1] for p in pairs], pa.int64())})
 
 
+def _row_key() -> Column:
+    return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """Group near-duplicate documents; one row for every row of ``docs``.
 
@@ -117,7 +121,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     A text with fewer than five words is one shingle.  Missing, empty and blank
     texts have none and stay alone, under their own identifier.  Repeated rows
     are equal documents and share a group.  A document without identifier takes
-    part in links, but is ``kept`` only when nobody in its group has one.
+    part in links; it is ``kept`` only when nobody in its group has one, and
+    then the one with the smallest hash is.
 
     Equal sets are one node of the graph, so copies never meet each other.
     Sharing a band joins nodes into candidate clusters.  Every cluster is then
@@ -125,8 +130,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     task of its own, so a huge cluster is spread out and no link is lost.
     """
     stage = Stage("near-duplicates")
-    keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
-                        F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("row_key"))
+    keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", _row_key().alias("row_key"))
     described = stage.keep(map_batches(
         keyed, _describe, "doc_id long, row_key long, n_shingles long, set_a long, set_b long, bands array<long>"))
     nodes = stage.keep(
@@ -149,15 +153,26 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
              .groupBy("root", "left", "right").applyInArrow(_verify, "a long, b long"))
 
     groups = connected_components(links, stage)
-    labelled = nodes.select("node", "set_a", "set_b", "first_id").join(groups, "node", "left").withColumn(
+    labelled = nodes.select("node", "set_a", "set_b", "first_id", "row_key").join(groups, "node", "left").withColumn(
         "root", F.coalesce("root", "node"))
-    smallest = labelled.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    of_set = labelled.join(smallest, "root").select("set_a", "set_b", "component_id")
+    smallest = labelled.groupBy("root").agg(F.min("first_id").alias("component_id"), F.min("row_key").alias("least_key"))
+    of_set = labelled.join(smallest, "root").select("set_a", "set_b", "component_id", "least_key")
     alone = F.col("n_shingles") == 0
+    keeper = F.when(alone, F.col("row_key")).otherwise(F.coalesce("component_id", "least_key"))
     return (described.drop("bands").join(of_set, ["set_a", "set_b"], "left")
-            .withColumn("component_id", F.when(alone, F.col("doc_id")).otherwise(F.col("component_id")))
-            .select("doc_id", "row_key", "n_shingles", "component_id",
-                    F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
+            .select("doc_id", "row_key", "n_shingles",
+                    F.when(alone, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+                    (F.col("row_key") == keeper).alias("kept")))
+
+
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """One row of ``docs``, with all its columns, for every group of near duplicates.
+
+    It is the one with the group's smallest identifier.  Repeated rows stay once.
+    """
+    kept = near_duplicate_groups(docs).filter("kept").select(F.col("row_key").alias("near duplicate key")).distinct()
+    return (docs.withColumn("near duplicate key", _row_key()).join(kept, "near duplicate key", "left_semi")
+            .dropDuplicates(["near duplicate key"]).select(*docs.columns))
 
 
 def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
