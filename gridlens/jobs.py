@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.plans import analytics, ingest, quality, snapshots
 from gridlens.plans.build import DEFAULT_AS_OF, WarehouseBuild
-from gridlens.sources import schemas
+from gridlens.sources import schemas, storage
 from gridlens.sources.bronze import Sources, read_response_log, seed_load
 from gridlens.sources.bronze import bronze_scan as read_bronze
 
@@ -426,39 +426,53 @@ DEFAULT_CUTOFF = dt.datetime(2025, 1, 1)
 """Load time that splits the first (full) run from the second (incremental) one."""
 
 
-def _incremental(spark: SparkSession, source_dir: str, feed: str,
-                 cutoff: dt.datetime) -> DataFrame:
-    from gridlens.plans import incremental
+def _two_runs(spark: SparkSession, source_dir: str, label: str, cutoff: dt.datetime) -> WarehouseBuild:
+    """The second of two runs on one new warehouse; the first saw only loads before ``cutoff``.
 
-    first = _build(spark, source_dir, f"{feed}_first_run", loaded_before=cutoff)
-    target = getattr(first, incremental.FEEDS[feed].table)()
-    second = _build(spark, source_dir, f"{feed}_second_run")
-    return incremental.refresh(feed, second, target,
-                               path=f"{second.target}/merged/{incremental.FEEDS[feed].table}")
+    Tables are built on demand, so the first run builds ``label`` only.
+    """
+    target = storage.new_work_dir(spark, label)
+    sources = Sources.in_folder(source_dir)
+    getattr(WarehouseBuild(spark, sources, target, as_of=cutoff, loaded_before=cutoff), label)()
+    return WarehouseBuild(spark, sources, target)
 
 
 def incremental_generation_refresh(spark: SparkSession, source_dir: str,
                                    cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Full build from loads before ``cutoff``, then merge everything loaded since its mark."""
-    return _incremental(spark, source_dir, "generation", cutoff)
+    return _two_runs(spark, source_dir, "generation_measurements", cutoff).generation_measurements()
 
 
 def incremental_balance_refresh(spark: SparkSession, source_dir: str,
                                 cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """As the generation refresh, for the regional balance table."""
-    return _incremental(spark, source_dir, "balance", cutoff)
+    return _two_runs(spark, source_dir, "balance_measurements", cutoff).balance_measurements()
 
 
 def incremental_market_refresh(spark: SparkSession, source_dir: str,
                                cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """As the generation refresh, for the price table."""
-    return _incremental(spark, source_dir, "market", cutoff)
+    return _two_runs(spark, source_dir, "market_measurements", cutoff).market_measurements()
+
+
+def scheduled_warehouse_runs(spark: SparkSession, source_dir: str,
+                             runs: tuple[dt.datetime, ...] = (DEFAULT_CUTOFF, DEFAULT_AS_OF)) -> DataFrame:
+    """The scheduled job at each of ``runs`` on one warehouse; returns the last renewables-versus-price mart.
+
+    Every run sees the loads stored before its own moment, merges the new ones,
+    continues the snapshots and rebuilds dimensions, facts and marts.
+    """
+    target = storage.new_work_dir(spark, "scheduled_runs")
+    for as_of in runs:
+        run = WarehouseBuild(spark, Sources.in_folder(source_dir), target, as_of=as_of, loaded_before=as_of)
+        run.build_silver()
+        run.build_gold()
+    return run.monthly_renewable_vs_price()
 
 
 # -- streams ------------------------------------------------------------------------
 
 def _stream_measurements(spark: SparkSession, source_dir: str, feed: str) -> DataFrame:
-    from gridlens.sources import storage
     from gridlens.streaming.measurements import MeasurementStream, start_measurement_stream
 
     sources = Sources.in_folder(source_dir)
@@ -491,7 +505,6 @@ def stream_market_measurements(spark: SparkSession, source_dir: str) -> DataFram
 
 def stream_bronze_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Unusable response rows of all three logs, routed to a quarantine table as they arrive."""
-    from gridlens.sources import storage
     from gridlens.streaming.monitoring import start_quarantine_stream
 
     sources = Sources.in_folder(source_dir)
@@ -507,7 +520,6 @@ def stream_bronze_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_load_monitor(spark: SparkSession, source_dir: str) -> DataFrame:
     """Requests, failures and payload bytes per log and hour of loading, kept current."""
-    from gridlens.sources import storage
     from gridlens.streaming.measurements import latest_version
     from gridlens.streaming.monitoring import start_load_monitor
     from pyspark.sql import types as T

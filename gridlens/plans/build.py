@@ -5,9 +5,12 @@ to the build's folder and read back from there, so the JSON bodies are
 parsed once however many tables read staging, and each later step starts
 from a short plan over Parquet instead of the whole lineage.
 
-Writes are published with a rename after Spark commits them.  A build
-restarted on the same folder keeps every table that was already published and
-recomputes only the rest; partial attempts are never read.
+A warehouse folder holds one folder per run, named for the run's ``as_of``.
+Writes are published with a rename after Spark commits them.  A run that is
+started again keeps every table that it already published and recomputes only
+the rest; partial attempts are never read.  A later run starts from what the
+earlier ones left: it stages new loads only, merges them into the measurement
+tables, and continues the snapshot histories.
 """
 
 from __future__ import annotations
@@ -21,9 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.operators.history import ntz_literal
-from gridlens.operators.merge import require_same_schema
 from gridlens.plans import (
-    analytics, catalogs, dimensions, facts, marts, measurements, quality, snapshots, staging,
+    analytics, catalogs, dimensions, facts, incremental, marts, measurements, quality, snapshots, staging,
 )
 from gridlens.sources import schemas, storage
 from gridlens.sources.bronze import Sources, read_response_log, seed_load
@@ -47,8 +49,17 @@ def _as_of_tag(as_of: dt.datetime) -> str:
     return as_of.strftime("%Y-%m-%dT%H-%M-%S")
 
 
+def _parse_tag(tag: str) -> dt.datetime:
+    return dt.datetime.strptime(tag, "%Y-%m-%dT%H-%M-%S")
+
+
 class WarehouseBuild:
-    """Builds and publishes the warehouse tables of one run under ``target``."""
+    """One run of the warehouse in the folder ``target``.
+
+    ``as_of`` identifies the run: the same moment resumes it, a later one
+    continues from the runs before.  With ``loaded_before`` the run sees only
+    responses stored before that moment; scheduled runs give their ``as_of``.
+    """
 
     def __init__(self, spark: SparkSession, sources: Sources, target: str,
                  as_of: dt.datetime = DEFAULT_AS_OF,
@@ -63,6 +74,9 @@ class WarehouseBuild:
         self.sources = sources
         self.target = target.rstrip("/")
         self.as_of = as_of
+        # Runs that see only loads up to their own moment let later runs stage the rest.
+        kind = "run" if loaded_before == as_of else "full"
+        self.run_folder = f"{self.target}/{kind}={_as_of_tag(as_of)}"
         self.calendar = calendar
         self.enforce_contracts = enforce_contracts
         self._tables: dict[str, DataFrame] = {}
@@ -76,7 +90,17 @@ class WarehouseBuild:
 
     # -- plumbing -------------------------------------------------------
     def path(self, name: str) -> str:
-        return f"{self.target}/{name}"
+        return f"{self.run_folder}/{name}"
+
+    def earlier(self, name: str, kinds: Sequence[str] = ("run", "full")) -> list[tuple[str, str]]:
+        """(run moment, path) of the table in each earlier run that finished it, oldest first."""
+        found = []
+        for folder in storage.list_children(self.spark, self.target):
+            kind, _, tag = folder.rstrip("/").rsplit("/", 1)[-1].partition("=")
+            if kind in kinds and tag < _as_of_tag(self.as_of) and storage.is_complete_table(
+                    self.spark, f"{folder}/{name}"):
+                found.append((tag, f"{folder}/{name}"))
+        return sorted(found)
 
     def _lock(self, key: str) -> threading.Lock:
         with self._guard:
@@ -101,35 +125,32 @@ class WarehouseBuild:
             self.run_steps(missing)
 
     def publish(self, name: str, compute: Callable[[], DataFrame],
-                path: str | None = None) -> DataFrame:
-        """Write ``compute()`` as table ``name`` unless already published; read it back."""
-        with self._lock(path or name):
-            return self._publish(name, compute, path)
-
-    def _publish(self, name: str, compute: Callable[[], DataFrame],
-                 path: str | None = None) -> DataFrame:
-        if name in self._tables and path is None:
+                parts: Sequence[str] = ()) -> DataFrame:
+        """Write ``compute()`` as table ``name`` unless already published; read it back.
+
+        The table must have its declared columns, order and types as it comes;
+        not-null columns are counted while it is written.  ``parts`` are paths
+        of earlier runs whose rows belong to the table too.
+        """
+        with self._lock(name):
+            if name in self._tables:
+                return self._tables[name]
+            schema = schemas.TABLE_SCHEMAS[name]
+            path = self.path(name)
+            if not storage.is_complete_table(self.spark, path):
+                df = compute()
+                if self.enforce_contracts:
+                    quality.check_schema(df, schema, name)
+                    storage.write_table(
+                        df, path, partition_by=_PARTITION.get(name),
+                        observe=quality.contract_observations(schema),
+                        check_observed=lambda seen: quality.check_observed_contract(
+                            seen, schema, name))
+                else:
+                    storage.write_table(df, path, partition_by=_PARTITION.get(name))
+            self._tables[name] = self.spark.read.schema(schemas.nullable(schema)).parquet(
+                *parts, path).select(*schema.fieldNames())
             return self._tables[name]
-        schema = schemas.TABLE_SCHEMAS[name]
-        path = path or self.path(name)
-        if not storage.is_complete_table(self.spark, path):
-            df = schemas.conform(compute(), schema)
-            if self.enforce_contracts:
-                # Names, order and types are checked on the plan; not-null
-                # columns are counted while the table is written.
-                quality.check_schema(df, schema, name)
-                storage.write_table(
-                    df, path, partition_by=_PARTITION.get(name),
-                    observe=quality.contract_observations(schema),
-                    check_observed=lambda seen: quality.check_observed_contract(
-                        seen, schema, name))
-            else:
-                storage.write_table(df, path, partition_by=_PARTITION.get(name))
-        out = storage.read_table(self.spark, path, schemas.nullable(schema)).select(
-            *schema.fieldNames())
-        if path == self.path(name):
-            self._tables[name] = out
-        return out
 
     def response_log(self, log_name: str) -> DataFrame:
         """A response log; with ``loaded_before`` only the rows stored before that moment."""
@@ -139,17 +160,26 @@ class WarehouseBuild:
         return log
 
     # -- silver: staging and catalogs -----------------------------------
+    def _staged(self, name: str, log_name: str, flatten: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """A staging table; loads that an earlier run staged are read from there, not parsed again."""
+        earlier = self.earlier(name, kinds=("run",))
+
+        def new_loads() -> DataFrame:
+            log = self.response_log(log_name)
+            if earlier:
+                log = log.filter(F.col("loaded_at") >= ntz_literal(_parse_tag(earlier[-1][0])))
+            return flatten(log)
+
+        return self.publish(name, new_loads, parts=[path for _, path in earlier])
+
     def stg_generation(self) -> DataFrame:
-        return self.publish("stg_generation", lambda: staging.stg_generation(
-            self.response_log("generation_response")))
+        return self._staged("stg_generation", "generation_response", staging.stg_generation)
 
     def stg_balance(self) -> DataFrame:
-        return self.publish("stg_balance", lambda: staging.stg_balance(
-            self.response_log("balance_response")))
+        return self._staged("stg_balance", "balance_response", staging.stg_balance)
 
     def stg_market(self) -> DataFrame:
-        return self.publish("stg_market", lambda: staging.stg_market(
-            self.response_log("market_response")))
+        return self._staged("stg_market", "market_response", staging.stg_market)
 
     def ref_energy_category(self) -> DataFrame:
         self._inputs(self.stg_balance, self.stg_generation)
@@ -169,47 +199,52 @@ class WarehouseBuild:
             seed_load(self.spark, self.sources.regions)))
 
     # -- silver: measurements --------------------------------------------
+    def _measured(self, name: str, key: str, staged: DataFrame,
+                  measure: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """A measurement table: the last run's with new loads merged in, or all loads on the first run."""
+        earlier = self.earlier(name)
+
+        def compute() -> DataFrame:
+            if not earlier:
+                return measure(staged)
+            schema = schemas.TABLE_SCHEMAS[name]
+            target = storage.read_table(self.spark, earlier[-1][1], schemas.nullable(schema))
+
+            def written(updates: DataFrame) -> DataFrame:
+                path = storage.write_table(updates, self.path(f"updates/{name}"), reuse_complete=True)
+                return storage.read_table(self.spark, path, schemas.nullable(schema))
+
+            return incremental.merge_new_loads(target.select(*schema.fieldNames()), staged, measure,
+                                               key, written).select(*schema.fieldNames())
+
+        return self.publish(name, compute)
+
     def generation_measurements(self) -> DataFrame:
-        return self.publish("generation_measurements", lambda: measurements.generation_measurements(
-            self.stg_generation(), self.ref_technology()))
+        self._inputs(self.stg_generation, self.ref_technology)
+        return self._measured("generation_measurements", "generation_id", self.stg_generation(),
+                              lambda staged: measurements.generation_measurements(
+                                  staged, self.ref_technology()))
 
     def balance_measurements(self) -> DataFrame:
         self._inputs(self.ref_technology, self.ref_regions)
-        return self.publish("balance_measurements", lambda: measurements.balance_measurements(
-            self.stg_balance(), self.ref_technology(), self.ref_regions()))
+        return self._measured("balance_measurements", "balance_id", self.stg_balance(),
+                              lambda staged: measurements.balance_measurements(
+                                  staged, self.ref_technology(), self.ref_regions()))
 
     def market_measurements(self) -> DataFrame:
-        return self.publish("market_measurements", lambda: measurements.market_measurements(
-            self.stg_market(), self.ref_price_component()))
+        return self._measured("market_measurements", "market_id", self.stg_market(),
+                              lambda staged: measurements.market_measurements(
+                                  staged, self.ref_price_component()))
 
     # -- silver: snapshot histories --------------------------------------
     def _snapshot(self, name: str, run: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
-        """Append one snapshot run to the history stored under ``name``.
-
-        The history is stored as one complete version per run; a run that was
-        already published for this snapshot time is reused, never repeated.
-        """
-        with self._lock(f"snapshot:{name}"):
-            return self._snapshot_run(name, run)
+        """The history after this run's snapshot: a complete version per run, made once."""
+        def compute() -> DataFrame:
+            earlier = self.earlier(name)
+            return run(storage.read_table(self.spark, earlier[-1][1], schemas.nullable(
+                schemas.TABLE_SCHEMAS[name])) if earlier else None)
 
-    def _snapshot_run(self, name: str, run: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
-        if name in self._tables:
-            return self._tables[name]
-        root = self.path(name)
-        tag = _as_of_tag(self.as_of)
-        this_run = f"{root}/as_of={tag}"
-        previous = None
-        if not storage.is_complete_table(self.spark, this_run):
-            earlier = [p for p in storage.list_children(self.spark, root)
-                       if "/as_of=" in p and "/." not in p
-                       and p.rsplit("as_of=", 1)[1] < tag
-                       and storage.is_complete_table(self.spark, p)]
-            if earlier:
-                previous = storage.read_table(self.spark, earlier[-1],
-                                              schemas.nullable(schemas.TABLE_SCHEMAS[name]))
-        out = self.publish(name, lambda: run(previous), path=this_run)
-        self._tables[name] = out
-        return out
+        return self.publish(name, compute)
 
     def technology_snapshot(self) -> DataFrame:
         return self._snapshot("technology_snapshot", lambda history: snapshots.technology_snapshot(
@@ -408,11 +443,3 @@ class WarehouseBuild:
             keyed.append((f"{name}.key_unique", name, "error",
                           c.check_unique_combination(df, key)))
         return keyed, rows
-
-    def merge_into(self, name: str, target: DataFrame, updates: DataFrame, key: list[str],
-                   path: str) -> DataFrame:
-        """Upsert ``updates`` into ``target`` and publish the result at a new ``path``."""
-        from gridlens.operators.merge import merge_upsert
-
-        require_same_schema(target, updates)
-        return self.publish(name, lambda: merge_upsert(target, updates, key), path=path)

@@ -11,15 +11,13 @@ later are never read (a full rebuild picks them up).
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.operators.history import ntz_literal
 from gridlens.operators.merge import merge_upsert, newest_load, require_same_schema
-from gridlens.plans import measurements
-from gridlens.plans.build import WarehouseBuild
 
 
 def since_mark(staged: DataFrame, target: DataFrame) -> DataFrame:
@@ -37,42 +35,15 @@ def since_mark(staged: DataFrame, target: DataFrame) -> DataFrame:
     return staged.filter(F.col("loaded_at") >= mark_col)
 
 
-@dataclass(frozen=True)
-class Feed:
-    table: str
-    key: str
+def merge_new_loads(target: DataFrame, staged: DataFrame, measure: Callable[[DataFrame], DataFrame],
+                    key: str, written: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``target`` with the staged rows since its mark merged in.
 
-
-FEEDS = {
-    "generation": Feed("generation_measurements", "generation_id"),
-    "balance": Feed("balance_measurements", "balance_id"),
-    "market": Feed("market_measurements", "market_id"),
-}
-
-
-def updates_for(feed: str, build: WarehouseBuild, target: DataFrame) -> DataFrame:
-    """New rows of one feed, mapped with the build's catalogs and reduced per key."""
-    if feed == "generation":
-        return measurements.generation_measurements(
-            since_mark(build.stg_generation(), target), build.ref_technology())
-    if feed == "balance":
-        return measurements.balance_measurements(
-            since_mark(build.stg_balance(), target), build.ref_technology(), build.ref_regions())
-    if feed == "market":
-        return measurements.market_measurements(
-            since_mark(build.stg_market(), target), build.ref_price_component())
-    raise ValueError(f"unknown feed {feed!r}")
-
-
-def refresh(feed: str, build: WarehouseBuild, target: DataFrame, path: str) -> DataFrame:
-    """Merge the feed's new rows into ``target`` and publish the result at a new ``path``.
-
-    The update batch must have the target's columns and types, or nothing is
-    written.
+    ``measure`` maps and reduces staged rows.  The merge reads the resulting
+    batch several times, so ``written`` stores it first and returns the stored
+    table.  A batch with other columns or types than the target is refused
+    before anything is written.
     """
-    spec = FEEDS[feed]
-    updates = updates_for(feed, build, target).select(*target.columns)
+    updates = measure(since_mark(staged, target))
     require_same_schema(target, updates)
-    return build.publish(spec.table,
-                         lambda: merge_upsert(target, updates, [spec.key], month_of="measured_at"),
-                         path=path)
+    return merge_upsert(target, written(updates), [key], month_of="measured_at")
