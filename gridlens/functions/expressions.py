@@ -64,9 +64,13 @@ def try_integer(col: Column | str) -> Column:
 
 
 def try_double(col: Column | str) -> Column:
-    """Text or number to double, or null."""
+    """A number or numeric text to a finite double, else null.
+
+    Spark's cast alone also takes 'NaN', 'Infinity' and texts such as '12d'.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return c.try_cast("double")
+    number = F.when(c.rlike(r"^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$"), c.try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def try_wall_clock(col: Column | str) -> Column:

@@ -1,9 +1,9 @@
 """Lookups of large tables against catalogs.
 
-Catalogs hold distinct entities, so they are tiny next to the measurements,
-but their size is not promised.  A catalog is broadcast only after its row
-count has been checked against a limit; a larger one falls back to an
-ordinary shuffled join, which adaptive execution can still re-plan.
+Catalogs hold distinct entities, so they are tiny next to the measurements, but
+their size is not promised.  These joins carry no hints: Spark broadcasts a
+catalog below ``spark.sql.autoBroadcastJoinThreshold`` bytes, by its statistics
+or while the job runs, and shuffles a larger one.
 """
 
 from __future__ import annotations
@@ -13,20 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_MAX_ROWS = 2_000_000
-"""Largest catalog, in rows, that is shipped whole to every executor."""
-
-
-def checked_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``small`` with a broadcast hint if it has at most ``max_rows`` rows.
-
-    Counting stops as soon as the limit is passed, so a large input is never
-    fully scanned just to decide.
-    """
-    if small.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(small)
-    return small
-
 
 def _match(equal: Sequence[str], null_safe: Sequence[str], prefix: str) -> Column:
     cond = F.lit(True)
@@ -38,8 +24,7 @@ def _match(equal: Sequence[str], null_safe: Sequence[str], prefix: str) -> Colum
 
 
 def lookup_semi(df: DataFrame, catalog: DataFrame, equal: Sequence[str] = (),
-                null_safe: Sequence[str] = (), how: str = "left_semi",
-                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                null_safe: Sequence[str] = (), how: str = "left_semi") -> DataFrame:
     """Rows of ``df`` that have (``left_semi``) or lack (``left_anti``) a catalog match.
 
     ``equal`` columns match by plain equality, so a null never matches;
@@ -48,14 +33,12 @@ def lookup_semi(df: DataFrame, catalog: DataFrame, equal: Sequence[str] = (),
     prefix = "__lookup_"
     cols = list(equal) + list(null_safe)
     cat = catalog.select(*[F.col(c).alias(prefix + c) for c in cols]).distinct()
-    cat = checked_broadcast(cat, max_rows)
     return df.join(cat, _match(equal, null_safe, prefix), how)
 
 
-def pair_join(df: DataFrame, dim: DataFrame, on: str,
-              max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def pair_join(df: DataFrame, dim: DataFrame, on: str) -> DataFrame:
     """Inner join that pairs each row with every dimension row of equal ``on``.
 
     A key repeated in the dimension repeats the row, as a plain SQL join does.
     """
-    return df.join(checked_broadcast(dim, max_rows), on, "inner")
+    return df.join(dim, on, "inner")

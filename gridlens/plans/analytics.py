@@ -385,14 +385,17 @@ FINAL_PRICE_GROUP = "Precio total"
 def monthly_price_breakdown(fct_market: DataFrame, dim_price_component: DataFrame) -> DataFrame:
     """Mean monthly price of each price component beside the month's final price.
 
-    Month-grain prices are paired with their components (every pair counts,
-    as in the marts).  The final price is the mean of the composite
-    components of the final-price group; each non-composite component gets
-    its mean price and its share of that final price.
+    The final price is the mean of the composite components of the final-price
+    group; each non-composite component gets its mean price and its share of
+    that final price.  The catalog may hold a component several times, and the
+    fact then repeats its points, so both are reduced to one row per component
+    and per point first.
     """
-    comps = dim_price_component.select("component_id", "component_name", "group_name",
-                                       "is_composite")
-    rows = pair_join(fct_market.filter(F.col("time_trunc") == "month"), comps, "component_id")
+    comps = (dim_price_component.groupBy("component_id")
+             .agg(F.min("component_name").alias("component_name"), F.min("group_name").alias("group_name"),
+                  F.min("is_composite").alias("is_composite")))
+    prices = fct_market.filter(F.col("time_trunc") == "month").dropDuplicates(["market_id"])
+    rows = pair_join(prices, comps, "component_id")
     final = (rows.filter((F.col("group_name") == FINAL_PRICE_GROUP)
                          & (F.col("is_composite") == F.lit(True)))
              .groupBy("month_start_date")

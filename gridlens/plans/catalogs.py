@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.functions.expressions import renewable_flag, surrogate_key
-from gridlens.operators.joins import checked_broadcast
 
 
 def _groups(stg_balance: DataFrame, stg_generation: DataFrame) -> DataFrame:
@@ -42,7 +41,7 @@ def technology_catalog(groups: DataFrame, categories: DataFrame) -> DataFrame:
     """Keyed technologies whose group is a known energy category (a null group drops)."""
     cats = categories.select(F.col("energy_category_name").alias("energy_group"),
                              "energy_category_id")
-    joined = groups.join(checked_broadcast(cats), "energy_group", "inner")
+    joined = groups.join(cats, "energy_group", "inner")
     return joined.select(
         surrogate_key("technology_name", "energy_category_id").alias("technology_id"),
         "source_technology_id",

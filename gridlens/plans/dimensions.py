@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.functions.expressions import calendar_attributes
-from gridlens.operators.joins import checked_broadcast
 
 CALENDAR_START = dt.date(2013, 1, 1)
 CALENDAR_END = dt.date(2030, 12, 31)
@@ -40,8 +39,7 @@ def current_versions(history: DataFrame) -> DataFrame:
 
 def dim_technology(technology_history: DataFrame, ref_energy_category: DataFrame) -> DataFrame:
     """Open technology versions with their category name and renewable flag."""
-    cats = checked_broadcast(ref_energy_category.select(
-        "energy_category_id", "energy_category_name", "is_renewable"))
+    cats = ref_energy_category.select("energy_category_id", "energy_category_name", "is_renewable")
     return current_versions(technology_history).join(cats, "energy_category_id", "inner").select(
         "technology_id", "technology_name", "source_technology_id", "energy_category_name",
         "is_renewable", "is_composite")

@@ -10,9 +10,10 @@ fetches them again.
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
+import http.client
 import json
-import socket
 import time
 import urllib.error
 import urllib.parse
@@ -60,6 +61,8 @@ BACKFILL_WINDOWS = (
 
 TIME_GRAIN = "month"
 
+APPEND_ROW_GROUP_BYTES = 16 << 20
+
 PLAN_SCHEMA = T.StructType([
     T.StructField("endpoint_name", T.StringType()),
     T.StructField("geo_id", T.StringType()),
@@ -71,11 +74,11 @@ PLAN_SCHEMA = T.StructType([
 
 
 def previous_month_window(as_of: dt.date) -> tuple[str, str]:
-    """First day T00:00 to last day T23:59 of the month before ``as_of``."""
-    first_this = as_of.replace(day=1)
-    last_prev = first_this - dt.timedelta(days=1)
-    first_prev = last_prev.replace(day=1)
-    return first_prev.strftime("%Y-%m-%dT00:00"), last_prev.strftime("%Y-%m-%dT23:59")
+    """The calendar month before ``as_of``'s as a request window, from midnight to 23:59."""
+    # Months counted from year 0; ``month`` is 0 for January.
+    year, month = divmod(12 * as_of.year + as_of.month - 2, 12)
+    days = calendar.monthrange(year, month + 1)[1]
+    return f"{year}-{month + 1:02}-01T00:00", f"{year}-{month + 1:02}-{days}T23:59"
 
 
 def run_windows(mode: str, as_of: dt.date | None = None, start: str | None = None,
@@ -121,17 +124,7 @@ def request_plan(regions: DataFrame, windows: Sequence[tuple[str, str]],
     return out.select(*PLAN_SCHEMA.fieldNames())
 
 
-def loaded_windows(logs: dict[str, DataFrame]) -> DataFrame:
-    """Distinct (endpoint, region, grain, window) of every successful load."""
-    frames = []
-    for log in logs.values():
-        geo = F.col("geo_id") if "geo_id" in log.columns else F.lit(None).cast("string")
-        frames.append(log.filter(is_successful_load()).select(
-            "endpoint_name", geo.alias("geo_id"), "time_trunc", "start_date", "end_date"))
-    out = frames[0]
-    for df in frames[1:]:
-        out = out.unionByName(df)
-    return out.distinct()
+WINDOW = ["endpoint_name", "time_trunc", "start_date", "end_date"]
 
 
 def pending_requests(plan: DataFrame, logs: dict[str, DataFrame]) -> DataFrame:
@@ -139,11 +132,19 @@ def pending_requests(plan: DataFrame, logs: dict[str, DataFrame]) -> DataFrame:
 
     Text compares exactly and a null region matches a null region.  Failed,
     empty-bodied and missing loads leave a request pending, and an
-    overlapping but different window does not count.
+    overlapping but different window does not count.  Without any log yet,
+    everything is pending.
+
+    The plan is small and the logs grow, so each log is first reduced to the
+    windows that the plan asks for.
     """
-    return lookup_semi(plan, loaded_windows(logs),
-                       equal=["endpoint_name", "time_trunc", "start_date", "end_date"],
-                       null_safe=["geo_id"], how="left_anti")
+    pending = plan
+    for log in logs.values():
+        geo = F.col("geo_id") if "geo_id" in log.columns else F.lit(None).cast("string")
+        loads = log.filter(is_successful_load()).select(*WINDOW, geo.alias("geo_id"))
+        asked_for = lookup_semi(loads, plan, equal=WINDOW, null_safe=["geo_id"])
+        pending = lookup_semi(pending, asked_for, equal=WINDOW, null_safe=["geo_id"], how="left_anti")
+    return pending
 
 
 # -- fetching -----------------------------------------------------------------------
@@ -183,16 +184,16 @@ def http_transport(timeout_s: float = 30.0) -> Transport:
     def send(request: dict) -> tuple[int, str]:
         query = urllib.parse.urlencode(request["params"])
         try:
-            with urllib.request.urlopen(f"{request['url']}?{query}", timeout=timeout_s) as resp:
-                return resp.status, resp.read().decode("utf-8")
-        except urllib.error.HTTPError as err:
-            return err.code, err.read().decode("utf-8", errors="replace")
-        except (socket.timeout, TimeoutError) as err:
-            raise TransportTimeout(str(err)) from err
-        except urllib.error.URLError as err:
-            if isinstance(err.reason, (socket.timeout, TimeoutError)):
-                raise TransportTimeout(str(err.reason)) from err
-            raise TransportConnectionError(str(err.reason)) from err
+            try:
+                with urllib.request.urlopen(f"{request['url']}?{query}", timeout=timeout_s) as resp:
+                    return resp.status, resp.read().decode("utf-8", errors="replace")
+            except urllib.error.HTTPError as err:
+                return err.code, err.read().decode("utf-8", errors="replace")
+        except (OSError, http.client.HTTPException) as err:
+            # Refused, reset and dropped connections, cut bodies and bad status lines.
+            reason = getattr(err, "reason", err)
+            kind = TransportTimeout if isinstance(reason, TimeoutError) else TransportConnectionError
+            raise kind(f"{type(reason).__name__}: {reason}") from err
 
     return send
 
@@ -303,7 +304,8 @@ def bronze_append(fetched: DataFrame, log_root: str, loaded_at: dt.datetime,
                            ep.log_name)
         path = (f"{log_root.rstrip('/')}/{ep.log_name}/load_date={loaded_at:%Y-%m-%d}/"
                 f"batch={batch}")
-        storage.write_table(rows, path)
+        # Small row groups let one large append be parsed by many tasks.
+        storage.write_table(rows, path, options={"parquet.block.size": APPEND_ROW_GROUP_BYTES})
         written[ep.log_name] = path
     return written
 

@@ -794,8 +794,11 @@ MONTHLY_PRICE_BREAKDOWN = _with_chain(f"""
 , paired AS (
     SELECT f.month_start_date, f.component_id, f.market_component_eur_mwh, d.component_name,
            d.group_name, d.is_composite
-    FROM fct_market f JOIN dim_price_component d ON f.component_id = d.component_id
-    WHERE f.time_trunc = 'month'),
+    FROM (SELECT DISTINCT market_id, month_start_date, component_id, market_component_eur_mwh
+          FROM fct_market WHERE time_trunc = 'month') f
+    JOIN (SELECT component_id, min(component_name) AS component_name, min(group_name) AS group_name,
+                 min(is_composite) AS is_composite FROM dim_price_component GROUP BY 1) d
+    ON f.component_id = d.component_id),
 final AS (
     SELECT month_start_date, avg(market_component_eur_mwh) AS final_price_eur_mwh
     FROM paired WHERE group_name = 'Precio total' AND is_composite GROUP BY 1),

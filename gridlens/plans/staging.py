@@ -3,13 +3,17 @@
 Bodies are parsed with ``from_json`` against a schema that declares every leaf
 as text.  Numbers, booleans and numeric text then all arrive as text and are
 parsed afterwards with ``try_cast``, so a bad leaf becomes a null instead of
-voiding the whole body.  Levels that are missing, empty or not arrays give no
-rows, because ``explode`` of a null or empty array yields nothing.
+voiding the whole body.  An array element that is no object would still void its
+array; a body with such a gap is read again as a variant, element by element.
+Levels that are missing, empty or not arrays give no rows, because ``explode``
+of a null or empty array yields nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.functions.expressions import (
@@ -33,14 +37,42 @@ MARKET_BODY = (
     f"id:string, attributes:struct<title:string, composite:string, values:{_POINTS}>>>>>>>")
 
 
-def _spread(df: DataFrame) -> DataFrame:
-    # One body is parsed by one task.  When the scan gives fewer partitions
-    # than the cluster has cores (a few large files), spread the bodies out
-    # first; a large scan already has enough partitions and is not shuffled.
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+def _leaves(element: Column, **paths: str) -> list[Column]:
+    return [F.try_variant_get(element, path, "string").alias(name) for name, path in paths.items()]
+
+
+def _each(element: Column, path: str, read: Callable[[Column], Column]) -> Column:
+    """``read`` applied to every element of the array at ``path``, whatever the elements are."""
+    return F.transform(F.try_variant_get(element, path, "array<variant>"), read)
+
+
+def _points(element: Column) -> Column:
+    return _each(element, "$.attributes.values", lambda p: F.struct(
+        *_leaves(p, datetime="$.datetime", value="$.value", percentage="$.percentage"))).alias("values")
+
+
+def _generation_series(element: Column) -> Column:
+    return F.struct(*_leaves(element, id="$.id"), F.struct(
+        *_leaves(element, title="$.attributes.title", type="$.attributes.type",
+                 composite="$.attributes.composite"), _points(element)).alias("attributes"))
+
+
+def _group_of(**item_leaves: str) -> Callable[[Column], Column]:
+    def item(element: Column) -> Column:
+        return F.struct(*_leaves(element, id="$.id"), F.struct(
+            *_leaves(element, **item_leaves), _points(element)).alias("attributes"))
+
+    return lambda group: F.struct(F.struct(
+        *_leaves(group, title="$.attributes.title"),
+        _each(group, "$.attributes.content", item).alias("content")).alias("attributes"))
+
+
+def _included(body_schema: str, has_gap: Callable[[Column], Column],
+              read: Callable[[Column], Column]) -> Column:
+    """The body's ``included`` elements; where one has a gap, they are read one by one."""
+    parsed = F.from_json("raw_json", body_schema).getField("included")
+    careful = _each(F.try_parse_json("raw_json"), "$.included", read)
+    return F.when(parsed.isNull() | F.exists(parsed, has_gap), careful).otherwise(parsed)
 
 
 def successful_loads(log: DataFrame) -> DataFrame:
@@ -56,12 +88,10 @@ def stg_generation(log: DataFrame) -> DataFrame:
     """
     loads = successful_loads(log).select(
         "request_id", "loaded_at", "endpoint_name", "time_trunc", "raw_json")
-    parsed = _spread(loads).select(
+    series = loads.select(
         "request_id", "loaded_at", "endpoint_name", "time_trunc",
-        F.from_json("raw_json", GENERATION_BODY).alias("body"))
-    series = parsed.select(
-        "request_id", "loaded_at", "endpoint_name", "time_trunc",
-        F.explode("body.included").alias("s"))
+        F.explode(_included(GENERATION_BODY, lambda s: s.attributes["values"].isNull(),
+                            _generation_series)).alias("s"))
     points = series.select("*", F.explode("s.attributes.values").alias("p"))
     return points.select(
         "request_id", "loaded_at", "endpoint_name", "time_trunc",
@@ -75,15 +105,16 @@ def stg_generation(log: DataFrame) -> DataFrame:
     )
 
 
-def _grouped_points(log: DataFrame, body_schema: str, extra: list[str]) -> DataFrame:
+def _grouped_points(log: DataFrame, body_schema: str, extra: list[str], **item_leaves: str) -> DataFrame:
     loads = successful_loads(log).select(
         "request_id", "loaded_at", "endpoint_name", *extra, "time_trunc", "raw_json")
-    parsed = _spread(loads).select(
-        "request_id", "loaded_at", "endpoint_name", *extra, "time_trunc",
-        F.from_json("raw_json", body_schema).alias("body"))
-    groups = parsed.select(
+    def has_gap(group: Column) -> Column:
+        content = group.attributes.content
+        return content.isNull() | F.exists(content, lambda i: i.attributes["values"].isNull())
+
+    groups = loads.select(
         "request_id", "loaded_at", "endpoint_name", *extra, "time_trunc",
-        F.explode("body.included").alias("g"))
+        F.explode(_included(body_schema, has_gap, _group_of(**item_leaves))).alias("g"))
     items = groups.select("*", F.explode("g.attributes.content").alias("i"))
     return items.select("*", F.explode("i.attributes.values").alias("p"))
 
@@ -95,7 +126,9 @@ def stg_balance(log: DataFrame) -> DataFrame:
     the item's ``attributes.description`` the source technology id.  A region
     id that is not a whole number fails the job.
     """
-    points = _grouped_points(log, BALANCE_BODY, ["geo_id"])
+    points = _grouped_points(
+        log, BALANCE_BODY, ["geo_id"], title="$.attributes.title",
+        description="$.attributes.description", composite="$.attributes.composite")
     return points.select(
         "request_id", "loaded_at", "endpoint_name",
         strict_long("geo_id", "geo_id").alias("geo_id"),
@@ -116,7 +149,8 @@ def stg_market(log: DataFrame) -> DataFrame:
 
     Prices are EUR/MWh.  The component id is the source's text, spaces kept.
     """
-    points = _grouped_points(log, MARKET_BODY, [])
+    points = _grouped_points(log, MARKET_BODY, [], title="$.attributes.title",
+                             composite="$.attributes.composite")
     return points.select(
         "request_id", "loaded_at", "endpoint_name", "time_trunc",
         F.col("i.id").alias("source_component_id"),

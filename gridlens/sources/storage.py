@@ -86,7 +86,8 @@ def write_table(df: DataFrame, path: str, *, partition_by: list[str] | None = No
                 reuse_complete: bool = False,
                 verify: Callable[[DataFrame], None] | None = None,
                 observe: dict[str, Column] | None = None,
-                check_observed: Callable[[dict], None] | None = None) -> str:
+                check_observed: Callable[[dict], None] | None = None,
+                options: dict[str, object] | None = None) -> str:
     """Write ``df`` as Parquet and publish it at ``path`` in one rename.
 
     With ``reuse_complete`` a table already committed at ``path`` is kept as it
@@ -96,7 +97,8 @@ def write_table(df: DataFrame, path: str, *, partition_by: list[str] | None = No
     raises, nothing becomes visible and the attempt is removed.  ``observe``
     names aggregate expressions that Spark computes while writing (no extra
     pass over the data); ``check_observed`` receives their values before the
-    table is published and may refuse it the same way.
+    table is published and may refuse it the same way.  ``options`` go to the
+    Parquet writer.
     """
     spark = df.sparkSession
     if is_complete_table(spark, path):
@@ -111,7 +113,7 @@ def write_table(df: DataFrame, path: str, *, partition_by: list[str] | None = No
     if observe:
         observation = Observation(f"write-{uuid.uuid4().hex[:12]}")
         df = df.observe(observation, *[c.alias(n) for n, c in observe.items()])
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("errorifexists").options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(attempt)

@@ -130,3 +130,31 @@ def test_ingest_summary_counts_bytes(spark):
         "source_name", F.lit("market_response"))
     r = ingest.ingest_summary(df).first()
     assert (r.requests, r.succeeded, r.failed, r.payload_bytes) == (3, 2, 1, 32)
+
+
+def test_first_run_has_everything_pending(spark):
+    plan = ingest.request_plan(regions(spark), ingest.run_windows("backfill"))
+    assert ingest.pending_requests(plan, {}).count() == 84
+
+
+def test_dropped_connections_become_connection_errors(monkeypatch):
+    import http.client
+
+    import pytest
+
+    def failing(error):
+        def urlopen(*_args, **_kwargs):
+            raise error
+        return urlopen
+
+    request = {"url": "https://api.example.test", "params": {}}
+    for error, kind in ((http.client.RemoteDisconnected("gone"), ingest.TransportConnectionError),
+                        (ConnectionResetError("reset"), ingest.TransportConnectionError),
+                        (http.client.IncompleteRead(b"{"), ingest.TransportConnectionError),
+                        (ingest.urllib.error.URLError(TimeoutError("late")), ingest.TransportTimeout),
+                        (TimeoutError("late"), ingest.TransportTimeout)):
+        monkeypatch.setattr(ingest.urllib.request, "urlopen", failing(error))
+        with pytest.raises(kind):
+            ingest.http_transport()(request)
+    status, error, body, calls = ingest.fetch_one(request, ingest.http_transport(), ingest.RetryPolicy(attempts=1))
+    assert (status, body, calls) == (None, None, 1) and error.startswith("timeout")

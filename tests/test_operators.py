@@ -127,20 +127,17 @@ def test_scd2_add_same_change_remove_return(spark):
     assert sum(1 for r in history.collect() if r.valid_to is None) == 1
 
 
-def test_checked_broadcast_falls_back_above_the_limit(spark):
-    from gridlens.operators.joins import checked_broadcast, lookup_semi
+def test_lookups_broadcast_by_size_alone(spark):
+    from gridlens.operators.joins import lookup_semi, pair_join
 
     big = spark.range(10).withColumnRenamed("id", "k")
-    small = spark.range(3).withColumnRenamed("id", "k")
-    assert "broadcast" in checked_broadcast(small, max_rows=5)._jdf.queryExecution() \
-        .analyzed().toString().lower()
-    assert "broadcast" not in checked_broadcast(big, max_rows=5)._jdf.queryExecution() \
-        .analyzed().toString().lower()
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan(lookup_semi(big, big, equal=["k"]))
+    assert "BroadcastHashJoin" in plan(pair_join(big, big, "k"))
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        joined = lookup_semi(big, big, equal=["k"], max_rows=5)
-        plan = joined._jdf.queryExecution().executedPlan().toString()
+        joined = lookup_semi(big, big, equal=["k"])
         assert joined.count() == 10
-        assert "BroadcastHashJoin" not in plan
+        assert "BroadcastHashJoin" not in plan(joined)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -86,3 +86,30 @@ def test_market_keeps_component_id_text(spark):
     assert (r.source_component_id, r.component_name, r.group_name) == (" c1 ", "Mercado diario",
                                                                       "Mercados")
     assert (r.value_eur_mwh, r.source_percentage) == (-3.5, 1.0)
+
+
+def _series(number, values):
+    return {"id": str(number), "attributes": {"title": f"T{number}", "type": "Renovable", "composite": False, "values": values}}
+
+
+def test_a_bad_element_leaves_its_neighbours_in_place(spark, tmp_path):
+    import datetime as dt
+
+    from helpers import log_row, write_log
+
+    from gridlens.plans import staging
+
+    point = lambda value: {"datetime": "2024-01-01T00:00:00.000+01:00", "value": value, "percentage": None}
+    bad = ["text", 7, None, [1]]
+    generation = {"included": [_series(1, [point(1), *bad, point("2.5")]), *bad, _series(2, [point("12d"), point("NaN"), point("1e999")])]}
+    grouped = {"included": [*bad, {"attributes": {"title": "G", "content": [*bad, _series(1, [*bad, point(4)]), _series(2, "none")]}}]}
+    at = dt.datetime(2024, 2, 1)
+    read = lambda log, body: spark.read.parquet(write_log(spark, tmp_path, log, [log_row(log, "r", at, body)]))
+    found = staging.stg_generation(read("generation_response", generation)).collect()
+    # Every element of a series is a row, also one that is no point and has neither time nor value.
+    points = lambda rows, value: sorted((r[value] or 0, r.measured_at is None) for r in rows)
+    assert [(r.source_technology_id, r.value_mwh) for r in found if r.value_mwh] == [(1, 1.0), (1, 2.5)]
+    assert points(found, "value_mwh") == [(0, False)] * 3 + [(0, True)] * 4 + [(1.0, False), (2.5, False)]
+    one = [(0, True)] * 4 + [(4.0, False)]
+    assert points(staging.stg_balance(read("balance_response", grouped)).collect(), "value_mwh") == one
+    assert points(staging.stg_market(read("market_response", grouped)).collect(), "value_eur_mwh") == one
