@@ -10,10 +10,11 @@ checkpoint folder (``spark.checkpoint.dir``) and return what they published.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridlens.plans import analytics, ingest, quality, snapshots
+from gridlens.plans import analytics, compaction, declared_checks, ingest, quality, snapshots, staging
 from gridlens.plans.build import DEFAULT_AS_OF, WarehouseBuild
 from gridlens.sources import schemas, storage
 from gridlens.sources.bronze import Sources, read_response_log, seed_load
@@ -251,6 +252,28 @@ def price_component_history_replay(spark: SparkSession, source_dir: str) -> Data
     return snapshots.price_component_history_replay(build.stg_market())
 
 
+def regional_renewable_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Regions ranked each month by the renewable share of their own generation."""
+    build = _build(spark, source_dir, "renewable_ranking")
+    return analytics.regional_renewable_ranking(build.monthly_balance_region(), build.dim_technology(), build.dim_region())
+
+
+def fct_generation_as_of_version(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Generation facts with the stored technology version that was valid when they were measured."""
+    build = _build(spark, source_dir, "as_of_version")
+    return analytics.fct_generation_as_of_version(
+        build.generation_measurements(), spark.read.parquet(f"{source_dir}/technology_history.parquet"))
+
+
+def source_total_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Totals reported by the source beside the sum of their parts, response by response."""
+    logs = {name: compaction.without_replayed_copies(log)
+            for name, log in _build(spark, source_dir, "source_totals").logs().items()}
+    return analytics.source_total_reconciliation(
+        staging.stg_generation(logs["generation_response"]), staging.stg_balance(logs["balance_response"]),
+        staging.stg_market(logs["market_response"]))
+
+
 def late_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
     """Points whose kept value arrived over a year late and differs from the first value."""
     build = _build(spark, source_dir, "late_corrections")
@@ -397,6 +420,36 @@ def build_all_layers(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.quality_report(spark, *build.quality_checks())
 
 
+def _all_models(build: WarehouseBuild) -> dict[str, DataFrame]:
+    build.build_silver()
+    build.build_gold()
+    return {name: getattr(build, name)() for name in declared_checks.MODELS}
+
+
+def check_model_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Nulls in every required column of every published table, clean columns included."""
+    return declared_checks.check_model_not_null(
+        _all_models(_build(spark, source_dir, "model_nulls", enforce_contracts=False)))
+
+
+def check_model_keys_and_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated keys and unlisted values in catalogs, histories, dimensions, facts and marts."""
+    build = _build(spark, source_dir, "model_keys")
+    return declared_checks.check_model_keys_and_values(_all_models(build) | {
+        "technology_history_replay": snapshots.technology_history_replay(build.stg_balance(), build.stg_generation()),
+        "price_component_history_replay": snapshots.price_component_history_replay(build.stg_market())})
+
+
+# -- log maintenance ----------------------------------------------------------------
+
+def compact_response_logs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rewrite the response logs into few files per load month without replayed copies; report both sizes."""
+    target = storage.new_work_dir(spark, "compacted_logs")
+    reports = [compaction.compact_log(log, name, f"{target}/{name}.parquet")
+               for name, log in _build(spark, source_dir, "compaction").logs().items()]
+    return reduce(DataFrame.unionByName, reports)
+
+
 # -- ingestion planning -------------------------------------------------------------
 
 def request_plan(spark: SparkSession, source_dir: str, mode: str = "backfill",
@@ -420,6 +473,22 @@ def pending_requests(spark: SparkSession, source_dir: str, mode: str = "backfill
     return ingest.pending_requests(plan, logs)
 
 
+def run_ingestion(spark: SparkSession, source_dir: str, base_url: str, mode: str = "backfill",
+                  as_of: dt.date | None = None, start: str | None = None, end: str | None = None,
+                  transport: ingest.Transport | None = None) -> ingest.IngestionRun:
+    """Fetch what a run of ``mode`` still misses and append every outcome to the logs in ``source_dir``.
+
+    ``mode`` is ``backfill``, ``monthly`` (the month before ``as_of``) or
+    ``custom`` (``start`` and ``end`` as text).  The folder needs the region
+    seed; logs may not exist yet.  Requests go over HTTPS unless another
+    transport is given.
+    """
+    regions = seed_load(spark, Sources.in_folder(source_dir).regions)
+    return ingest.ingest(spark, regions, ingest.read_logs(spark, [source_dir]), source_dir,
+                         storage.new_work_dir(spark, f"ingest_{mode}"), ingest.run_windows(mode, as_of, start, end),
+                         transport or ingest.http_transport(), base_url, dt.datetime.now())
+
+
 # -- incremental refresh ---------------------------------------------------------
 
 DEFAULT_CUTOFF = dt.datetime(2025, 1, 1)

@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.functions.expressions import (
-    is_successful_load, month_start, safe_divide, to_percentage,
+    date_keys, is_successful_load, month_start, safe_divide, surrogate_key, to_percentage,
 )
 from gridlens.operators.joins import lookup_semi, pair_join
 from gridlens.plans.marts import DAILY_MARKET_COMPONENT
 from gridlens.plans import measurements
+from gridlens.plans.dimensions import CALENDAR_END, CALENDAR_START
+from gridlens.plans.facts import in_calendar
 from gridlens.plans.measurements import component_mapped, region_mapped, technology_mapped
 
 REJECT_COLUMNS = ["feed", "request_id", "loaded_at", "series_id", "name", "group_name",
@@ -411,3 +413,75 @@ def monthly_price_breakdown(fct_market: DataFrame, dim_price_component: DataFram
         "month_start_date", "component_id", "component_name", "group_name", "points",
         "price_eur_mwh", "final_price_eur_mwh", share.alias("share_of_final"),
         to_percentage(share).alias("share_of_final_pct"))
+
+
+def regional_renewable_ranking(monthly_balance_region: DataFrame, dim_technology: DataFrame,
+                               dim_region: DataFrame) -> DataFrame:
+    """Regions ranked each month by the renewable share of their own generation.
+
+    Communities are ranked among themselves and so are whole systems, since
+    the two overlap in area.  Demand and storage are no generation.  Equal
+    shares have equal ranks.
+    """
+    def of_category(name: str) -> DataFrame:
+        known = dim_technology.filter(F.col("energy_category_name") == name).select("technology_id")
+        return lookup_semi(monthly_balance_region.filter(F.col("balance_mwh").isNotNull()), known, equal=["technology_id"])
+
+    renewable = of_category("Renovable").withColumn("renewable", F.col("balance_mwh"))
+    rows = renewable.unionByName(of_category("No-Renovable").withColumn("renewable", F.lit(0.0)))
+    shares = (rows.groupBy("month_start_date", "region_id")
+              .agg(F.sum("renewable").alias("renewable_mwh"), F.sum("balance_mwh").alias("generation_mwh"))
+              .join(dim_region, "region_id")
+              .withColumn("renewable_share", safe_divide("renewable_mwh", "generation_mwh")))
+    peers = Window.partitionBy("month_start_date", F.col("region_type") == "ccaa").orderBy(F.desc("renewable_share"))
+    return shares.select("month_start_date", "region_id", "region_name", "renewable_mwh", "generation_mwh",
+                         "renewable_share", F.rank().over(peers).cast("bigint").alias("renewable_rank"))
+
+
+def fct_generation_as_of_version(generation_measurements: DataFrame, technology_history: DataFrame,
+                                 start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> DataFrame:
+    """Generation facts beside the stored technology version that was valid when they were measured.
+
+    Two versions valid at once give two rows; a fact without one stays, with
+    nulls.  Versions are few, so each fact meets only those of its technology.
+    """
+    history = technology_history.select(
+        surrogate_key(F.col("technology_name"), surrogate_key("energy_group")).alias("version_of"),
+        "version_id", "source_technology_id", "is_composite", "valid_from", "valid_to")
+    valid = ((F.col("technology_id") == F.col("version_of")) & (F.col("valid_from") <= F.col("measured_at"))
+             & (F.col("valid_to").isNull() | (F.col("measured_at") < F.col("valid_to"))))
+    day, month = date_keys("measured_at")
+    facts = generation_measurements.filter(in_calendar("measured_at", start, end))
+    return facts.join(history, valid, "left").select(
+        "generation_id", day.alias("date_id"), month.alias("month_start_date"), "technology_id",
+        "time_trunc", "measured_at", F.col("value_mwh").alias("generation_mwh"),
+        F.col("source_percentage").alias("generation_share"), to_percentage("source_percentage").alias("generation_share_pct"),
+        "request_id", "loaded_at", "version_id", "source_technology_id", "is_composite", "valid_from", "valid_to")
+
+
+def source_total_reconciliation(stg_generation: DataFrame, stg_balance: DataFrame, stg_market: DataFrame) -> DataFrame:
+    """Every total that the source reports beside the sum of its parts in the same response.
+
+    The staging tables must hold each response once, also where a replayed
+    append stored it twice (see ``compaction.without_replayed_copies``).  Totals of the balance are compared within their energy group, the others
+    with all parts of the response.
+    """
+    def feed(name: str, staged: DataFrame, group: str, series: str, value: str, within_group: bool) -> DataFrame:
+        geo = F.col("geo_id") if "geo_id" in staged.columns else F.lit(None).cast("bigint")
+        rows = staged.filter(F.col("is_composite").isNotNull()).select(
+            F.lit(name).alias("feed"), "request_id", geo.alias("geo_id"), F.col(group).alias("group_name"),
+            F.col(series).alias("series_name"), "time_trunc", "measured_at", "is_composite", F.col(value).alias("value"))
+        point = ["feed", "request_id", "measured_at", *(["group_name"] if within_group else [])]
+        totals = (rows.filter("is_composite")
+                  .groupBy("feed", "request_id", "geo_id", "group_name", "series_name", "time_trunc", "measured_at")
+                  .agg(F.sum("value").alias("total_value")))
+        parts = rows.filter("not is_composite").groupBy(*point).agg(F.sum("value").alias("parts_value"))
+        renamed = parts.select(*(F.col(c).alias(f"part_{c}") for c in point), "parts_value")
+        same = [F.col(c).eqNullSafe(F.col(f"part_{c}")) for c in point]
+        return totals.join(renamed, same, "left").select(*totals.columns, "parts_value")
+
+    return (feed("generation", stg_generation, "energy_group", "technology_name", "value_mwh", False)
+            .unionByName(feed("balance", stg_balance, "energy_group", "technology_name", "value_mwh", True))
+            .unionByName(feed("market", stg_market, "group_name", "component_name", "value_eur_mwh", False))
+            .select("feed", "request_id", "geo_id", "group_name", "series_name", "time_trunc", "measured_at",
+                    "total_value", "parts_value"))

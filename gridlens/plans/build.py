@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from gridlens.operators.history import ntz_literal
 from gridlens.plans import (
-    analytics, catalogs, dimensions, facts, incremental, marts, measurements, quality, snapshots, staging,
+    analytics, catalogs, declared_checks, dimensions, facts, incremental, marts, measurements, quality, snapshots, staging,
 )
 from gridlens.sources import schemas, storage
 from gridlens.sources.bronze import Sources, read_response_log, seed_load
@@ -442,4 +442,16 @@ class WarehouseBuild:
                  ["month_start_date"])):
             keyed.append((f"{name}.key_unique", name, "error",
                           c.check_unique_combination(df, key)))
-        return keyed, rows
+        for name in declared_checks.MODELS:
+            df = getattr(self, name)()
+            rows.append((df, [(f"{name}.not_null.{col}", name, "error", F.col(col).isNull())
+                              for col in declared_checks.required_columns(name, df.columns)]))
+        for name, col, values, severity in declared_checks.ACCEPTED_VALUES:
+            if col != "time_trunc" or name.startswith("fct_"):
+                rows.append((getattr(self, name)(), [
+                    (f"{name}.{col}_accepted", name, severity, q.not_in(col, values))]))
+        # All row-level checks of a table are counted in one pass.
+        together: dict[int, tuple[DataFrame, list[q.RowCheck]]] = {}
+        for df, declared in rows:
+            together.setdefault(id(df), (df, []))[1].extend(declared)
+        return keyed, list(together.values())
