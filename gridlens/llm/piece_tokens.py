@@ -29,8 +29,8 @@ from gridlens.llm.words import text_blocks
 MARKER = "▁"
 #: Threads on which one task encodes a batch.
 THREADS = 2
-#: Words whose tokens a Python worker remembers before it starts anew.
-REMEMBERED_WORDS = 500_000
+#: Words whose tokens a task remembers before it starts anew; each takes about 400 bytes.
+REMEMBERED_WORDS = 200_000
 #: Texts of each task on which the rebuilt tokenizer is compared with the original library.
 VERIFIED_TEXTS = 20
 
@@ -163,6 +163,10 @@ class Encoder:
         bounds = ends[np.concatenate([[0], np.cumsum([len(w) for w in split], dtype=np.int64)])]
         return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values, pa.int32()))
 
+    def forget(self) -> None:
+        """Free the remembered words; a Python worker outlives its task."""
+        self._known.clear()
+
     def decode(self, tokens: pa.ListArray) -> pa.BinaryArray:
         """The text of each list of tokens, as UTF-8."""
         values = tokens.values.to_numpy().copy()
@@ -203,6 +207,7 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
                 restored = pc.equal(encoder.decode(tokens), column.cast(pa.binary()))
                 yield pa.record_batch([batch.column("doc_id"), tokens, pc.list_value_length(tokens).cast(pa.int64()), restored],
                                       names=["doc_id", "tokens", "n_tokens", "restored"])
+        encoder.forget()
 
     return map_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), run,
                        "doc_id long, tokens array<int>, n_tokens long, restored boolean")

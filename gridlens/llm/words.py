@@ -158,7 +158,7 @@ def _combine(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(out)
 
 
-def text_blocks(batch: pa.RecordBatch, column: str, most: int = 4 << 20):
+def text_blocks(batch: pa.RecordBatch, column: str, most: int = 1 << 20):
     """Cut a batch into runs of rows with at most ``most`` bytes of text each (one row at least)."""
     _, at = text_bytes(batch.column(column))
     i = 0
