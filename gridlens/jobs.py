@@ -13,9 +13,13 @@ import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gridlens.plans import analytics, compaction, declared_checks, ingest, quality, snapshots, staging
+from gridlens.plans import (
+    analytics, compaction, declared_checks, ingest, measurements, quality, snapshots, staging,
+)
 from gridlens.plans.build import DEFAULT_AS_OF, WarehouseBuild
+from gridlens.plans.marts import DAILY_MARKET_COMPONENT
 from gridlens.sources import schemas, storage
 from gridlens.sources.bronze import Sources, read_response_log, seed_load
 from gridlens.sources.bronze import bronze_scan as read_bronze
@@ -230,8 +234,11 @@ def approx_distinct_points_by_month(spark: SparkSession, source_dir: str) -> Dat
 def approx_price_quantiles_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median, p90 and p99 of the hourly daily-market price per month."""
     build = _build(spark, source_dir, "price_quantiles")
+    # Component and grain are part of a price's key, so other prices can be left out before the latest ones are found.
+    hourly = build.stg_market().filter(
+        (F.col("time_trunc") == "hour") & (F.lower("component_name") == DAILY_MARKET_COMPONENT))
     return analytics.approx_price_quantiles_by_month(
-        build.market_measurements(), build.ref_price_component())
+        measurements.market_measurements(hourly, build.ref_price_component()), build.ref_price_component())
 
 
 def renewable_price_fit(spark: SparkSession, source_dir: str) -> DataFrame:

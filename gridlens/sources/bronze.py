@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,9 +49,16 @@ class EnvelopeError(ValueError):
 
 
 def _check_stored_schema(spark: SparkSession, path: str, declared: T.StructType) -> None:
-    # The Parquet footer says what was stored; a declared read schema alone
-    # would silently turn a missing column into nulls.
-    stored = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+    # The Parquet footers say what was stored; a declared read schema alone
+    # would silently turn a missing column into nulls.  A Spark job merges the
+    # footers of all files and fails where two of them disagree on a type.
+    try:
+        merged = spark.read.option("mergeSchema", True).parquet(path).schema
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+        raise EnvelopeError(f"{path}: files store a column with different types: {error}") from error
+    stored = {f.name: f.dataType for f in merged.fields}
     for field in declared.fields:
         if field.name not in stored:
             raise EnvelopeError(f"{path}: column {field.name} is missing")

@@ -113,3 +113,21 @@ def test_a_bad_element_leaves_its_neighbours_in_place(spark, tmp_path):
     one = [(0, True)] * 4 + [(4.0, False)]
     assert points(staging.stg_balance(read("balance_response", grouped)).collect(), "value_mwh") == one
     assert points(staging.stg_market(read("market_response", grouped)).collect(), "value_eur_mwh") == one
+
+
+def test_a_later_file_with_another_type_is_refused(spark, tmp_path):
+    import datetime as dt
+
+    import pytest
+    from pyspark.sql import functions as F
+
+    from helpers import log_row, write_log
+
+    from gridlens.sources.bronze import EnvelopeError, read_response_log
+
+    log = spark.read.parquet(write_log(spark, tmp_path, "market_response", [log_row("market_response", "r", dt.datetime(2024, 2, 1), "{}")]))
+    log.write.parquet(f"{tmp_path}/log/a")
+    assert read_response_log(spark, f"{tmp_path}/log/*", "market_response").count() == 1
+    log.withColumn("http_status_code", F.lit("200")).write.parquet(f"{tmp_path}/log/b")
+    with pytest.raises(EnvelopeError):
+        read_response_log(spark, f"{tmp_path}/log/*", "market_response")
