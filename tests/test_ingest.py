@@ -158,3 +158,15 @@ def test_dropped_connections_become_connection_errors(monkeypatch):
             ingest.http_transport()(request)
     status, error, body, calls = ingest.fetch_one(request, ingest.http_transport(), ingest.RetryPolicy(attempts=1))
     assert (status, body, calls) == (None, None, 1) and error.startswith("timeout")
+
+
+def test_ready_job_fetches_only_what_is_missing(spark, tmp_path):
+    from gridlens import jobs
+
+    from helpers import write_regions
+
+    write_regions(spark, tmp_path, [(6601, "Here", "peninsular")])
+    run = lambda end: jobs.run_ingestion(spark, str(tmp_path), "https://api.example.test", "custom", start="2024-01-01T00:00",
+                                         end=end, transport=lambda request: (200, '{"included": []}'))
+    first, again, later = run("2024-01-31T23:59"), run("2024-01-31T23:59"), run("2024-02-29T23:59")
+    assert [(r.planned, r.pending, r.succeeded) for r in (first, again, later)] == [(3, 3, 3), (3, 0, 0), (3, 3, 3)]
