@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 import struct
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -29,8 +30,8 @@ from gridlens.llm.words import text_blocks
 MARKER = "▁"
 #: Threads on which one task encodes a batch.
 THREADS = 2
-#: Words whose tokens a task remembers before it starts anew; each takes about 400 bytes.
-REMEMBERED_WORDS = 200_000
+#: Words whose tokens a task remembers before it starts anew; each takes about 250 bytes.
+REMEMBERED_WORDS = 400_000
 #: Texts of each task on which the rebuilt tokenizer is compared with the original library.
 VERIFIED_TEXTS = 20
 
@@ -120,25 +121,25 @@ class Encoder:
     def __init__(self, model: bytes):
         os.environ.setdefault("RAYON_NUM_THREADS", str(THREADS))
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "true")
-        self.tokenizer = rebuild_tokenizer(model)
-        self._normalize = self.tokenizer.normalizer.normalize_str
+        self._words = rebuild_tokenizer(model)
+        self._normalize = self._words.normalizer.normalize_str
         if self._normalize("a  b\u00a0\ufb01 ") == f"{MARKER}a{MARKER}{MARKER}b\u00a0\ufb01{MARKER}":
             # The normaliser does no more than mark spaces, which Python does faster.
             self._normalize = lambda text: MARKER + text.replace(" ", MARKER)
-        self._words = rebuild_tokenizer(model)
+        # Texts are normalised as a whole, before they are cut into words.
         self._words.normalizer = normalizers.Sequence([])
-        apart = not any(MARKER in piece.lstrip(MARKER) for piece in self.tokenizer.get_vocab())
+        apart = not any(MARKER in piece.lstrip(MARKER) for piece in self._words.get_vocab())
         self._split = re.compile(f"{MARKER}*[^{MARKER}]+|{MARKER}+" if apart else r"(?s).+").findall
-        self._known: dict[str, list[int]] = {}
+        self._known: dict[str, bytes] = {}  # a word's tokens as 32-bit integers
 
         # What each token stands for, as bytes: byte tokens may be parts of a character.
         self._bytes = pa.array([bytes([int(p[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", p) else p.replace(MARKER, " ").encode()
-                                for p, _ in sorted(self.tokenizer.get_vocab().items(), key=lambda item: item[1])], pa.binary())
+                                for p, _ in sorted(self._words.get_vocab().items(), key=lambda item: item[1])], pa.binary())
         if self._normalize("a").startswith(MARKER):
             # A text's first token loses the space that encoding put there; such tokens follow the ordinary ones.
             first = [b.removeprefix(b" ") for b in self._bytes.to_pylist()]
             self._bytes = pa.concat_arrays([self._bytes, pa.array(first, pa.binary())])
-        self._first = len(self._bytes) - self.tokenizer.get_vocab_size()
+        self._first = len(self._bytes) - self._words.get_vocab_size()
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         """The tokens of each text."""
@@ -149,13 +150,13 @@ class Encoder:
             self._known.clear()
         new = [w for w in distinct if w not in self._known]
         found = self._words.encode_batch_fast(new, add_special_tokens=False)
-        self._known.update(zip(new, (e.ids for e in found), strict=True))
+        self._known.update(zip(new, (array("i", e.ids).tobytes() for e in found), strict=True))
 
         place = dict(zip(distinct, range(len(distinct)), strict=True))
         word = np.fromiter(map(place.__getitem__, words), np.int64, len(words))
         tokens = [self._known[w] for w in distinct]
-        lengths = np.fromiter(map(len, tokens), np.int64, len(tokens))
-        flat = np.fromiter(chain.from_iterable(tokens), np.int32, int(lengths.sum()))
+        lengths = np.fromiter(map(len, tokens), np.int64, len(tokens)) // 4
+        flat = np.frombuffer(b"".join(tokens), np.int32)
         first = np.cumsum(lengths) - lengths
         each = lengths[word]
         ends = np.concatenate([[0], np.cumsum(each)])
@@ -175,7 +176,7 @@ class Encoder:
         return pc.binary_join(pa.ListArray.from_arrays(tokens.offsets, self._bytes.take(pa.array(values))), b"")
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _loaded(model: bytes) -> tuple[Encoder, sentencepiece.SentencePieceProcessor]:
     return Encoder(model), sentencepiece.SentencePieceProcessor(model_proto=model)
 
