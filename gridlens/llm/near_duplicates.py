@@ -63,6 +63,23 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["doc_id", "row_key", "n_shingles", "set_a", "set_b", "bands"])
 
 
+def _common(mine: np.ndarray, bounds: np.ndarray, holders: np.ndarray, documents: int) -> np.ndarray:
+    """How many of the shingles ``mine`` each document has, from the lists of their holders."""
+    lengths = np.diff(bounds)[mine]
+    mine, lengths = mine[lengths > 1], lengths[lengths > 1]
+    ends = np.cumsum(lengths)
+    out = np.zeros(documents, np.int64)
+    at = 0
+    while at < len(mine):
+        # About a million entries at a time, so a very long document needs no more memory than others.
+        to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + (1 << 20), side="right")))
+        n, first = lengths[at:to], bounds[mine[at:to]]
+        entry = np.repeat(first - (np.cumsum(n) - n), n) + np.arange(n.sum())
+        out += np.bincount(holders[entry], minlength=documents)
+        at = to
+    return out
+
+
 def _verify(table: pa.Table) -> pa.Table:
     """Link the documents of one block, or of two blocks, whose full sets are similar enough.
 
@@ -71,7 +88,7 @@ def _verify(table: pa.Table) -> pa.Table:
     document is returned once, beside the smallest that it reaches.
     """
     table = table.combine_chunks()
-    sets = _sets(table.column("text"))
+    sets = [s for batch in table.to_batches() for block in text_blocks(batch, "text") for s in _sets(block.column("text"))]
     digests = _digests(sets).astype(np.int64)
     # Rows that share the identifier of the wanted document but have another text drop out here.
     same = (digests[:, 0] == table.column("set_a").to_numpy()) & (digests[:, 1] == table.column("set_b").to_numpy())
@@ -89,13 +106,7 @@ def _verify(table: pa.Table) -> pa.Table:
         bounds = np.concatenate([[0], np.cumsum(np.bincount(shingle))])
         own = np.concatenate([[0], np.cumsum(sizes)])
         for i in range(len(nodes)):
-            mine = shingle[own[i]:own[i + 1]]
-            lengths = bounds[mine + 1] - bounds[mine]
-            mine, lengths = mine[lengths > 1], lengths[lengths > 1]
-            if not len(mine):
-                continue
-            at = np.repeat(bounds[mine] - np.concatenate([[0], np.cumsum(lengths)[:-1]]), lengths) + np.arange(lengths.sum())
-            common = np.bincount(holders[at], minlength=len(nodes))
+            common = _common(shingle[own[i]:own[i + 1]], bounds, holders, len(nodes))
             similar = 100 * common >= MIN_PERCENT * (sizes + sizes[i] - common)
             similar[:i + 1] = False
             if across:
