@@ -41,6 +41,10 @@ ASIDE_WORDS = frozenset("""ad ads adv advert adverts advertisement advertising a
     comment comments complementary consent contentinfo cookie cookies dialog disqus footer gdpr header login masthead menu
     modal nav navbar navigation newsletter notice notification pager pagination popup promo promoted recommended related
     replies respond search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget""".split())
+#: Those of them that mark what readers wrote, which may be longer than the article.
+COMMENT_WORDS = frozenset("comment comments disqus replies respond".split())
+#: Points of a marked element's text, about two long paragraphs, from which it can be the article.
+ARTICLE_POINTS = 8
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", re.S)
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -51,11 +55,12 @@ _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in ASIDES or tag == "header" and not in_article:
         return True
-    if not attributes or tag in ("html", "body", "article", "main"):
-        return False
-    if _HIDDEN.search(attributes):
-        return True
-    return any(word.lower() in ASIDE_WORDS for names in _NAMES.findall(attributes) for word in _WORD.findall("".join(names)))
+    return bool(attributes) and tag not in ("html", "body", "article", "main") and bool(_HIDDEN.search(attributes))
+
+
+def _marks(attributes: str) -> set[str]:
+    """The words in an element's names that say it is not the article."""
+    return {word.lower() for names in _NAMES.findall(attributes) for word in _WORD.findall("".join(names))} & ASIDE_WORDS
 
 
 class _Page:
@@ -63,6 +68,7 @@ class _Page:
 
     def __init__(self, source: str):
         self.parent, self.tag, self.dropped, self.in_article = [-1], ["html"], [False], [False]
+        self.marks: list[set[str]] = [set()]
         self.blocks: list[tuple[int, list[str], list[int]]] = []  # element, pieces, characters in links
         self._open = [0]
         self._links = 0
@@ -99,7 +105,7 @@ class _Page:
         if not text or self.dropped[here]:
             return
         if self._fresh:
-            block = next((i for i in reversed(self._open) if self.tag[i] in BLOCKS), 0)
+            block = next((i for i in reversed(self._open) if self.tag[i] in BLOCKS or self.marks[i]), 0)
             self.blocks.append((block, [], [0]))
             self._fresh = False
         self.blocks[-1][1].append(text)
@@ -113,7 +119,12 @@ class _Page:
         above = self._open[-1]
         self.parent.append(above)
         self.tag.append(tag)
-        self.dropped.append(self.dropped[above] or _is_aside(tag, attributes, self.in_article[above]))
+        marks = _marks(attributes) if attributes and tag not in ("html", "body") else set()
+        # A marked piece of a line can't be a wrapper; custom elements, with a hyphen in their name, can.
+        inline = bool(marks) and tag not in BLOCKS and "-" not in tag
+        self.dropped.append(self.dropped[above] or inline or _is_aside(tag, attributes, self.in_article[above]))
+        self.marks.append(marks)
+        self._fresh |= bool(marks) and not inline
         self.in_article.append(self.in_article[above] or tag in ("article", "main"))
         self._open.append(len(self.tag) - 1)
         self._links += tag == "a"
@@ -138,10 +149,45 @@ class _Page:
                 return
 
     def _close(self, depth: int) -> None:
+        self._fresh |= any(self.marks[i] and "-" in self.tag[i] for i in self._open[depth:])
         self._links -= sum(self.tag[i] == "a" for i in self._open[depth:])
         del self._open[depth:]
 
 
+def _own_points(text: str, links: int) -> float:
+    return (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - min(1, links / len(text)))
+
+
+def _without_marked(page: _Page, blocks: list[tuple[int, str, int]]) -> list[tuple[int, str, int]]:
+    """Leave out the blocks in marked elements, unless the element is a wrapper that holds the article.
+
+    That is one with most of the text in the page's article and main elements, or most of all text.
+    """
+    n = len(page.tag)
+    article = [False] * n  # inside an article or main element that isn't a comment
+    comments = [False] * n
+    for i in range(1, n):
+        article[i] = article[page.parent[i]] or page.tag[i] in ("article", "main") and not page.marks[i] & COMMENT_WORDS
+    holds, in_articles, genuine = [0.0] * n, [0.0] * n, [False] * n
+    for i in range(n - 1, 0, -1):
+        genuine[i] |= page.tag[i] in ("article", "main") and not page.marks[i] & COMMENT_WORDS
+        genuine[page.parent[i]] |= genuine[i]
+    for i in range(1, n):
+        comments[i] = comments[page.parent[i]] or bool(page.marks[i] & COMMENT_WORDS) and not genuine[i]
+    for node, text, links in blocks:
+        if not comments[node]:
+            holds[node] += _own_points(text, links)
+            in_articles[node] += _own_points(text, links) * article[node]
+    for i in range(n - 1, 0, -1):
+        holds[page.parent[i]] += holds[i]
+        in_articles[page.parent[i]] += in_articles[i]
+    dropped = comments
+    for i in range(1, n):
+        wrapper = genuine[i] and in_articles[i] > in_articles[0] / 2 or holds[i] > max(ARTICLE_POINTS, holds[0] / 2)
+        dropped[i] |= dropped[page.parent[i]] or bool(page.marks[i]) and page.tag[i] not in ("article", "main") and not wrapper
+    return [block for block in blocks if not dropped[block[0]]]
+
+
 def main_text(source: str | None) -> str:
     """The article of one page: its blocks in page order, joined by an empty line.
 
@@ -155,12 +201,13 @@ def main_text(source: str | None) -> str:
     page = _Page(source)
     blocks = [(node, text, links[0]) for node, pieces, links in page.blocks
               if (text := " ".join(html.unescape("".join(pieces)).split()))]
+    blocks = _without_marked(page, blocks)
     if not blocks:
         return ""
     n = len(page.tag)
     points, length, linked = [0.0] * n, [0] * n, [0] * n
     for node, text, links in blocks:
-        own = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - min(1, links / len(text)))
+        own = _own_points(text, links)
         length[node] += len(text)
         linked[node] += min(links, len(text))
         at = page.parent[node] if page.tag[node] in PARAGRAPHS and node else node

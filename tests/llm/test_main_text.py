@@ -23,12 +23,22 @@ def test_only_the_article_is_kept():
 @pytest.mark.parametrize(("source", "text"), [
     (None, ""), ("", ""), ("plain text", "plain text"), ("<p>", ""), ("<div>a<br>b</div>", "a b"), ("<!-- open", ""),
     ("<script>open", ""), ("a < b & c", "a < b & c"), ("<nav><a href=x>only a menu</a></nav>", ""),
+    ('<p>one <span class="share">Tweet</span>two', "one two"),
     ("<article><h1>Short</h1><p>That it.</article>", "Short\n\nThat it."), ("<div>" * 20_000 + "deep", "deep"),
     ("<p>" + "long, " * 50_000, ("long, " * 50_000).strip())])
 def test_odd_pages(source, text):
     assert main_text(source) == text
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="layout with-sidebar"><article>{}</article><div class="sidebar"><p>Read more, and more.</p></div></div>',
+    '<div id="search-page"><div>{}</div><div class="share">Tell your friends</div></div>',
+    '<div class="post comments-open"><article>{}</article><ol class="comments"><li><article class="comment">{}</article></ol></div>'])
+def test_marked_wrapper_of_the_article_is_kept(page):
+    text = "A sentence, with a comma, that is long enough to look like an article's paragraph."
+    assert main_text(page.format(f"<p>{text}" * 4, f"<p>No, {text}" * 40)) == "\n\n".join([text] * 4)
+
+
 def test_every_row_is_returned(spark):
     rows = [(1, "u", "<p>a</p>", 3), (1, "u", "<p>a</p>", 3), (None, None, None, 4)]
     out = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string, text int"))
