@@ -2,7 +2,8 @@
 
 Every block of text passes points for its length and commas to the elements
 around it, fewer the more of it is links.  The element with the most points is
-the article; siblings that hold article text too are kept with it.
+the article, or the one around it that also holds others with many points;
+siblings that hold article text too are kept with it.
 """
 
 from __future__ import annotations
@@ -43,6 +44,8 @@ ASIDE_WORDS = frozenset("""ad ads adv advert adverts advertisement advertising a
     replies respond search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget""".split())
 #: Those of them that mark what readers wrote, which may be longer than the article.
 COMMENT_WORDS = frozenset("comment comments disqus replies respond".split())
+#: An element with this share of the best one's score holds article text too.
+HIGH_SHARE = 0.2
 #: Points of a marked element's text, about two long paragraphs, from which it can be the article.
 ARTICLE_POINTS = 8
 
@@ -188,6 +191,27 @@ def _without_marked(page: _Page, blocks: list[tuple[int, str, int]]) -> list[tup
     return [block for block in blocks if not dropped[block[0]]]
 
 
+def _common_container(page: _Page, score: list[float]) -> tuple[int, list[float]]:
+    """The element around the best one that also holds the other high-scoring ones, and the best score inside each element.
+
+    The page's body is not taken: it holds everything else too.
+    """
+    best = max(range(len(score)), key=score.__getitem__)
+    peak = score.copy()
+    children: list[list[int]] = [[] for _ in score]
+    for i in range(len(score) - 1, 0, -1):
+        peak[page.parent[i]] = max(peak[page.parent[i]], peak[i])
+        children[page.parent[i]].append(i)
+    high, at = HIGH_SHARE * score[best], best
+    while at > 0 and page.tag[at] not in ("html", "body"):
+        above = page.parent[at]
+        if high and any(i != at and peak[i] >= high for i in children[above]):
+            # At the top the part of the body stands for what it holds, beside the other parts.
+            best = at if page.tag[above] in ("html", "body") else above
+        at = above
+    return best, peak
+
+
 def main_text(source: str | None) -> str:
     """The article of one page: its blocks in page order, joined by an empty line.
 
@@ -220,11 +244,12 @@ def main_text(source: str | None) -> str:
         length[page.parent[i]] += length[i]
         linked[page.parent[i]] += linked[i]
     density = [x / y if y else 0 for x, y in zip(linked, length, strict=True)]
-    best = max(range(n), key=lambda i: points[i] * (1 - density[i]))
+    score = [p * (1 - d) for p, d in zip(points, density, strict=True)]
+    best, peak = _common_container(page, score)
     kept = [i == best for i in range(n)]
     for i in range(1, n):
         if page.parent[i] == page.parent[best] and length[i] and density[i] < 0.5 and (
-                page.tag[page.parent[i]] not in ("html", "body") or page.tag[i] in HEADINGS or points[i] >= 0.2 * points[best]):
+                page.tag[page.parent[i]] not in ("html", "body") or page.tag[i] in HEADINGS or peak[i] >= HIGH_SHARE * max(score)):
             kept[i] = True
         kept[i] |= kept[page.parent[i]]
     return "\n\n".join(text for node, text, _ in blocks if kept[node])

@@ -39,6 +39,13 @@ def test_marked_wrapper_of_the_article_is_kept(page):
     assert main_text(page.format(f"<p>{text}" * 4, f"<p>No, {text}" * 40)) == "\n\n".join([text] * 4)
 
 
+@pytest.mark.parametrize("page", ["<article>{}{}</article>", "<body>{}{}</body>", "<div><div>{}</div><div>{}</div></div>"])
+def test_sections_in_wrappers_of_their_own_are_all_kept(page):
+    text = "A sentence, with a comma, that is long enough to look like an article's paragraph."
+    section = f"<div><section>{f'<p>{text}</p>' * 3}</section></div>"
+    assert main_text(page.format(section, section)) == "\n\n".join([text] * 6)
+
+
 def test_every_row_is_returned(spark):
     rows = [(1, "u", "<p>a</p>", 3), (1, "u", "<p>a</p>", 3), (None, None, None, 4)]
     out = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string, text int"))
