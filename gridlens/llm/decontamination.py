@@ -22,13 +22,13 @@ SHINGLE_WORDS = 5
 #: Least weighted Jaccard similarity of a window's and an item's shingles.
 LEAST_SIMILARITY = 0.75
 #: Fingerprints that differ in at most this many of 64 bits are compared.
-RADIUS = 15
+RADIUS = 23
 #: Bytes of benchmark text that are sent to the executors at once; a larger benchmark takes several passes.
 BENCHMARK_BLOCK_BYTES = 16 << 20
 
 _PIECES = 8
-#: With 8 pieces and at most 15 differing bits, some piece differs in at most one bit.
-_NEAR = np.bitwise_count(np.arange(256)[:, None] ^ np.arange(256)) <= 1
+#: With 8 pieces and at most 23 differing bits, some piece differs in at most two bits.
+_NEAR = np.bitwise_count(np.arange(256)[:, None] ^ np.arange(256)) <= 2
 _SIEVE_BITS = 22
 
 
@@ -75,7 +75,7 @@ class BenchmarkIndex:
         for n in np.unique(words.counts[usable]).tolist():
             items = self.of_length[n] = np.flatnonzero(words.counts[usable] == n)
             self.least[n] = float(totals[items].min())
-            # For each piece and each of its 256 values: the items whose own piece is at most one bit away.
+            # For each piece and each of its 256 values: the items whose own piece is at most two bits away.
             self.pieces[n] = [_NEAR[:, piece] for piece in self.prints[items].view(np.uint8).reshape(-1, _PIECES).T]
 
     def within_radius(self, n_words: int, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

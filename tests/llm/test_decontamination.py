@@ -1,6 +1,9 @@
 import random
 
-from gridlens.llm.decontamination import benchmark_passages, without_benchmark_passages
+import pyarrow as pa
+import pytest
+
+from gridlens.llm.decontamination import BenchmarkIndex, benchmark_passages, find_passages, without_benchmark_passages
 
 
 def _words(rng, n):
@@ -32,6 +35,16 @@ def test_items_are_found_and_clean_documents_left_alone(spark, monkeypatch):
     assert {r.doc_id for r in clean.collect()} == {d for d, _ in docs} - {d for d, _ in want} - {5000}
 
 
+@pytest.mark.parametrize("seed", [209, 1280, 1897, 1947])
+def test_cut_items_whose_fingerprints_differ_in_many_bits(seed):
+    rng = random.Random(seed)
+    word = lambda: "".join(rng.choices("abcdefghij", k=rng.randint(2, 8)))
+    item = [word() for _ in range(rng.randint(8, 20))]
+    cut = rng.randint(1, 3)
+    text = " ".join([word() for _ in range(30)] + item[cut:] + [word() for _ in range(30)])
+    assert [found[:2] for found in find_passages(pa.array([text]), BenchmarkIndex([1], [" ".join(item)]))] == [(0, 1)]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     docs = spark.createDataFrame([(1, "a b c d e f g")], none.schema)
