@@ -38,6 +38,13 @@ class Stage:
         if path:
             remove_own(table.sparkSession, path)
 
+    def drop_all_but(self, result: DataFrame) -> None:
+        """Delete every table of this stage except ``result``, which must be one of them."""
+        for table, path in list(self._paths.items()):
+            if table != id(result):
+                remove_own(result.sparkSession, path)
+                del self._paths[table]
+
 
 def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
                 schema: str) -> DataFrame:
