@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.plans import (
-    analytics, compaction, declared_checks, ingest, measurements, quality, snapshots, staging,
+    aliases, analytics, compaction, declared_checks, ingest, levels, measurements, overlaps, prices, quality, snapshots, staging, totals,
 )
 from gridlens.plans.build import DEFAULT_AS_OF, WarehouseBuild
 from gridlens.plans.marts import DAILY_MARKET_COMPONENT
 from gridlens.sources import schemas, storage
-from gridlens.sources.bronze import Sources, read_response_log, seed_load
+from gridlens.sources.bronze import Sources, read_stored_log, seed_load
 from gridlens.sources.bronze import bronze_scan as read_bronze
 
 
@@ -328,6 +328,60 @@ def ingest_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest.ingest_summary(read_bronze(spark, Sources.in_folder(source_dir)))
 
 
+def technology_alias_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Technology names and source ids that denote one technology, following shared names and ids."""
+    build = _build(spark, source_dir, "technology_aliases")
+    build.run_steps([build.stg_balance, build.stg_generation])
+    return aliases.technology_alias_groups(build.stg_balance(), build.stg_generation())
+
+
+def price_at_measurement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Regional balance points valued at the latest daily-market price at or before their time."""
+    build = _build(spark, source_dir, "price_at_measurement")
+    build.run_steps([build.balance_measurements, build.market_measurements])
+    return prices.price_at_measurement(build.balance_measurements(), build.market_measurements(), build.ref_price_component())
+
+
+def technology_capture_price(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The price each technology earned on the daily market, per year and time grain."""
+    build = _build(spark, source_dir, "capture_price")
+    build.run_steps([build.generation_measurements, build.market_measurements, build.dim_technology])
+    return prices.technology_capture_price(build.generation_measurements(), build.dim_technology(), build.market_measurements(),
+                                           build.ref_price_component())
+
+
+def price_sketches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store a summary of the hourly daily-market prices per month; quantiles of longer periods come from the summaries."""
+    build = _build(spark, source_dir, "price_sketches")
+    hourly = analytics.daily_market_prices(build.market_measurements(), build.ref_price_component(), "hour")
+    summaries = prices.PriceSummaries(spark, f"{build.target}/price_summaries")
+    summaries.refresh(hourly)
+    return summaries.quantiles()
+
+
+def overlapping_request_windows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored request windows that overlap and disagree about shared points, to decide what to fetch again."""
+    build = _build(spark, source_dir, "overlapping_windows")
+    build.run_steps([build.stg_balance, build.stg_generation, build.stg_market])
+    logs = build.logs()
+    points = [overlaps.window_points(staged, logs[f"{feed}_response"], feed) for feed, staged in
+              (("balance", build.stg_balance()), ("generation", build.stg_generation()), ("market", build.stg_market()))]
+    return overlaps.overlapping_request_windows(reduce(DataFrame.unionByName, points))
+
+
+def energy_totals_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Generation totals at every level of month, electrical system and energy category."""
+    build = _build(spark, source_dir, "energy_totals")
+    return totals.energy_totals_cube(build.monthly_balance_region(), build.dim_region(), build.dim_technology())
+
+
+def series_level_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs of constant level in every monthly energy and price series."""
+    build = _build(spark, source_dir, "level_shifts")
+    build.run_steps([build.generation_measurements, build.balance_measurements, build.market_measurements])
+    return levels.series_level_shifts(build.generation_measurements(), build.balance_measurements(), build.market_measurements())
+
+
 # -- checks -----------------------------------------------------------------------
 
 def check_source_freshness(spark: SparkSession, source_dir: str,
@@ -475,7 +529,7 @@ def pending_requests(spark: SparkSession, source_dir: str, mode: str = "backfill
     sources = Sources.in_folder(source_dir)
     plan = ingest.request_plan(seed_load(spark, sources.regions),
                                ingest.run_windows(mode, as_of, start, end))
-    logs = {name: read_response_log(spark, sources.log_path(name), name)
+    logs = {name: read_stored_log(spark, sources, name)
             for name in ("balance_response", "generation_response", "market_response")}
     return ingest.pending_requests(plan, logs)
 

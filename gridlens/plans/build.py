@@ -28,7 +28,7 @@ from gridlens.plans import (
     analytics, catalogs, declared_checks, dimensions, facts, incremental, marts, measurements, quality, snapshots, staging,
 )
 from gridlens.sources import schemas, storage
-from gridlens.sources.bronze import Sources, read_response_log, seed_load
+from gridlens.sources.bronze import Sources, read_stored_log, seed_load
 
 DEFAULT_AS_OF = dt.datetime(2026, 2, 1)
 """Snapshot time used when a caller gives none: the first run after the bundled history."""
@@ -154,7 +154,7 @@ class WarehouseBuild:
 
     def response_log(self, log_name: str) -> DataFrame:
         """A response log; with ``loaded_before`` only the rows stored before that moment."""
-        log = read_response_log(self.spark, self.sources.log_path(log_name), log_name)
+        log = read_stored_log(self.spark, self.sources, log_name)
         if self.loaded_before is not None:
             log = log.filter(F.col("loaded_at") < ntz_literal(self.loaded_before))
         return log

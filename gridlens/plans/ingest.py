@@ -362,30 +362,17 @@ def ingest(spark: SparkSession, regions: DataFrame, logs: dict[str, DataFrame],
 def read_logs(spark: SparkSession, roots: Sequence[str],
               names: Sequence[str] = ("balance_response", "generation_response",
                                       "market_response")) -> dict[str, DataFrame]:
-    """Each response log as the union of its rows under several locations.
-
-    A location is either a log's own file or folder (``<root>/<log>.parquet``)
-    or a folder of appends (``<root>/<log>/load_date=.../batch=...``).
-    """
-    from gridlens.sources.bronze import read_response_log
+    """Each response log as the union of its rows under several folders; logs stored nowhere are left out."""
+    from gridlens.sources.bronze import Sources, read_stored_log
 
     logs: dict[str, DataFrame] = {}
     for name in names:
-        frames = []
-        declared = schemas.nullable(schemas.RESPONSE_LOGS[name])
         for root in roots:
-            whole = f"{root.rstrip('/')}/{name}.parquet"
-            appends = f"{root.rstrip('/')}/{name}"
-            if storage.path_exists(spark, whole):
-                frames.append(read_response_log(spark, whole, name))
-            if storage.path_exists(spark, appends):
-                frames.append(spark.read.schema(declared).parquet(appends)
-                              .select(*declared.fieldNames()))
-        if frames:
-            out = frames[0]
-            for df in frames[1:]:
-                out = out.unionByName(df)
-            logs[name] = out
+            try:
+                stored = read_stored_log(spark, Sources.in_folder(root), name)
+            except FileNotFoundError:
+                continue
+            logs[name] = logs[name].unionByName(stored) if name in logs else stored
     return logs
 
 

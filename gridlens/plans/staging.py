@@ -80,14 +80,23 @@ def successful_loads(log: DataFrame) -> DataFrame:
     return log.filter(is_successful_load())
 
 
+def spread_bodies(loads: DataFrame) -> DataFrame:
+    """Deal bodies out by request, into ``spark.sql.shuffle.partitions`` parts at most.
+
+    Parsing costs far more than moving a body, and a stored file may have all
+    its bodies in one row group, which a single task would read and parse.
+    """
+    return loads.repartition("request_id")
+
+
 def stg_generation(log: DataFrame) -> DataFrame:
     """One row per technology series point of every successful generation load.
 
     The source technology id is the series ``id``; the energy group is the
     series' ``attributes.type``.  There is no region.
     """
-    loads = successful_loads(log).select(
-        "request_id", "loaded_at", "endpoint_name", "time_trunc", "raw_json")
+    loads = spread_bodies(successful_loads(log).select(
+        "request_id", "loaded_at", "endpoint_name", "time_trunc", "raw_json"))
     series = loads.select(
         "request_id", "loaded_at", "endpoint_name", "time_trunc",
         F.explode(_included(GENERATION_BODY, lambda s: s.attributes["values"].isNull(),
@@ -106,8 +115,9 @@ def stg_generation(log: DataFrame) -> DataFrame:
 
 
 def _grouped_points(log: DataFrame, body_schema: str, extra: list[str], **item_leaves: str) -> DataFrame:
-    loads = successful_loads(log).select(
-        "request_id", "loaded_at", "endpoint_name", *extra, "time_trunc", "raw_json")
+    loads = spread_bodies(successful_loads(log).select(
+        "request_id", "loaded_at", "endpoint_name", *extra, "time_trunc", "raw_json"))
+
     def has_gap(group: Column) -> Column:
         content = group.attributes.content
         return content.isNull() | F.exists(content, lambda i: i.attributes["values"].isNull())

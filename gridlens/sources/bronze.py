@@ -1,7 +1,13 @@
-"""Reading the raw inputs: the three response logs and the region seed."""
+"""Reading the raw inputs: the three response logs and the region seed.
+
+A response log may lie in two places of its folder: a file or folder
+``<log>.parquet``, and the appends of ingestion runs under ``<log>/``.  Both
+together are the log; every reader here, streams included, takes both.
+"""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -9,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridlens.sources import schemas
+from gridlens.sources import schemas, storage
 
 LOG_NAMES = ("balance_response", "generation_response", "market_response")
+_APPENDS = "load_date=*/batch=*"
 
 
 @dataclass(frozen=True)
@@ -33,10 +40,17 @@ class Sources:
                    regions=f"{base}/geo_regions.parquet")
 
     def stream_path(self, log_name: str) -> str:
-        """A glob matching exactly the log's file or folder, as ``readStream`` wants."""
-        path = self.log_path(log_name)
-        stem, _, last = path.rstrip("/").rpartition("/")
-        return f"{stem}/{last[:-1]}[{last[-1]}]"
+        """A glob matching both places of a log, as ``readStream`` wants."""
+        stem, _, last = self.log_path(log_name).rstrip("/").rpartition("/")
+        return f"{stem}/{{{last},{last.removesuffix('.parquet')}/{_APPENDS}}}"
+
+    def log_paths(self, spark: SparkSession, log_name: str) -> list[str]:
+        """The places where a log has been stored, at least one."""
+        path = self.log_path(log_name).rstrip("/")
+        found = [p for p in (path, path.removesuffix(".parquet")) if storage.path_exists(spark, p)]
+        if not found:
+            raise FileNotFoundError(f"{log_name} is stored neither at {path} nor as appends beside it")
+        return sorted(set(found))
 
     def log_path(self, log_name: str) -> str:
         return {"balance_response": self.balance,
@@ -53,12 +67,12 @@ def _check_stored_schema(spark: SparkSession, path: str, declared: T.StructType)
     # would silently turn a missing column into nulls.  A Spark job merges the
     # footers of all files and fails where two of them disagree on a type.
     try:
-        merged = spark.read.option("mergeSchema", True).parquet(path).schema
+        stored_files = spark.read.option("mergeSchema", True).parquet(path)
     except Py4JJavaError as error:
         if "CANNOT_MERGE_SCHEMAS" not in str(error):
             raise
         raise EnvelopeError(f"{path}: files store a column with different types: {error}") from error
-    stored = {f.name: f.dataType for f in merged.fields}
+    stored = {f.name: f.dataType for f in stored_files.schema.fields}
     for field in declared.fields:
         if field.name not in stored:
             raise EnvelopeError(f"{path}: column {field.name} is missing")
@@ -66,6 +80,25 @@ def _check_stored_schema(spark: SparkSession, path: str, declared: T.StructType)
             raise EnvelopeError(
                 f"{path}: column {field.name} is {stored[field.name].simpleString()}, "
                 f"declared {field.dataType.simpleString()}")
+    _check_each_file(spark, stored_files.inputFiles(), declared)
+
+
+def _check_each_file(spark: SparkSession, files: list[str], declared: T.StructType) -> None:
+    """Refuse a file that lacks a column which others have; the merged schema hides it."""
+    if len(files) < 2:
+        return
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+
+    def missing(file: str) -> list[str]:
+        footer = jvm.org.apache.parquet.hadoop.ParquetFileReader.readFooter(conf, jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file)))
+        stored = footer.getFileMetaData().getSchema()
+        return [name for name in declared.fieldNames() if not stored.containsField(name)]
+
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        for file, names in zip(files, pool.map(missing, files)):
+            if names:
+                raise EnvelopeError(f"{file}: column {', '.join(names)} is missing")
 
 
 def _read_parquet(spark: SparkSession, path: str, declared: T.StructType) -> DataFrame:
@@ -80,7 +113,13 @@ def read_response_log(spark: SparkSession, path: str, log_name: str,
     declared = schemas.RESPONSE_LOGS[log_name]
     if validate:
         _check_stored_schema(spark, path, declared)
-    return _read_parquet(spark, path, declared)
+    return _read_parquet(spark, path, declared).select(*declared.fieldNames())
+
+
+def read_stored_log(spark: SparkSession, sources: Sources, log_name: str) -> DataFrame:
+    """A response log with everything that ingestion runs have appended to it."""
+    parts = [read_response_log(spark, path, log_name) for path in sources.log_paths(spark, log_name)]
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
 
 def bronze_scan(spark: SparkSession, sources: Sources) -> DataFrame:
@@ -91,7 +130,7 @@ def bronze_scan(spark: SparkSession, sources: Sources) -> DataFrame:
     """
     frames = []
     for name in LOG_NAMES:
-        df = read_response_log(spark, sources.log_path(name), name)
+        df = read_stored_log(spark, sources, name)
         if "geo_id" not in df.columns:
             df = df.withColumn("geo_id", F.lit(None).cast("string"))
         frames.append(df.withColumn("source_name", F.lit(name)))

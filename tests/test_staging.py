@@ -131,3 +131,19 @@ def test_a_later_file_with_another_type_is_refused(spark, tmp_path):
     log.withColumn("http_status_code", F.lit("200")).write.parquet(f"{tmp_path}/log/b")
     with pytest.raises(EnvelopeError):
         read_response_log(spark, f"{tmp_path}/log/*", "market_response")
+
+
+def test_a_file_without_a_column_is_refused(spark, tmp_path):
+    import datetime as dt
+
+    import pytest
+
+    from helpers import log_row, write_log
+
+    from gridlens.sources.bronze import EnvelopeError, read_response_log
+
+    log = spark.read.parquet(write_log(spark, tmp_path, "market_response", [log_row("market_response", "r", dt.datetime(2024, 2, 1), "{}")]))
+    log.write.parquet(f"{tmp_path}/log")
+    log.drop("start_date").write.mode("append").parquet(f"{tmp_path}/log")
+    with pytest.raises(EnvelopeError, match="start_date"):
+        read_response_log(spark, f"{tmp_path}/log", "market_response")
