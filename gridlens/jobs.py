@@ -665,3 +665,28 @@ def stream_load_monitor(spark: SparkSession, source_dir: str) -> DataFrame:
                            T.StructField("failed", T.LongType()),
                            T.StructField("payload_bytes", T.LongType())])
     return latest_version(spark, f"{root}/table", schema)
+
+
+def stream_missing_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Months of each series that had not arrived by the scheduled run, reported as responses stream in."""
+    from gridlens.streaming.measurements import latest_version
+    from gridlens.streaming.missing import REPORT, start_missing_points_stream
+
+    sources = Sources.in_folder(source_dir)
+    root = storage.new_work_dir(spark, "missing_points")
+    paths = {n: sources.stream_path(n) for n in schemas.RESPONSE_LOGS}
+    start_missing_points_stream(spark, paths, f"{root}/report", f"{root}/_checkpoint").awaitTermination()
+    return latest_version(spark, f"{root}/report", REPORT)
+
+
+def event_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sessions of each user's events, kept current while events stream in, late ones included."""
+    from gridlens.streaming.sessions import EventSessions
+
+    stored = f"{source_dir.rstrip('/')}/events.parquet"
+    # A stream wants a folder or a glob; this one matches the table alone.
+    events = spark.readStream.schema(spark.read.parquet(stored).schema).parquet(f"{stored[:-1]}[{stored[-1]}]")
+    root = storage.new_work_dir(spark, "event_sessions")
+    sessions = EventSessions(spark, root)
+    sessions.start(events, f"{root}/_checkpoint").awaitTermination()
+    return sessions.current()
