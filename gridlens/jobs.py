@@ -16,13 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.plans import (
-    aliases, analytics, compaction, declared_checks, ingest, levels, measurements, overlaps, prices, quality, snapshots, staging, totals,
+    aliases, analytics, catalogs, compaction, declared_checks, ingest, levels, measurements, overlaps, prices, quality, snapshots, staging, totals,
+    withdrawal,
 )
 from gridlens.plans.build import DEFAULT_AS_OF, WarehouseBuild
 from gridlens.plans.marts import DAILY_MARKET_COMPONENT
 from gridlens.sources import schemas, storage
 from gridlens.sources.bronze import Sources, read_stored_log, seed_load
 from gridlens.sources.bronze import bronze_scan as read_bronze
+from gridlens.sources.monthly import MonthlyTable
 
 
 def _build(spark: SparkSession, source_dir: str, label: str, **kwargs) -> WarehouseBuild:
@@ -503,6 +505,44 @@ def check_model_keys_and_values(spark: SparkSession, source_dir: str) -> DataFra
 
 # -- log maintenance ----------------------------------------------------------------
 
+WITHDRAWN = (dt.datetime(2025, 1, 1), dt.datetime(2026, 1, 1))
+"""Loads stored from the first up to the second moment are withdrawn unless a caller names others."""
+
+
+def measurement_feeds(build: WarehouseBuild, start: dt.datetime, end: dt.datetime) -> list[withdrawal.Feed]:
+    """The three measurement tables of a build, with the catalogs that remain without the loads of a period."""
+    build.run_steps([build.stg_balance, build.stg_generation, build.stg_market, build.ref_regions])
+    build.run_steps([build.ref_technology, build.ref_price_component])
+    left = ~withdrawal.loaded_between(start, end)
+    balance, generation, market = (df.filter(left) for df in (build.stg_balance(), build.stg_generation(), build.stg_market()))
+    technologies = catalogs.ref_technology(balance, generation, catalogs.ref_energy_category(balance, generation))
+    components = catalogs.ref_price_component(market)
+    other_technologies = withdrawal.changed_entries(build.ref_technology(), technologies, "technology_id")
+    other_components = withdrawal.changed_entries(build.ref_price_component(), components, "component_id")
+    return [
+        withdrawal.Feed("generation", "generation_id", "value_mwh", "technology_id", build.stg_generation(),
+                        lambda rows: measurements.generation_measurements(rows, technologies), other_technologies),
+        withdrawal.Feed("balance", "balance_id", "value_mwh", "technology_id", build.stg_balance(),
+                        lambda rows: measurements.balance_measurements(rows, technologies, build.ref_regions()), other_technologies),
+        withdrawal.Feed("market", "market_id", "value_eur_mwh", "component_id", build.stg_market(),
+                        lambda rows: measurements.market_measurements(rows, components), other_components),
+    ]
+
+
+def withdraw_loads(spark: SparkSession, source_dir: str, start: dt.datetime = WITHDRAWN[0], end: dt.datetime = WITHDRAWN[1]) -> DataFrame:
+    """Take the loads of a period back from the three measurement tables; returns every row that changed."""
+    build = _build(spark, source_dir, "withdraw_loads")
+    feeds = measurement_feeds(build, start, end)
+    build.run_steps([build.generation_measurements, build.balance_measurements, build.market_measurements])
+    changes = []
+    for feed in feeds:
+        name = f"{feed.name}_measurements"
+        table = MonthlyTable(spark, f"{build.target}/repaired/{name}", schemas.TABLE_SCHEMAS[name])
+        table.replace_months(getattr(build, name)())
+        changes.append(withdrawal.withdraw_loads(feed, table, start, end, f"{build.target}/withdrawal"))
+    return reduce(DataFrame.unionByName, changes)
+
+
 def compact_response_logs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rewrite the response logs into few files per load month without replayed copies; report both sizes."""
     target = storage.new_work_dir(spark, "compacted_logs")
