@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Strings that steer this or another widespread chat template; inside a text they are escaped.
@@ -36,48 +36,53 @@ def unescaped(text: Column) -> Column:
 
 
 def format_conversations(conversations: DataFrame) -> DataFrame:
-    """One row per conversation: ``conv_id``, ``formatted`` and ``loss_spans``.
+    """One row per conversation: ``conv_id``, ``formatted``, ``message_spans`` and ``loss_spans``.
 
     ``conversations`` has ``conv_id``, ``turn``, ``role`` and ``text``, in any
     order.  Rows are sorted by turn, rows of one turn by role and text; rows
     without a turn come first.  A missing text or role is an empty one.
-    Repeated rows are repeated messages.  ``loss_spans`` are the assistant's
-    messages as character positions in ``formatted``, the end excluded.
+    Repeated rows are repeated messages.  The spans are character positions in
+    ``formatted``, the end excluded: of every message's text, and of the assistant's alone.
+
+    Headers and positions are worked out on sorted rows, before these become
+    one value, so time grows with a conversation's length and not with its square.
     """
-    role = F.coalesce("role", F.lit(""))
-    message = F.struct("turn", role.alias("role"), escaped(F.coalesce("text", F.lit(""))).alias("text"))
-    sorted_turns = F.sort_array(F.collect_list(message))
-    start = F.struct(F.lit(None).cast("string").alias("role"), F.lit(0).alias("length"),
-                     F.array().cast("array<string>").alias("parts"),
-                     F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
-
-    def merge(done: Column, turn: Column) -> Column:
-        header = F.when(done.role.eqNullSafe(turn.role), "").otherwise(F.concat(F.lit("<|"), escaped(turn.role), F.lit("|>\n")))
-        begin = done.length + F.char_length(header)
-        end = begin + F.char_length(turn.text)
-        span = F.array(F.struct(begin.alias("start"), end.alias("end")))
-        return F.struct(turn.role.alias("role"), (end + len(END)).alias("length"),
-                        F.concat(done.parts, F.array(F.concat(header, turn.text, F.lit(END)))).alias("parts"),
-                        F.when(turn.role == "assistant", F.concat(done.spans, span)).otherwise(done.spans).alias("spans"))
-
-    merged = (conversations.groupBy("conv_id").agg(sorted_turns.alias("turns"))
-              .select("conv_id", F.aggregate("turns", start, merge).alias("merged")))
-    return merged.select("conv_id", F.array_join("merged.parts", "").alias("formatted"),
-                         F.col("merged.spans").alias("loss_spans"))
+    rows = conversations.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    in_order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    header = F.when(F.lag("role").over(in_order) == F.col("role"), "").otherwise(F.concat(F.lit("<|"), escaped(F.col("role")), F.lit("|>\n")))
+    pieces = rows.select("conv_id", "role", F.row_number().over(in_order).alias("place"), escaped(F.col("text")).alias("text"), header.alias("header"))
+    so_far = Window.partitionBy("conv_id").orderBy("place")
+    end = F.sum(F.char_length("header") + F.char_length("text") + len(END)).over(so_far) - len(END)
+    placed = pieces.select("conv_id", "place", F.concat("header", "text", F.lit(END)).alias("piece"), F.struct(
+        (end - F.char_length("text")).alias("start"), end.alias("end"), (F.col("role") == "assistant").alias("learned")).alias("span"))
+    joined = placed.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("place", "piece", "span"))).alias("pieces"))
+    return joined.select("conv_id", F.array_join("pieces.piece", "").alias("formatted"), F.col("pieces.span").alias("message_spans"),
+                         F.filter("pieces.span", lambda s: s.learned).alias("loss_spans"))
 
 
 def read_messages(formatted: Column) -> Column:
     """The messages in a formatted conversation, in order: an array of ``role`` and ``text``."""
-    pieces = F.split(formatted, END, -1)
-    start = F.struct(F.lit("").alias("role"), F.array().cast("array<struct<role:string,text:string>>").alias("messages"))
+    def read(turn: Column) -> Column:
+        texts = F.split(F.regexp_replace(turn, _HEADER, ""), END, -1)
+        role = unescaped(F.regexp_extract(turn, _HEADER, 1))
+        # Zipped with its texts, the role is read once for all of them.
+        paired = F.arrays_zip(F.slice(texts, F.lit(1), F.size(texts) - 1).alias("text"), F.array_repeat(role, F.size(texts) - 1).alias("role"))
+        return F.transform(paired, lambda m: F.struct(m.role.alias("role"), unescaped(m.text).alias("text")))
+
+    # Texts and roles are escaped, so a control string is always the start of a header.
+    turns = F.filter(F.split(formatted, r"(?=<\|)", -1), lambda turn: turn != "")
+    return F.flatten(F.transform(turns, read))
 
-    def read(done: Column, piece: Column) -> Column:
-        role = F.when(piece.startswith("<|"), unescaped(F.regexp_extract(piece, _HEADER, 1))).otherwise(done.role)
-        text = unescaped(F.regexp_replace(piece, _HEADER, ""))
-        message = F.array(F.struct(role.alias("role"), text.alias("text")))
-        return F.struct(role.alias("role"), F.concat(done.messages, message).alias("messages"))
 
-    return F.aggregate(F.slice(pieces, F.lit(1), F.size(pieces) - 1), start, read, lambda done: done.messages)
+def texts_in_spans(formatted: Column, spans: Column) -> Column:
+    """The learned texts under ``message_spans``, in order, as they stand in ``formatted``.
+
+    Each span is cut from its own message: counting characters from the start
+    of a long conversation for every span would take too long.
+    """
+    pieces = F.arrays_zip(F.split(formatted, END, -1).alias("piece"), spans.alias("span"))
+    learned = F.filter(pieces, lambda p: F.coalesce(p.span.learned, F.lit(False)))
+    return F.transform(learned, lambda p: F.right(p.piece, p.span.end - p.span.start))
 
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:
@@ -88,8 +93,7 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     length of the whole.  Comparing them with the input shows that nothing was lost.
     """
     formatted = format_conversations(conversations)
-    learned = F.array_join(F.transform("loss_spans", lambda s: unescaped(
-        F.substring("formatted", s.start + 1, s.end - s.start))), "")
+    learned = F.array_join(F.transform(texts_in_spans(F.col("formatted"), F.col("message_spans")), unescaped), "")
     read = formatted.select("conv_id", "formatted", read_messages(F.col("formatted")).alias("messages"), learned.alias("learned"))
     text = F.array_join(F.transform("messages", lambda m: F.concat(m.role, F.lit("\n"), m.text, F.lit("\n"))), "")
     return read.select(

@@ -1,4 +1,5 @@
 import hashlib
+import time
 
 from gridlens.llm.chat_format import conversation_digests, format_conversations
 
@@ -33,6 +34,16 @@ def test_neighbours_of_one_role_share_a_header(spark):
     assert [out.formatted[s.start:s.end] for s in out.loss_spans] == ["b", "c"]
 
 
+def test_a_very_long_conversation(spark):
+    n = 40_000
+    rows = spark.range(n).selectExpr("1L as conv_id", "id as turn", "if(id % 3 = 0, 'user', 'assistant') as role", "concat('é', id) as text")
+    start = time.monotonic()
+    found = conversation_digests(rows).first()
+    assert time.monotonic() - start < 40
+    learned = "".join(f"é{i}" for i in range(n) if i % 3)
+    assert (found.n_turns, found.loss_sha256) == (n, hashlib.sha256(learned.encode()).hexdigest())
+
+
 def test_plan_has_no_python(spark):
     df = conversation_digests(spark.createDataFrame([], "conv_id long, turn long, role string, text string"))
     assert df.count() == 0
