@@ -1,9 +1,11 @@
 """Benchmark passages inside documents, found by SimHash fingerprints of item-sized windows.
 
 Each benchmark item has a 64-bit fingerprint of its words.  Windows of a
-document with as many words as the item get one too.  An index over pieces of
-the fingerprints returns every item within the radius of a window's, and the
-weighted similarity of their five-word shingles decides.
+document with as many words as the item get one too.  Pieces of the fingerprints
+tell which items may lie within the radius of a window's, and the weighted
+similarity of their five-word shingles decides.  Only windows and items that
+share one of the item's rarest shingles meet at all: without one they can't be
+similar enough.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.llm.stages import map_batches
+from gridlens.llm.stages import Stage, map_batches
 from gridlens.llm.words import shingles, split_words, text_blocks
 
 SHINGLE_WORDS = 5
@@ -30,6 +32,8 @@ _PIECES = 8
 #: With 8 pieces and at most 23 differing bits, some piece differs in at most two bits.
 _NEAR = np.bitwise_count(np.arange(256)[:, None] ^ np.arange(256)) <= 2
 _SIEVE_BITS = 22
+#: Pairs of a window and an item that are looked at together.
+_PAIRS = 1 << 18
 
 
 def _folded(text: Column) -> Column:
@@ -68,25 +72,45 @@ class BenchmarkIndex:
         self.known = np.unique(np.concatenate([hashes[first[i]:first[i + 1]] for i in usable] or [np.zeros(0, np.uint64)]))
         self.sieve = np.zeros(1 << _SIEVE_BITS, bool)
         self.sieve[self.known >> np.uint64(64 - _SIEVE_BITS)] = True
-        self.of_length: dict[int, np.ndarray] = {}
-        self.least: dict[int, float] = {}
-        self.pieces: dict[int, list[np.ndarray]] = {}
-        totals = np.array([sum(w.values()) for w in self.weights])
-        for n in np.unique(words.counts[usable]).tolist():
-            items = self.of_length[n] = np.flatnonzero(words.counts[usable] == n)
-            self.least[n] = float(totals[items].min())
-            # For each piece and each of its 256 values: the items whose own piece is at most two bits away.
-            self.pieces[n] = [_NEAR[:, piece] for piece in self.prints[items].view(np.uint8).reshape(-1, _PIECES).T]
-
-    def within_radius(self, n_words: int, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs of a window and an item of as many words whose fingerprints are close enough."""
-        items = self.of_length[n_words]
-        near = np.zeros((len(prints), len(items)), bool)
-        for table, piece in zip(self.pieces[n_words], prints.view(np.uint8).reshape(-1, _PIECES).T, strict=True):
-            near |= table[piece]
-        window, item = np.nonzero(near)
-        close = np.bitwise_count(prints[window] ^ self.prints[items[item]]) <= RADIUS
-        return window[close], items[item[close]]
+        self.n_words = words.counts[usable]
+        self.totals = np.array([sum(w.values()) for w in self.weights])
+        self._index_rarest()
+
+    def _index_rarest(self) -> None:
+        """For each item, shingles with more than a quarter of its weight, those of the fewest items first.
+
+        A window that holds none of them shares less than three quarters of the item's weight.
+        """
+        held = np.array([h for w in self.weights for h in w], np.uint64)
+        kinds, number = np.unique(held, return_counts=True)
+        items_with = dict(zip(kinds.tolist(), number.tolist(), strict=True))
+        pairs = []
+        for item, weights in enumerate(self.weights):
+            left = (1 - LEAST_SIMILARITY) * self.totals[item]
+            for shingle in sorted(weights, key=items_with.__getitem__):
+                pairs.append((shingle, item))
+                left -= weights[shingle]
+                if left < 0:
+                    break
+        pairs.sort()
+        self.rarest, first = np.unique(np.array([p[0] for p in pairs], np.uint64), return_index=True)
+        self.rare_first = np.append(first, len(pairs))
+        self.rare_items = np.array([p[1] for p in pairs], np.int64)
+
+    def meetings(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of a text's shingles that are among an item's rarest, each with the item."""
+        if not len(self.rarest):
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        at = np.minimum(np.searchsorted(self.rarest, hashes), len(self.rarest) - 1)
+        places = np.flatnonzero(self.rarest[at] == hashes)
+        first, n = self.rare_first[at[places]], np.diff(self.rare_first)[at[places]]
+        return np.repeat(places, n), self.rare_items[np.repeat(first - (np.cumsum(n) - n), n) + np.arange(n.sum())]
+
+    def within_radius(self, prints: np.ndarray, items: np.ndarray) -> np.ndarray:
+        """Which windows have a fingerprint close enough to that of the item beside them."""
+        mine, theirs = (p.view(np.uint8).reshape(-1, _PIECES) for p in (prints, self.prints[items]))
+        some_piece = np.flatnonzero(_NEAR[mine, theirs].any(axis=1))
+        return some_piece[np.bitwise_count(prints[some_piece] ^ self.prints[items[some_piece]]) <= RADIUS]
 
 
 def _shingle_weights(words) -> np.ndarray:
@@ -111,30 +135,34 @@ def find_passages(texts: pa.Array, index: BenchmarkIndex) -> list[tuple[int, int
     weight = _shingle_weights(words)
     shared = np.concatenate([[0], np.cumsum(np.where(known, weight, 0))])
     found: dict[tuple[int, int], tuple[float, int, int]] = {}
-    enough = LEAST_SIMILARITY * min(index.least.values())
-    for row in np.flatnonzero((shared[first[1:]] - shared[first[:-1]] >= enough) & (words.counts >= SHINGLE_WORDS)):
-        low, high = int(first[row]), int(first[row + 1])
-        word = int(words.first[row])
-        running = None
-        starts = np.arange(low, high)
-        for n_words, least in index.least.items():
-            ends = np.minimum(starts + n_words - SHINGLE_WORDS + 1, high)
-            # A window that shares less than this with all items together can't be similar enough to any.
-            windows = np.flatnonzero(shared[ends] - shared[starts] >= LEAST_SIMILARITY * least)
-            if not len(windows):
-                continue
-            if running is None:
-                own = slice(word, int(words.first[row + 1]))
-                running = _running_bits(words.hash[own], words.end[own] - words.start[own])
-            from_word = starts[windows] - low
-            to_word = ends[windows] - low + SHINGLE_WORDS - 1
-            near = index.within_radius(n_words, _fingerprint(running, from_word, to_word))
-            for w, item in zip(*map(np.ndarray.tolist, near), strict=True):
-                span = slice(low + int(from_word[w]), int(ends[windows[w]]))
-                similarity = _similarity(index.weights[item], hashes[span], weight[span])
-                key = (int(row), item)
-                if similarity >= LEAST_SIMILARITY and similarity > found.get(key, (0,))[0]:
-                    found[key] = similarity, int(from_word[w]), int(to_word[w] - from_word[w])
+    enough = LEAST_SIMILARITY * index.totals.min()
+    for row in np.flatnonzero((shared[first[1:]] - shared[first[:-1]] >= enough) & (words.counts >= SHINGLE_WORDS)).tolist():
+        own, of_words = slice(int(first[row]), int(first[row + 1])), slice(int(words.first[row]), int(words.first[row + 1]))
+        places, items = index.meetings(hashes[own])
+        if not len(places):
+            continue
+        running = _running_bits(words.hash[of_words], words.end[of_words] - words.start[of_words])
+        here, weights, sums = hashes[own], weight[own], shared[own.start:own.stop + 1]
+        # All windows of the item's length that cover the meeting place, some places at a time.
+        covering = index.n_words[items] - SHINGLE_WORDS + 1
+        upto = np.cumsum(covering)
+        at = 0
+        while at < len(places):
+            to = max(at + 1, int(np.searchsorted(upto, (upto[at - 1] if at else 0) + _PAIRS, side="right")))
+            n = covering[at:to]
+            back = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            start, item = np.repeat(places[at:to], n) - back, np.repeat(items[at:to], n)
+            start, item = np.unique(np.stack([start[start >= 0], item[start >= 0]]), axis=1)
+            end = np.minimum(start + index.n_words[item] - SHINGLE_WORDS + 1, len(here))
+            # A window that shares less than this with all items together can't be similar enough to one.
+            likely = sums[end] - sums[start] >= LEAST_SIMILARITY * index.totals[item]
+            start, end, item = start[likely], end[likely], item[likely]
+            close = index.within_radius(_fingerprint(running, start, end + SHINGLE_WORDS - 1), item)
+            for a, b, i in zip(start[close].tolist(), end[close].tolist(), item[close].tolist(), strict=True):
+                similarity = _similarity(index.weights[i], here[a:b], weights[a:b])
+                if similarity >= LEAST_SIMILARITY and similarity > found.get((row, i), (0,))[0]:
+                    found[row, i] = similarity, a, b + SHINGLE_WORDS - 1 - a
+            at = to
     return [(row, index.ids[item], start, n, similarity) for (row, item), (similarity, start, n) in sorted(found.items())]
 
 
@@ -144,22 +172,25 @@ def _similarity(item: dict[int, int], hashes: np.ndarray, weight: np.ndarray) ->
     return both / (sum(window.values()) + sum(item.values()) - both)
 
 
-def _indexes(benchmark: DataFrame) -> list[BenchmarkIndex]:
-    """The benchmark in blocks of bounded size; every item is in one of them."""
+def _searches(benchmark: DataFrame) -> Iterator[tuple[Callable[[pa.Array], list], Callable[[DataFrame], DataFrame]]]:
+    """For each block of the benchmark: how to search texts for it, and what to do with the outcome.
+
+    Every item is in one block.  The outcome of one of several blocks is written
+    at once, so that a single block is in memory at a time, here and on executors.
+    """
+    context, stage = benchmark.sparkSession.sparkContext, Stage("benchmark-blocks")
     items = benchmark.filter("item_id is not null and text is not null").select(
         F.col("item_id").cast("long").alias("item_id"), _folded(F.col("text")).alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // BENCHMARK_BLOCK_BYTES
-    out = []
     for block in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        out.append(BenchmarkIndex([r.item_id for r in rows], [r.text for r in rows]))
-    return [index for index in out if index.ids]
-
-
-def _searcher(docs: DataFrame, index: BenchmarkIndex) -> Callable[[pa.Array], list]:
-    shared = docs.sparkSession.sparkContext.broadcast(index)
-    return lambda texts: find_passages(texts, shared.value)
+        index = BenchmarkIndex([r.item_id for r in rows], [r.text for r in rows])
+        if index.ids:
+            shared = context.broadcast(index)
+            yield lambda texts, shared=shared: find_passages(texts, shared.value), stage.keep if blocks > 1 else lambda outcome: outcome
+            if blocks > 1:
+                shared.destroy()
 
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -186,8 +217,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         return run
 
     out = docs.sparkSession.createDataFrame([], schema)
-    for index in _indexes(benchmark):
-        out = out.unionByName(map_batches(folded, search(_searcher(docs, index)), schema))
+    for find, settle in _searches(benchmark):
+        out = out.unionByName(settle(map_batches(folded, search(find), schema)))
     return out
 
 
@@ -203,8 +234,8 @@ def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFra
         return run
 
     names, folded = docs.columns, "folded text"
-    for index in _indexes(benchmark):
-        docs = map_batches(docs.withColumn(folded, _folded(F.col("text"))), clean(_searcher(docs, index)), docs.schema)
+    for find, settle in _searches(benchmark):
+        docs = settle(map_batches(docs.withColumn(folded, _folded(F.col("text"))), clean(find), docs.schema))
     return docs
 
 

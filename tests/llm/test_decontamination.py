@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -45,6 +46,50 @@ def test_cut_items_whose_fingerprints_differ_in_many_bits(seed):
     assert [found[:2] for found in find_passages(pa.array([text]), BenchmarkIndex([1], [" ".join(item)]))] == [(0, 1)]
 
 
+def test_a_text_that_holds_the_whole_benchmark():
+    rng = random.Random(11)
+    items = [_words(rng, 12) for _ in range(4000)]
+    index = BenchmarkIndex(list(range(4000)), items)
+    tracemalloc.start()
+    found = find_passages(pa.array([" ".join(items)]), index)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [(item, start) for _, item, start, _, _ in found] == [(i, 12 * i) for i in range(4000)]
+    assert peak < 300 << 20
+
+
+def _all_windows(text, items):
+    """Each item's greatest weighted similarity to a window of its length."""
+    def shingles(words):
+        return {tuple(words[i:i + 5]): sum(len(w.encode()) for w in words[i:i + 5]) for i in range(len(words) - 4)}
+
+    best, words = {}, text.split()
+    for i, item in enumerate(items):
+        own = shingles(item.split())
+        for start in range(len(words) - 4):
+            window = shingles(words[start:start + len(item.split())])
+            both = sum(w for s, w in window.items() if s in own)
+            best[i] = max(best.get(i, 0), both / (sum(own.values()) + sum(window.values()) - both))
+    return {i: s for i, s in best.items() if s >= 0.75}
+
+
+def test_passages_equal_a_search_of_all_windows():
+    rng = random.Random(12)
+    # Items that share a long beginning, whole or changed in the text.
+    opening = _words(rng, 9)
+    items = [f"{opening} {_words(rng, rng.randint(3, 25))}" if i % 2 else _words(rng, rng.randint(6, 30)) for i in range(24)]
+    for _ in range(12):
+        parts = []
+        for item in rng.sample(items, 6):
+            words = item.split()
+            if rng.random() < 0.6:
+                words[rng.choice([0, -1, len(words) // 2])] = "changed"
+            parts += [*words[rng.randint(0, 1):], _words(rng, rng.randint(0, 6))]
+        text = " ".join(parts)
+        found = {item: similarity for _, item, _, _, similarity in find_passages(pa.array([text]), BenchmarkIndex(list(range(24)), items))}
+        assert found == pytest.approx(_all_windows(text, items))
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     docs = spark.createDataFrame([(1, "a b c d e f g")], none.schema)
