@@ -20,9 +20,9 @@ from gridlens.llm.stages import map_batches
 from gridlens.llm.words import text_blocks
 
 #: Elements whose content is code or data, never text.
-CODE = frozenset("script style noscript template svg math iframe object canvas audio video select textarea title".split())
+CODE = frozenset("script style noscript template svg annotation annotation-xml iframe object canvas audio video select textarea title".split())
 #: Elements that hold something other than the article.
-ASIDES = frozenset("nav aside footer form dialog menu button".split())
+ASIDES = frozenset("nav aside footer dialog menu button".split())
 #: Elements that have no end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that start a block of text of their own.
@@ -48,9 +48,13 @@ COMMENT_WORDS = frozenset("comment comments disqus replies respond".split())
 HIGH_SHARE = 0.2
 #: Points of a marked element's text, about two long paragraphs, from which it can be the article.
 ARTICLE_POINTS = 8
+#: Points from which a marked element inside the article is part of it: about one long paragraph.
+PART_POINTS = 4
+#: Elements whose pieces may be named for what the text is about.
+VERBATIM = frozenset("pre code".split())
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", re.S)
-_NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)(?:hidden(?=[\s=]|$)|aria-hidden\s*=\s*["']?true|style\s*=\s*["'][^"']*display\s*:\s*none)""", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -61,9 +65,18 @@ def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
     return bool(attributes) and tag not in ("html", "body", "article", "main") and bool(_HIDDEN.search(attributes))
 
 
-def _marks(attributes: str) -> set[str]:
-    """The words in an element's names that say it is not the article."""
-    return {word.lower() for names in _NAMES.findall(attributes) for word in _WORD.findall("".join(names))} & ASIDE_WORDS
+def _marks(attributes: str, titled: bool) -> set[str]:
+    """The words in an element's names that say it is not the article.
+
+    Where the element may be ``titled``, its id can come from a heading, such as
+    "related-work"; then it counts only if it consists of such words.
+    """
+    found: set[str] = set()
+    for kind, *names in _NAMES.findall(attributes):
+        words = {word.lower() for word in _WORD.findall("".join(names))}
+        if not titled or kind.lower() != "id" or words <= ASIDE_WORDS:
+            found |= words & ASIDE_WORDS
+    return found
 
 
 class _Page:
@@ -122,9 +135,15 @@ class _Page:
         above = self._open[-1]
         self.parent.append(above)
         self.tag.append(tag)
-        marks = _marks(attributes) if attributes and tag not in ("html", "body") else set()
+        inside = self.in_article[above] or any(self.tag[i] in VERBATIM for i in self._open[-3:])
+        inline = tag not in BLOCKS and "-" not in tag
+        # Names of headings, and of pieces of a line inside the article, say what the text is about.
+        named = attributes and tag not in ("html", "body") and tag not in HEADINGS and not (inline and inside)
+        marks = _marks(attributes, inside or tag == "section") if named else set()
+        if tag == "form":  # some pages are a single form
+            marks.add(tag)
         # A marked piece of a line can't be a wrapper; custom elements, with a hyphen in their name, can.
-        inline = bool(marks) and tag not in BLOCKS and "-" not in tag
+        inline &= bool(marks)
         self.dropped.append(self.dropped[above] or inline or _is_aside(tag, attributes, self.in_article[above]))
         self.marks.append(marks)
         self._fresh |= bool(marks) and not inline
@@ -164,7 +183,8 @@ def _own_points(text: str, links: int) -> float:
 def _without_marked(page: _Page, blocks: list[tuple[int, str, int]]) -> list[tuple[int, str, int]]:
     """Leave out the blocks in marked elements, unless the element is a wrapper that holds the article.
 
-    That is one with most of the text in the page's article and main elements, or most of all text.
+    That is one with most of the text in the page's article and main elements, or
+    most of all text.  Inside these elements a part with some running text of its own stays too.
     """
     n = len(page.tag)
     article = [False] * n  # inside an article or main element that isn't a comment
@@ -186,7 +206,8 @@ def _without_marked(page: _Page, blocks: list[tuple[int, str, int]]) -> list[tup
         in_articles[page.parent[i]] += in_articles[i]
     dropped = comments
     for i in range(1, n):
-        wrapper = genuine[i] and in_articles[i] > in_articles[0] / 2 or holds[i] > max(ARTICLE_POINTS, holds[0] / 2)
+        wrapper = (genuine[i] and in_articles[i] > in_articles[0] / 2 or holds[i] > max(ARTICLE_POINTS, holds[0] / 2)
+                   or article[page.parent[i]] and holds[i] >= PART_POINTS)
         dropped[i] |= dropped[page.parent[i]] or bool(page.marks[i]) and page.tag[i] not in ("article", "main") and not wrapper
     return [block for block in blocks if not dropped[block[0]]]
 

@@ -39,6 +39,28 @@ def test_marked_wrapper_of_the_article_is_kept(page):
     assert main_text(page.format(f"<p>{text}" * 4, f"<p>No, {text}" * 40)) == "\n\n".join([text] * 4)
 
 
+TEXT = "A sentence, with a comma, that is long enough to look like an article's paragraph."
+
+
+@pytest.mark.parametrize(("page", "part"), [
+    ('<article>{0}<pre><code>x = 1 <span class="token comment"># why, though</span></code></pre>{0}</article>', "x = 1 # why, though"),
+    ('<div>{0}<pre><span class="comment"># why</span> x</pre>{0}</div>', "# why x"),
+    ('<article>{0}<h2 id="related-work">Related work</h2>{0}</article>', "Related work"),
+    ('<div>{0}<h3 id="Social_structure">Social structure</h3>{0}</div>', "Social structure"),
+    ('<article>{0}<section id="search-algorithms"><p>Short, too.</p></section>{0}</article>', "Short, too."),
+    ('<div>{0}<section id="search-algorithms"><p>Short, too.</p></section>{0}</div>', "Short, too."),
+    ('<form action="/"><div class="menu"><a href="/">Home</a></div><article>{0}<p>End.</p>{0}</article><input></form>', "End."),
+    ('<article>{0}<p>Here <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> holds.</p>{0}</article>', "Here x=2 holds.")])
+def test_names_and_wrappers_of_article_text_are_harmless(page, part):
+    paragraphs = f"<p>{TEXT}</p>" * 4
+    assert main_text(page.format(paragraphs)).split("\n\n") == [TEXT] * 4 + [part] + [TEXT] * 4
+
+
+def test_boxes_inside_the_article_still_go():
+    boxes = '<div class="newsletter"><p>Sign up, please.</p></div><form><p>Your name</p></form><div id="share"><a href="/">Tweet</a></div>'
+    assert main_text(f"<article>{f'<p>{TEXT}</p>' * 3}{boxes}<div id=comments>{f'<p>{TEXT}</p>' * 30}</div></article>").split("\n\n") == [TEXT] * 3
+
+
 @pytest.mark.parametrize("page", ["<article>{}{}</article>", "<body>{}{}</body>", "<div><div>{}</div><div>{}</div></div>"])
 def test_sections_in_wrappers_of_their_own_are_all_kept(page):
     text = "A sentence, with a comma, that is long enough to look like an article's paragraph."
