@@ -32,8 +32,6 @@ MARKER = "▁"
 THREADS = 2
 #: Words whose tokens a task remembers before it starts anew; each takes about 250 bytes.
 REMEMBERED_WORDS = 400_000
-#: Texts of each task on which the rebuilt tokenizer is compared with the original library.
-VERIFIED_TEXTS = 20
 
 # Field numbers and values of SentencePiece's public model format.
 _PIECES, _TRAINER, _NORMALIZER = 1, 2, 3
@@ -111,31 +109,40 @@ def rebuild_tokenizer(model: bytes) -> Tokenizer:
     return tokenizer
 
 
+class ParityError(ValueError):
+    """The rebuilt tokenizer and the model's own library disagree about a text."""
+
+
 class Encoder:
     """A rebuilt tokenizer that encodes every distinct word once.
 
     That is exact as long as no piece reaches from a word over the marker that
-    starts the next one; otherwise each text counts as one word.
+    starts the next one; otherwise each text counts as one word.  Each new word
+    is also encoded with the ``sentencepiece`` library, and both must agree.
     """
 
     def __init__(self, model: bytes):
         os.environ.setdefault("RAYON_NUM_THREADS", str(THREADS))
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "true")
         self._words = rebuild_tokenizer(model)
+        self._original = sentencepiece.SentencePieceProcessor(model_proto=model)
         self._normalize = self._words.normalizer.normalize_str
         if self._normalize("a  b\u00a0\ufb01 ") == f"{MARKER}a{MARKER}{MARKER}b\u00a0\ufb01{MARKER}":
             # The normaliser does no more than mark spaces, which Python does faster.
             self._normalize = lambda text: MARKER + text.replace(" ", MARKER)
+        self._prefixed = self._normalize("a").startswith(MARKER)
+        # The original library must be able to read a single word as it stands inside a text.
+        readable = self._prefixed or self._normalize(" a").startswith(MARKER)
         # Texts are normalised as a whole, before they are cut into words.
         self._words.normalizer = normalizers.Sequence([])
-        apart = not any(MARKER in piece.lstrip(MARKER) for piece in self._words.get_vocab())
+        apart = readable and not any(MARKER in piece.lstrip(MARKER) for piece in self._words.get_vocab())
         self._split = re.compile(f"{MARKER}*[^{MARKER}]+|{MARKER}+" if apart else r"(?s).+").findall
         self._known: dict[str, bytes] = {}  # a word's tokens as 32-bit integers
 
         # What each token stands for, as bytes: byte tokens may be parts of a character.
         self._bytes = pa.array([bytes([int(p[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", p) else p.replace(MARKER, " ").encode()
                                 for p, _ in sorted(self._words.get_vocab().items(), key=lambda item: item[1])], pa.binary())
-        if self._normalize("a").startswith(MARKER):
+        if self._prefixed:
             # A text's first token loses the space that encoding put there; such tokens follow the ordinary ones.
             first = [b.removeprefix(b" ") for b in self._bytes.to_pylist()]
             self._bytes = pa.concat_arrays([self._bytes, pa.array(first, pa.binary())])
@@ -150,6 +157,7 @@ class Encoder:
             self._known.clear()
         new = [w for w in distinct if w not in self._known]
         found = self._words.encode_batch_fast(new, add_special_tokens=False)
+        self._verify(new, [e.ids for e in found])
         self._known.update(zip(new, (array("i", e.ids).tobytes() for e in found), strict=True))
 
         place = dict(zip(distinct, range(len(distinct)), strict=True))
@@ -164,6 +172,16 @@ class Encoder:
         bounds = ends[np.concatenate([[0], np.cumsum([len(w) for w in split], dtype=np.int64)])]
         return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values, pa.int32()))
 
+    def _verify(self, words: list[str], tokens: list[list[int]]) -> None:
+        """Compare words with the original library, which puts the first marker of a text there itself."""
+        skip = 1 if self._prefixed else 0
+        expected = self._original.encode([w[skip:].replace(MARKER, " ") for w in words], num_threads=THREADS)
+        if skip and MARKER in words:  # a single space at a text's end; no text consists of this marker alone
+            expected[words.index(MARKER)] = self._original.encode("a ")[len(self._original.encode("a")):]
+        if expected != tokens:
+            wrong = next(w for w, a, b in zip(words, expected, tokens, strict=True) if a != b)
+            raise ParityError(f"the rebuilt tokenizer differs from the model's own library on {wrong!r}")
+
     def forget(self) -> None:
         """Free the remembered words; a Python worker outlives its task."""
         self._known.clear()
@@ -177,8 +195,8 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def _loaded(model: bytes) -> tuple[Encoder, sentencepiece.SentencePieceProcessor]:
-    return Encoder(model), sentencepiece.SentencePieceProcessor(model_proto=model)
+def _loaded(model: bytes) -> Encoder:
+    return Encoder(model)
 
 
 def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
@@ -187,24 +205,18 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
     Returns ``doc_id``, ``tokens``, ``n_tokens`` and ``restored``, true when
     decoding gives exactly the text.  Missing and empty texts have no tokens and
     count as restored.  ``model_path`` is a file of the machine that starts the
-    job; its content goes to the executors.  A task fails if the first texts it
-    reads are encoded differently from how ``sentencepiece`` does it.
+    job; its content goes to the executors.  A task fails if any word is encoded
+    differently from how ``sentencepiece`` does it.
     """
     with open(model_path, "rb") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, original = _loaded(model.value)
-        unverified = VERIFIED_TEXTS
+        encoder = _loaded(model.value)
         for whole in batches:
             for batch in text_blocks(whole, "text", 1 << 20):
                 column = batch.column("text").fill_null("")
-                texts = column.to_pylist()
-                tokens = encoder.encode(texts)
-                first = texts[:unverified]
-                if first and original.encode(first) != tokens[:len(first)].to_pylist():
-                    raise ValueError("the rebuilt tokenizer differs from the model's own library")
-                unverified -= len(first)
+                tokens = encoder.encode(column.to_pylist())
                 restored = pc.equal(encoder.decode(tokens), column.cast(pa.binary()))
                 yield pa.record_batch([batch.column("doc_id"), tokens, pc.list_value_length(tokens).cast(pa.int64()), restored],
                                       names=["doc_id", "tokens", "n_tokens", "restored"])

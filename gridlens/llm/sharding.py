@@ -25,6 +25,13 @@ MOST_ROWS = 2_000_000
 OVERFULL = 2
 
 
+def _cuts_up_to(key: Column, cuts: Column, most: int) -> Column:
+    """How many of the sorted ``cuts`` are not above ``key``; there are at most ``most``, and halving finds the place."""
+    steps = [F.lit(1 << bit) for bit in reversed(range(most.bit_length()))]
+    # A place beyond the last cut is null, which is no reason to go on.
+    return F.aggregate(F.array(*steps), F.lit(0), lambda at, step: at + F.when(F.get(cuts, at + step - 1) <= key, step).otherwise(0))
+
+
 def _cut(records: DataFrame, plan: DataFrame, into: str) -> DataFrame:
     """Number the parts of each range that ``plan`` (``range``, ``parts``, ``bytes``) wants cut.
 
@@ -38,7 +45,8 @@ def _cut(records: DataFrame, plan: DataFrame, into: str) -> DataFrame:
     boundaries = (samples.groupBy("range", "parts").agg(F.sort_array(F.collect_list("key")).alias("keys"))
                   .select("range", F.transform(F.sequence(F.lit(1), F.col("parts") - 1), lambda i: F.element_at(
                       "keys", F.greatest(F.lit(1), (i * F.size("keys") / F.col("parts")).cast("int")))).alias("cuts")))
-    below = F.size(F.filter("cuts", lambda cut: cut <= F.col("key")))
+    most = plan.agg(F.max("parts")).first()[0] or 1
+    below = _cuts_up_to(F.col("key"), F.col("cuts"), most)
     return records.join(F.broadcast(boundaries), "range", "left").withColumn(
         into, F.when(F.col("cuts").isNull(), 0).otherwise(below)).drop("cuts")
 

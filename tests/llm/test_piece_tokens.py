@@ -5,7 +5,7 @@ import struct
 import pytest
 import sentencepiece
 
-from gridlens.llm.piece_tokens import Encoder, encode_documents, rebuild_tokenizer
+from gridlens.llm.piece_tokens import Encoder, ParityError, encode_documents, rebuild_tokenizer
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 ODD_TEXTS = ["", " ", "   a", " a  b   ", "\n\n\t x", "<s> </s> <unk> <0x0A>", "日本語 テスト", "🤖🤖 ok", "a" * 500, " " * 50 + "x",
@@ -52,6 +52,16 @@ def test_unigram_models_too(fallback):
     assert Encoder(model).encode(texts).to_pylist() == original.encode(texts)
 
 
+def test_a_word_that_differs_from_the_original_library_is_refused():
+    with open(MODEL, "rb") as file:
+        encoder = Encoder(file.read())
+    encoder.encode(["plain words"] * 50)
+    encoder._words.add_tokens(["odd"])
+    encoder.encode(["plain words"])
+    with pytest.raises(ParityError, match="odd"):
+        encoder.encode(["plain words", "an odd word"])
+
+
 def test_documents(spark):
     rows = [(1, "some text", 5), (1, "some text", 5), (None, None, 6), (3, "", 7), (4, "ok " * 40_000, 8)]
     found = encode_documents(spark.createDataFrame(rows, "doc_id long, text string, tokens int"), MODEL).collect()

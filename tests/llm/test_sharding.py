@@ -22,6 +22,13 @@ def test_shards_are_even_and_slots_have_no_gaps(spark, monkeypatch, most_rows):
         assert sorted(r.slot for r in found if r.shard == shard) == list(range(sum(r.shard == shard for r in found)))
 
 
+@pytest.mark.parametrize("n", [0, 1, 2, 7, 8, 100])
+def test_place_among_cuts(spark, n):
+    cuts = sorted(random.Random(n).choices(range(60), k=n))
+    found = spark.range(-1, 62).select("id", sharding._cuts_up_to(F.col("id"), F.array(*map(F.lit, cuts)).cast("array<long>"), max(1, n)).alias("below"))
+    assert all(r.below == sum(c <= r.id for c in cuts) for r in found.collect())
+
+
 def test_documents_with_missing_texts_and_ids(spark, tmp_path):
     rows = [(None, None), (None, None), (1, ""), (2, "é" * 9)]
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
