@@ -32,6 +32,8 @@ MARKER = "▁"
 THREADS = 2
 #: Words whose tokens a task remembers before it starts anew; each takes about 250 bytes.
 REMEMBERED_WORDS = 400_000
+#: New words that the original library encodes in one text, to compare them with the rebuilt tokenizer's.
+VERIFIED_TOGETHER = 256
 
 # Field numbers and values of SentencePiece's public model format.
 _PIECES, _TRAINER, _NORMALIZER = 1, 2, 3
@@ -135,8 +137,8 @@ class Encoder:
         readable = self._prefixed or self._normalize(" a").startswith(MARKER)
         # Texts are normalised as a whole, before they are cut into words.
         self._words.normalizer = normalizers.Sequence([])
-        apart = readable and not any(MARKER in piece.lstrip(MARKER) for piece in self._words.get_vocab())
-        self._split = re.compile(f"{MARKER}*[^{MARKER}]+|{MARKER}+" if apart else r"(?s).+").findall
+        self._apart = readable and not any(MARKER in piece.lstrip(MARKER) for piece in self._words.get_vocab())
+        self._split = re.compile(f"{MARKER}*[^{MARKER}]+|{MARKER}+" if self._apart else r"(?s).+").findall
         self._known: dict[str, bytes] = {}  # a word's tokens as 32-bit integers
 
         # What each token stands for, as bytes: byte tokens may be parts of a character.
@@ -157,8 +159,9 @@ class Encoder:
             self._known.clear()
         new = [w for w in distinct if w not in self._known]
         found = self._words.encode_batch_fast(new, add_special_tokens=False)
-        self._verify(new, [e.ids for e in found])
-        self._known.update(zip(new, (array("i", e.ids).tobytes() for e in found), strict=True))
+        ids = [e.ids for e in found]
+        self._verify(new, ids)
+        self._known.update(zip(new, (array("i", i).tobytes() for i in ids), strict=True))
 
         place = dict(zip(distinct, range(len(distinct)), strict=True))
         word = np.fromiter(map(place.__getitem__, words), np.int64, len(words))
@@ -173,14 +176,24 @@ class Encoder:
         return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values, pa.int32()))
 
     def _verify(self, words: list[str], tokens: list[list[int]]) -> None:
-        """Compare words with the original library, which puts the first marker of a text there itself."""
+        """Compare words with the original library, many in one text where they can't influence each other."""
+        together, alone = [], []
+        for i, word in enumerate(words):
+            (together if self._apart and word[0] == MARKER != word[-1] else alone).append(i)
+        groups = [together[i:i + VERIFIED_TOGETHER] for i in range(0, len(together), VERIFIED_TOGETHER)] + [[i] for i in alone]
+        for group, expected in zip(groups, self._encode_originally(["".join([words[i] for i in g]) for g in groups]), strict=True):
+            if expected != list(chain.from_iterable([tokens[i] for i in group])):
+                single = self._encode_originally([words[i] for i in group])
+                wrong = [words[i] for i, found in zip(group, single, strict=True) if found != tokens[i]]
+                raise ParityError(f"the rebuilt tokenizer differs from the model's own library on {wrong[:3]}")
+
+    def _encode_originally(self, marked: list[str]) -> list[list[int]]:
+        """Tokens of normalised texts by the original library, which puts a text's first marker there itself."""
         skip = 1 if self._prefixed else 0
-        expected = self._original.encode([w[skip:].replace(MARKER, " ") for w in words], num_threads=THREADS)
-        if skip and MARKER in words:  # a single space at a text's end; no text consists of this marker alone
-            expected[words.index(MARKER)] = self._original.encode("a ")[len(self._original.encode("a")):]
-        if expected != tokens:
-            wrong = next(w for w, a, b in zip(words, expected, tokens, strict=True) if a != b)
-            raise ParityError(f"the rebuilt tokenizer differs from the model's own library on {wrong!r}")
+        found = self._original.encode([text[skip:].replace(MARKER, " ") for text in marked], num_threads=THREADS)
+        if skip and MARKER in marked:  # a space at a text's end: no text consists of this marker alone
+            found[marked.index(MARKER)] = self._original.encode("a ")[len(self._original.encode("a")):]
+        return found
 
     def forget(self) -> None:
         """Free the remembered words; a Python worker outlives its task."""
