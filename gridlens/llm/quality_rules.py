@@ -12,13 +12,15 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridlens.llm.stages import Stage, map_batches
-from gridlens.llm.statistics import COUNTS, count_text, document_statistics, one_label
-from gridlens.llm.words import text_blocks
+from gridlens.llm.statistics import COUNTS, document_statistics, one_label, with_statistics
+from gridlens.sources.runtime import ship_package
 
 #: A text with fewer words is rejected.
 LEAST_WORDS = 50
@@ -178,14 +180,22 @@ def judge_statistics(statistics: DataFrame, model: Trees) -> DataFrame:
     return map_batches(statistics, judge, f"{kinds}, base_failed boolean, probability double, kept boolean")
 
 
-def keep_good_documents(docs: DataFrame, model: Trees) -> DataFrame:
-    """The rows of ``docs`` that pass, with all their columns; missing and empty texts are rejected."""
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in text_blocks(whole, "text"):
-                yield batch.filter(pa.array(_verdict(count_text(batch.column("text")), model)["kept"]))
+def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that pass rules learned from ``labels``, with all their columns.
 
-    return map_batches(docs, keep, docs.schema)
+    Missing and empty texts are rejected.  Texts are counted once: the counts are
+    written beside them, for training and for the verdicts.
+    """
+    column = "text statistics"
+    counted = Stage("quality-filter").keep(with_statistics(docs, column))
+    model = train_rules(counted.select(F.col("doc_id").cast("long").alias("doc_id"), f"`{column}`.*"), labels)
+    ship_package(docs.sparkSession)
+
+    @F.pandas_udf(T.BooleanType())
+    def kept(counts: pd.DataFrame) -> pd.Series:
+        return pd.Series(_verdict({k: counts[k].to_numpy() for k in COUNTS}, model)["kept"])
+
+    return counted.filter(kept(F.col(column))).select(*docs.columns)
 
 
 def rule_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:

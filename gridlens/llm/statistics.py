@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridlens.llm.stages import map_batches
 from gridlens.llm.words import hash_spans, mix, split_words, text_blocks
@@ -120,6 +121,18 @@ def document_statistics(docs: DataFrame) -> DataFrame:
                        "doc_id long, " + ", ".join(f"{name} long" for name in COUNTS))
 
 
+def with_statistics(docs: DataFrame, column: str) -> DataFrame:
+    """``docs`` with all of ``COUNTS`` in a struct ``column`` beside its own columns."""
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in text_blocks(whole, "text"):
+                counts = pa.StructArray.from_arrays([pa.array(c) for c in count_text(batch.column("text")).values()], list(COUNTS))
+                yield pa.RecordBatch.from_arrays([*batch.columns, counts], [*batch.schema.names, column])
+
+    counts = T.StructType([T.StructField(name, T.LongType()) for name in COUNTS])
+    return map_batches(docs, describe, T.StructType([*docs.schema.fields, T.StructField(column, counts)]))
+
+
 def one_label(labels: DataFrame) -> DataFrame:
     """``doc_id`` and ``label`` (0 or 1) of the documents whose quality marks agree."""
     return (labels.filter("doc_id is not null and quality in (0, 1)").groupBy(F.col("doc_id").cast("long").alias("doc_id"))

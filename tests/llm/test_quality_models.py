@@ -63,7 +63,7 @@ def test_filter_keeps_rows_and_columns(spark):
     rows = [(i, t, 1) for i, t in enumerate(prose)] + [(None, prose[0], 2), (50, None, 3), (51, "", 3), (52, "same words " * 60, 3)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, kept int")
     everything = quality_rules.train(np.zeros((0, len(quality_rules.FEATURES))), np.zeros(0), list(quality_rules.FEATURES.values()))
-    out = quality_rules.keep_good_documents(docs, everything)
+    out = quality_rules.keep_good_documents(docs, spark.createDataFrame([], "doc_id long, quality int"))
     assert out.schema == docs.schema
     assert sorted(map(tuple, out.collect()), key=str) == sorted(rows[:31], key=str)
     statistics = document_statistics(docs)
