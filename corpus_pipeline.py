@@ -14,16 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from gridlens.llm.decontamination import without_benchmark_passages
 from gridlens.llm.near_duplicates import one_of_each_group
 from gridlens.llm.piece_tokens import encode_documents
-from gridlens.llm.quality_rules import keep_good_documents, train_rules
+from gridlens.llm.quality_rules import keep_good_documents
 from gridlens.llm.secret_scan import redact_secrets
 from gridlens.llm.stages import Stage
-from gridlens.llm.statistics import document_statistics
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    statistics = Stage("pipeline-statistics").keep(document_statistics(docs))
-    return keep_good_documents(docs, train_rules(statistics, spark.read.parquet(f"{sf_dir}/labels.parquet")))
+    return keep_good_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
