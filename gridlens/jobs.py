@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.plans import (
-    aliases, analytics, catalogs, compaction, declared_checks, ingest, levels, measurements, overlaps, prices, quality, snapshots, staging, totals,
+    aliases, analytics, catalogs, compaction, declared_checks, ingest, levels, measurements, outlook, overlaps, prices, quality, snapshots, staging, totals,
     withdrawal,
 )
 from gridlens.plans.build import DEFAULT_AS_OF, WarehouseBuild
@@ -384,6 +384,17 @@ def series_level_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
     return levels.series_level_shifts(build.generation_measurements(), build.balance_measurements(), build.market_measurements())
 
 
+def renewable_share_vintages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the published renewable share of each month moved as later loads corrected it."""
+    build = _build(spark, source_dir, "share_vintages")
+    return outlook.renewable_share_vintages(build.stg_generation(), build.ref_technology(), build.dim_technology())
+
+
+def monthly_generation_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The next twelve months of each technology's generation, and the same forecast for the last known year."""
+    return outlook.monthly_generation_forecast(_build(spark, source_dir, "generation_forecast").monthly_generation_mix())
+
+
 # -- checks -----------------------------------------------------------------------
 
 def check_source_freshness(spark: SparkSession, source_dir: str,

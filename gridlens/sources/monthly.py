@@ -33,7 +33,7 @@ class MonthlyTable:
     def versions(self) -> int:
         return len([p for p in storage.list_children(self.spark, f"{self.root}/months") if storage.is_complete_table(self.spark, p)])
 
-    def _months(self) -> dict[str, int]:
+    def months(self) -> dict[str, int]:
         """Version by month; months number a few hundred, whatever the size of the table."""
         version = self.versions() - 1
         if version < 0:
