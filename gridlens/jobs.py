@@ -149,12 +149,14 @@ def monthly_renewable_vs_price(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def build_generation_mix_from_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
-    """From the raw logs, build and write every table the generation mix needs; return the mart."""
+    """From the raw logs, build, write and check every table the generation mix needs; return the mart."""
     build = _build(spark, source_dir, "generation_mix_run")
     build.run_steps([build.stg_generation, build.stg_balance, build.dim_date])
     build.run_steps([build.technology_snapshot, build.generation_measurements])
     build.run_steps([build.dim_technology, build.fct_generation])
-    return build.monthly_generation_mix()
+    mart = build.monthly_generation_mix()
+    build.failed_checks()
+    return mart
 
 
 def build_balance_region_from_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -473,7 +475,7 @@ def check_contract(spark: SparkSession, source_dir: str) -> DataFrame:
     build.build_silver()
     build.build_gold()
     names = [n for n in schemas.TABLE_SCHEMAS if n != "measurement_rejects"]
-    return quality.contract_report(spark, {n: getattr(build, n)() for n in names},
+    return quality.contract_report(spark, {n: build.stored_table(n) for n in names},
                                    schemas.TABLE_SCHEMAS)
 
 

@@ -329,6 +329,20 @@ class WarehouseBuild:
             self._tables[name].createOrReplaceTempView(name)
         return names
 
+    def failed_checks(self) -> DataFrame:
+        """Run the declared checks on the tables published so far; failures are written beside them."""
+        tables = {name: table for name, table in self._tables.items() if name in declared_checks.MODELS}
+        path = storage.write_table(declared_checks.failed_checks(tables), self.path("failed_checks"), reuse_complete=True)
+        return self.spark.read.parquet(path)
+
+    def stored_table(self, name: str) -> DataFrame:
+        """A table of this run with the columns and types that its files have, whatever its contract says."""
+        stored, parts = self.spark.read.parquet(self.path(name)), _PARTITION.get(name, [])
+        columns = [c for c in stored.columns if c not in parts]
+        for part in parts:  # kept in folder names, and so read last
+            columns.insert(schemas.TABLE_SCHEMAS[name].fieldNames().index(part), part)
+        return stored.select(*columns)
+
     # -- reports ---------------------------------------------------------
     def logs(self) -> dict[str, DataFrame]:
         """The three response logs by table name."""

@@ -45,7 +45,7 @@ def unique_columns(tables: Mapping[str, DataFrame]) -> list[tuple[str, str]]:
     """(table, column) pairs whose values may not repeat."""
     first = [(name, df.columns[0]) for name, df in tables.items()
              if name.startswith(("ref_", "dim_", "fct_", "monthly_")) or name.endswith("_measurements")]
-    more = [("ref_energy_category", "energy_category_name")]
+    more = [("ref_energy_category", "energy_category_name")] if "ref_energy_category" in tables else []
     return first + more + [(name, "scd_id") for name in tables if name.endswith("_history_replay")]
 
 
@@ -70,5 +70,14 @@ def check_model_keys_and_values(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     found = [failing(m, c, "unique", "error", counted(m, c, tables[m]).filter("records > 1")) for m, c in unique_columns(tables)]
     found += [failing(m, c, "accepted_values", severity, counted(m, c, tables[m].filter(~F.col(c).isin(listed))))
-              for m, c, listed, severity in ACCEPTED_VALUES]
+              for m, c, listed, severity in ACCEPTED_VALUES if m in tables]
     return reduce(DataFrame.unionByName, found)
+
+
+def failed_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Declared checks that fail on some of the published tables: table, column, rule, number of rows and severity."""
+    columns = ["model_name", "column_name", "rule", "records", "severity"]
+    nulls = check_model_not_null(tables).filter("failures > 0").select(
+        "model_name", "column_name", F.lit("not_null").alias("rule"), F.col("failures").alias("records"), F.lit("error").alias("severity"))
+    values = check_model_keys_and_values(tables).groupBy("model_name", "column_name", "rule", "severity").agg(F.sum("records").alias("records"))
+    return nulls.select(*columns).unionByName(values.select(*columns))
