@@ -7,14 +7,14 @@ is everything reachable over links.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.llm.components import UnionFind, connected_components
+from gridlens.llm.components import connected_components
 from gridlens.llm.stages import Stage, map_batches
 from gridlens.llm.superminhash import signatures
 from gridlens.llm.words import mix, shingles, split_words, text_blocks
@@ -24,8 +24,13 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 #: 32 bands of 4 slots: a pair at the threshold shares no band once in 190,000 times.
 BANDS, BAND_SLOTS = 32, 4
-#: Documents of one candidate cluster that are compared with each other or with as many others in one task.
-BLOCK_DOCUMENTS = 256
+#: A candidate cluster with more documents or shingles than this is compared in several blocks.
+BLOCK_DOCUMENTS, BLOCK_SHINGLES = 256, 2_000_000
+#: Slots that two signatures of 128 must share before texts of a large cluster meet; a pair at the threshold shares 96,
+#: and fewer than 68 once in 30 million times.
+LEAST_SHARED_SLOTS = 68
+#: Signatures that one task compares with each other or with as many others.
+BLOCK_SIGNATURES = 2048
 
 
 def _sets(texts: pa.Array) -> list[np.ndarray]:
@@ -59,8 +64,10 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(
                 [batch.column("doc_id"), batch.column("row_key"), pa.array(sizes, pa.int64()),
                  pa.array(digests[:, 0]), pa.array(digests[:, 1]),
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array(filled))],
-                names=["doc_id", "row_key", "n_shingles", "set_a", "set_b", "bands"])
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(filled)),
+                 # The lowest byte of a rank is random, so different ranks rarely agree in it.
+                 pa.array([row.tobytes() for row in ranks.astype(np.uint8)], pa.binary())],
+                names=["doc_id", "row_key", "n_shingles", "set_a", "set_b", "bands", "slots"])
 
 
 def _common(mine: np.ndarray, bounds: np.ndarray, holders: np.ndarray, documents: int) -> np.ndarray:
@@ -80,12 +87,31 @@ def _common(mine: np.ndarray, bounds: np.ndarray, holders: np.ndarray, documents
     return out
 
 
+def _linked(nodes: np.ndarray, similar: Callable[[int, np.ndarray], np.ndarray]) -> pa.Table:
+    """A link from each node to one node of its group, where ``similar(i, others)`` tells which others node ``i`` matches.
+
+    A node is compared only with those that no group has reached yet.  When
+    all resemble the first one, they meet it and nobody else.
+    """
+    reached_by = np.arange(len(nodes))
+    waiting = np.arange(len(nodes))
+    while len(waiting):
+        first, waiting = waiting[0], waiting[1:]
+        open_nodes = [first]
+        while open_nodes and len(waiting):
+            match = similar(open_nodes.pop(), waiting)
+            reached_by[waiting[match]] = first
+            open_nodes.extend(waiting[match])
+            waiting = waiting[~match]
+    moved = reached_by != np.arange(len(nodes))
+    return pa.table({"a": pa.array(nodes[moved], pa.int64()), "b": pa.array(nodes[reached_by[moved]], pa.int64())})
+
+
 def _verify(table: pa.Table) -> pa.Table:
-    """Link the documents of one block, or of two blocks, whose full sets are similar enough.
+    """Link the documents of a block whose full sets are similar enough.
 
     Intersections are counted through an inverted list of the shingles, one
-    document against all others, so no pair is ever written out.  Each linked
-    document is returned once, beside the smallest that it reaches.
+    document against all others, so no pair is ever written out.
     """
     table = table.combine_chunks()
     sets = [s for batch in table.to_batches() for block in text_blocks(batch, "text") for s in _sets(block.column("text"))]
@@ -94,27 +120,85 @@ def _verify(table: pa.Table) -> pa.Table:
     same = (digests[:, 0] == table.column("set_a").to_numpy()) & (digests[:, 1] == table.column("set_b").to_numpy())
     nodes, rows = np.unique(np.where(same, table.column("node").to_numpy(), -1), return_index=True)
     nodes, rows = nodes[nodes >= 0], rows[nodes >= 0]
-    part = table.column("part").to_numpy()[rows]
-    across = table.column("left")[0].as_py() != table.column("right")[0].as_py()
+    if len(nodes) < 2:
+        return _linked(nodes[:0], lambda i, others: others)
     sizes = np.array([len(sets[r]) for r in rows])
-    linked = UnionFind()
-    if len(nodes) > 1:
-        member = np.repeat(np.arange(len(nodes)), sizes)
-        _, shingle = np.unique(np.concatenate([sets[r] for r in rows]), return_inverse=True)
-        order = np.argsort(shingle, kind="stable")
-        holders = member[order]
-        bounds = np.concatenate([[0], np.cumsum(np.bincount(shingle))])
-        own = np.concatenate([[0], np.cumsum(sizes)])
-        for i in range(len(nodes)):
-            common = _common(shingle[own[i]:own[i + 1]], bounds, holders, len(nodes))
-            similar = 100 * common >= MIN_PERCENT * (sizes + sizes[i] - common)
-            similar[:i + 1] = False
-            if across:
-                similar &= part != part[i]
-            for j in np.flatnonzero(similar):
-                linked.union(int(nodes[i]), int(nodes[j]))
-    pairs = [(x, r) for x in linked.parent if (r := linked.find(x)) != x]
-    return pa.table({"a": pa.array([p[0] for p in pairs], pa.int64()), "b": pa.array([p[1] for p in pairs], pa.int64())})
+    member = np.repeat(np.arange(len(nodes)), sizes)
+    _, shingle = np.unique(np.concatenate([sets[r] for r in rows]), return_inverse=True)
+    holders = member[np.argsort(shingle, kind="stable")]
+    bounds = np.concatenate([[0], np.cumsum(np.bincount(shingle))])
+    own = np.concatenate([[0], np.cumsum(sizes)])
+
+    def similar(i: int, others: np.ndarray) -> np.ndarray:
+        common = _common(shingle[own[i]:own[i + 1]], bounds, holders, len(nodes))[others]
+        return 100 * common >= MIN_PERCENT * (sizes[others] + sizes[i] - common)
+
+    return _linked(nodes, similar)
+
+
+def _compare_signatures(table: pa.Table) -> pa.Table:
+    """Link the documents of a block whose signatures share enough slots."""
+    slots = np.frombuffer(b"".join(table.column("slots").to_pylist()), np.uint8).reshape(table.num_rows, -1)
+    return _linked(table.column("node").to_numpy(),
+                   lambda i, others: np.count_nonzero(slots[others] == slots[i], axis=1) >= LEAST_SHARED_SLOTS)
+
+
+def _clusters(links: DataFrame, stage: Stage) -> DataFrame:
+    """Every linked ``node`` with the smallest of its cluster, ``root``, which has a row as well."""
+    found = connected_components(links, stage)
+    return found.unionByName(found.select(F.col("root").alias("node"), "root").distinct())
+
+
+def _part(first: Column, parts: Column) -> Column:
+    return (first + F.pmod(F.xxhash64("node"), parts)).cast("int")
+
+
+def _blocks_needed(documents: Column, shingles_held: Column) -> Column:
+    return F.ceil(F.greatest(documents / BLOCK_DOCUMENTS, shingles_held / BLOCK_SHINGLES)).cast("int")
+
+
+def _take_apart(members: DataFrame, stage: Stage) -> DataFrame:
+    """Split large clusters into those of documents with similar signatures.
+
+    Pages of one template share bands by chance and chain up to one cluster;
+    128 bytes a page tell them apart before any text is read.
+    """
+    parts = members.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_SIGNATURES).cast("int").alias("parts"))
+    pairs = (members.join(parts, "root").withColumn("part", _part(F.lit(0), F.col("parts")))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+             .select("root", "node", "slots", F.least("part", "other").alias("left"), F.greatest("part", "other").alias("right")))
+    return _clusters(pairs.groupBy("root", "left", "right").applyInArrow(_compare_signatures, "a long, b long"), stage)
+
+
+def _verified_links(members: DataFrame, texts: DataFrame, stage: Stage) -> DataFrame:
+    """Links between the documents of each cluster, confirmed on their full sets; enough of them to connect every group.
+
+    First each block of a cluster is compared within itself and with the
+    cluster's root.  In a group of copies that connects nearly all.  Documents
+    that the root doesn't reach then meet all blocks; those that it reaches are
+    in one group already and need not meet each other.
+    """
+    def compare(dealt: DataFrame) -> DataFrame:
+        return stage.keep(texts.join(dealt.select("row_key", "node", "set_a", "set_b", "root", "left", "right"), "row_key")
+                          .groupBy("root", "left", "right").applyInArrow(_verify, "a long, b long"))
+
+    blocks = members.groupBy("root").agg(_blocks_needed(F.count("*"), F.sum("n_shingles")).alias("blocks"))
+    counted = members.join(blocks, "root")
+    own = F.when(F.col("node") == F.col("root"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(
+        F.array(_part(F.lit(0), F.col("blocks"))))
+    first = compare(counted.withColumn("left", F.explode(own)).withColumn("right", F.col("left")))
+
+    reached = connected_components(first, stage).select("node", F.col("root").alias("least"))
+    split = stage.keep(counted.filter("blocks > 1").join(reached, "node", "left")
+                       .withColumn("apart", F.coalesce("least", "node") != F.col("root")).drop("blocks", "least", "slots"))
+    side = lambda apart: _blocks_needed(F.count_if(F.col("apart") == apart), F.sum(F.when(F.col("apart") == apart, F.col("n_shingles"))))
+    sides = split.groupBy("root").agg(side(False).alias("joined"), side(True).alias("rest")).filter("rest > 0")
+    last = F.col("joined") + F.col("rest") - 1
+    again = (split.join(sides, "root")
+             .withColumn("part", F.when(F.col("apart"), _part(F.col("joined"), F.col("rest"))).otherwise(_part(F.lit(0), F.col("joined"))))
+             .withColumn("other", F.explode(F.sequence(F.when(F.col("apart"), 0).otherwise(F.col("joined")), last)))
+             .withColumn("left", F.least("part", "other")).withColumn("right", F.greatest("part", "other")))
+    return first.unionByName(compare(again))
 
 
 def _row_key() -> Column:
@@ -136,32 +220,29 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     then the one with the smallest hash is.
 
     Equal sets are one node of the graph, so copies never meet each other.
-    Sharing a band joins nodes into candidate clusters.  Every cluster is then
-    compared on full sets in blocks of bounded size: each pair of blocks is a
-    task of its own, so a huge cluster is spread out and no link is lost.
+    Sharing a band joins nodes into candidate clusters; large ones are first
+    taken apart by whole signatures.  Every cluster is then compared on full
+    sets in blocks of bounded size, so a huge one is spread over tasks.
     """
     stage = Stage("near-duplicates")
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", _row_key().alias("row_key"))
     described = stage.keep(map_batches(
-        keyed, _describe, "doc_id long, row_key long, n_shingles long, set_a long, set_b long, bands array<long>"))
+        keyed, _describe, "doc_id long, row_key long, n_shingles long, set_a long, set_b long, bands array<long>, slots binary"))
     nodes = stage.keep(
         described.filter("n_shingles > 0").groupBy("set_a", "set_b")
-        .agg(F.min("doc_id").alias("first_id"), F.min("row_key").alias("row_key"), F.first("bands").alias("bands"))
+        .agg(F.min("doc_id").alias("first_id"), F.min("row_key").alias("row_key"), F.first("n_shingles").alias("n_shingles"),
+             F.first("bands").alias("bands"), F.first("slots").alias("slots"))
         .withColumn("node", F.monotonically_increasing_id()))
 
     banded = nodes.select("node", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last")).filter("first < last")
-    candidates = connected_components(
+    near = _clusters(
         banded.join(shared, "band").filter("node > first").select(F.col("node").alias("a"), F.col("first").alias("b")), stage)
-    members = candidates.unionByName(candidates.select(F.col("root").alias("node"), "root").distinct())
-    blocks = members.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias("blocks"))
-    dealt = (members.join(blocks, "root").join(nodes.select("node", "row_key", "set_a", "set_b"), "node")
-             .withColumn("part", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("row_key", "node", "set_a", "set_b", "root", "part",
-                     F.least("part", "other").alias("left"), F.greatest("part", "other").alias("right")))
-    links = (keyed.select("row_key", "text").join(dealt, "row_key")
-             .groupBy("root", "left", "right").applyInArrow(_verify, "a long, b long"))
+    members = stage.keep(near.join(nodes.drop("bands", "first_id"), "node"))
+    large = members.groupBy("root").agg(_blocks_needed(F.count("*"), F.sum("n_shingles")).alias("blocks")).filter("blocks > 1")
+    apart = _take_apart(members.join(large, "root", "left_semi"), stage)
+    members = members.join(large, "root", "left_anti").unionByName(apart.join(nodes.drop("bands", "first_id"), "node"))
+    links = _verified_links(members, keyed.select("row_key", "text"), stage)
 
     groups = connected_components(links, stage)
     labelled = nodes.select("node", "set_a", "set_b", "first_id", "row_key").join(groups, "node", "left").withColumn(
@@ -170,7 +251,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     of_set = labelled.join(smallest, "root").select("set_a", "set_b", "component_id", "least_key")
     alone = F.col("n_shingles") == 0
     keeper = F.when(alone, F.col("row_key")).otherwise(F.coalesce("component_id", "least_key"))
-    return (described.drop("bands").join(of_set, ["set_a", "set_b"], "left")
+    return (described.drop("bands", "slots").join(of_set, ["set_a", "set_b"], "left")
             .select("doc_id", "row_key", "n_shingles",
                     F.when(alone, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
                     (F.col("row_key") == keeper).alias("kept")))

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from gridlens.llm import components
+from gridlens.llm import components, near_duplicates
 from gridlens.llm.components import UnionFind, connected_components
 from gridlens.llm.near_duplicates import near_duplicate_groups, one_of_each_group
 from gridlens.llm.stages import Stage
@@ -43,12 +43,42 @@ def _rows():
 @pytest.mark.parametrize("block", [256, 3])
 def test_groups_equal_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr("gridlens.llm.near_duplicates.BLOCK_DOCUMENTS", block)
+    monkeypatch.setattr("gridlens.llm.near_duplicates.BLOCK_SIGNATURES", block)
     rows = _rows()
     docs = spark.createDataFrame([(i, t, "x", 9) for i, t in rows], "doc_id long, text string, node string, component_id int")
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(docs).collect()}
     assert found == _groups_by_hand(rows)
 
 
+def _chain_and_template(pages):
+    """Invented pages: half of each is one template; besides, a chain in which only neighbours are near duplicates."""
+    rng = random.Random(8)
+    template = " ".join(f"t{i}" for i in range(60))
+    rows = [(i, template + " " + " ".join(f"p{rng.randrange(10 ** 9)}" for _ in range(60))) for i in range(pages)]
+    return rows + [(pages + i, " ".join(f"c{j}" for j in range(8 * i, 8 * i + 100))) for i in range(40)]
+
+
+def test_template_pages_are_told_apart_before_texts_meet(spark, monkeypatch):
+    read, verify = spark.sparkContext.accumulator(0), near_duplicates._verify
+
+    def counting(table):
+        read.add(table.num_rows)
+        return verify(table)
+
+    monkeypatch.setattr(near_duplicates, "_verify", counting)
+    docs = spark.createDataFrame(_chain_and_template(2000), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicate_groups(docs).collect()}
+    assert found == {i: min(i, 2000) for i in range(2040)}
+    assert read.value < 200
+
+
+def test_documents_that_the_root_does_not_reach_meet_all_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 300)
+    rows = _chain_and_template(30)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(docs).collect()} == _groups_by_hand(rows)
+
+
 def test_one_row_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(60))
     rows = [(5, text, 1), (3, text + " end", 2), (3, text + " end", 2), (None, text, 3), (None, "only here and nowhere else at all", 4),
