@@ -147,3 +147,10 @@ def test_a_file_without_a_column_is_refused(spark, tmp_path):
     log.drop("start_date").write.mode("append").parquet(f"{tmp_path}/log")
     with pytest.raises(EnvelopeError, match="start_date"):
         read_response_log(spark, f"{tmp_path}/log", "market_response")
+
+
+def test_each_body_is_parsed_once(spark):
+    logs = {"generation_response": staging.stg_generation, "balance_response": staging.stg_balance, "market_response": staging.stg_market}
+    for log, flatten in logs.items():
+        plan = flatten(log_df(spark, log, []))._jdf.queryExecution().analyzed().toString()
+        assert plan.count("from_json(") == 1
