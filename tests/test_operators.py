@@ -47,6 +47,13 @@ def test_deduplicate_plan_combines_before_shuffle(spark):
     assert "partial_max" in plan
 
 
+def test_deduplicate_moves_each_column_once(spark):
+    df = spark.createDataFrame([], "k string, v double, loaded_at string")
+    plan = deduplicate_latest(df, ["k"], ["loaded_at", "v"])._jdf.queryExecution().analyzed().toString()
+    best = plan.split("max(")[1].split(" AS __best")[0]
+    assert (best.count("loaded_at#"), best.count("v#")) == (1, 1)
+
+
 def test_merge_upsert_replaces_inserts_and_keeps(spark):
     target = spark.createDataFrame([("k1", 1.0), ("k2", 2.0)], "id string, v double")
     updates = spark.createDataFrame([("k2", 20.0), ("k3", 30.0)], "id string, v double")
