@@ -25,8 +25,9 @@ class Feed:
     """One measurement table and what it is made from.
 
     ``measure`` turns staged rows into measurements with the catalog that the
-    remaining loads give; ``entities`` holds the ``entity`` keys of catalog
-    entries that differ between all loads and the remaining ones.
+    remaining loads give, ``candidates`` into the rows among which it picks the
+    latest; ``entities`` holds the ``entity`` keys of catalog entries that
+    differ between all loads and the remaining ones.
     """
 
     name: str
@@ -35,6 +36,7 @@ class Feed:
     entity: str
     staged: DataFrame
     measure: Callable[[DataFrame], DataFrame]
+    candidates: Callable[[DataFrame], DataFrame]
     entities: DataFrame
 
 
@@ -60,7 +62,7 @@ def withdraw_loads(feed: Feed, table: MonthlyTable, start: dt.datetime, end: dt.
     remaining = feed.staged.filter(~withdrawn)
     month = measured_month().alias("month")
     current = table.read()
-    shaped = lookup_semi(feed.measure(remaining), feed.entities, equal=[feed.entity]).select(month) if feed.entities.head(1) else None
+    shaped = lookup_semi(feed.candidates(remaining), feed.entities, equal=[feed.entity]).select(month) if feed.entities.head(1) else None
     touched = current.filter(withdrawn).select(month).union(lookup_semi(current, feed.entities, equal=[feed.entity]).select(month))
     months = {r.month for r in (touched if shaped is None else touched.union(shaped)).distinct().collect()}
 

@@ -38,3 +38,8 @@ def test_repaired_tables_equal_a_build_without_the_loads(spark, sf_small, tmp_pa
         assert withdraw(storage.new_work_dir(spark, "second")).count() == 0 and table.versions() == versions
         changed += len(changes)
     assert changed > 0
+
+
+def test_remaining_catalogs_are_derived_from_staged_rows_once(spark, sf_small):
+    feeds = jobs.measurement_feeds(WarehouseBuild.in_new_folder(spark, sf_small), START, END)
+    assert not [file for feed in feeds for file in feed.entities.inputFiles() if "/stg_" in file]
