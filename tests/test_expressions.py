@@ -90,3 +90,10 @@ def test_successful_load_predicate(spark):
     got = [r["ok"] for r in df.select(F.coalesce(X.is_successful_load(), F.lit(False))
                                       .alias("ok")).collect()]
     assert got == [True, False, False, False, False, False, True]
+
+
+def test_numbers_keep_out_what_only_the_cast_takes(spark):
+    cases = {"12.5": 12.5, "-3": -3.0, "+.5": 0.5, "7.": 7.0, " 12 ": 12.0, "1e3": 1000.0, "1E-3": 0.001, "12d": None, "12F": None,
+             "0x1p3": None, "0X1P3": None, "\x0112": None, "12\x01": None, "NaN": None, "Infinity": None, "1e999": None, "": None, None: None, "1-2": None}
+    for text, expected in cases.items():
+        assert one(spark, X.try_double("x"), text) == expected, text

@@ -3,7 +3,7 @@ marts prune to month partitions, and no Python runs outside the fetch step."""
 
 import pytest
 
-from gridlens.plans import marts, measurements
+from gridlens.plans import marts, measurements, staging
 from gridlens.plans.build import WarehouseBuild
 
 
@@ -43,3 +43,7 @@ def test_staging_scan_reads_only_needed_columns(build):
     plan = plan_of(df)
     assert "source_url" not in plan.split("ReadSchema:")[1].split("\n")[0]
     assert "BatchEvalPython" not in plan
+
+
+def test_items_are_staged_without_copies_of_their_group(build):
+    assert plan_of(staging.stg_balance(build.response_log("balance_response"))).count("Generate explode") == 2
