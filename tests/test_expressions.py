@@ -97,3 +97,15 @@ def test_numbers_keep_out_what_only_the_cast_takes(spark):
              "0x1p3": None, "0X1P3": None, "\x0112": None, "12\x01": None, "NaN": None, "Infinity": None, "1e999": None, "": None, None: None, "1-2": None}
     for text, expected in cases.items():
         assert one(spark, X.try_double("x"), text) == expected, text
+
+
+def test_time_parts_are_equal_exactly_where_key_texts_are(spark):
+    times = ["2024-03-31 02:30:00", "2024-03-31 02:30:00.25", "2024-03-31 02:30:00.75", "2024-03-31 02:30:01", "9999-12-31 23:59:59.5",
+             "+10000-01-01 00:00:01", "+10000-01-01 00:00:02", "+10000-01-01 00:01:00", None]
+    time = F.col("x").cast("timestamp_ntz")
+    first, second = X.timestamp_key_parts(time)
+    rows = spark.createDataFrame([(t,) for t in times], "x string").select(
+        X.timestamp_key_text(time).alias("text"), F.to_json(F.struct(first.alias("a"), second.alias("b"))).alias("parts")).collect()
+    for left in rows:
+        for right in rows:
+            assert (left.parts == right.parts) == (left.text == right.text), (left, right)

@@ -1,6 +1,8 @@
 """Physical plans: lookups broadcast, latest-row and mart aggregates combine map-side,
 marts prune to month partitions, and no Python runs outside the fetch step."""
 
+import re
+
 import pytest
 
 from gridlens.plans import marts, measurements, staging
@@ -45,5 +47,11 @@ def test_staging_scan_reads_only_needed_columns(build):
     assert "BatchEvalPython" not in plan
 
 
+def test_point_keys_are_hashed_after_the_latest_rows_are_chosen(build):
+    plan = measurements.balance_measurements(build.stg_balance(), build.ref_technology(), build.ref_regions())
+    grouped = re.findall(r"SortAggregate\(key=\[([^]]*)\]", plan_of(plan))
+    assert grouped and not any("balance_id" in keys for keys in grouped)
+
+
 def test_items_are_staged_without_copies_of_their_group(build):
     assert plan_of(staging.stg_balance(build.response_log("balance_response"))).count("Generate explode") == 2
