overlapping_request_windows: sort the points once

Symptom: The report of disagreeing request windows spilled to disk, because each point was sorted several times in wide rows.
Evidence: Joining the points with themselves chose each window's latest values twice; with a 1.7 GB heap on ten-fold tables 412 MB were spilled and 580 MB shuffled.
Fix: Points are dealt out by series and time once; one sort serves choosing the latest values and pairing the windows, and windows are hashed instead of sorting points to find theirs.
Effect: at 1 GB of input CPU 1166 -> 888 s, shuffle 7.30 -> 5.33 GB, spill 0.28 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 910 -> 304 MB; at 6 GB of input CPU 5027 -> 4609 s, shuffle 40.93 -> 33.66 GB, spill 6.05 -> 0.00 GB, read 5.39 -> 5.39 GB, longest task 17 -> 24 s, peak JVM execution memory of a task 1611 -> 554 MB; with hot keys, at 1 GB of input CPU 1170 -> 892 s, shuffle 8.14 -> 5.37 GB, spill 0.28 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 910 -> 306 MB.

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.operators.dedup import deduplicate_latest
@@ -14,33 +12,33 @@ _SERIES = ["feed", "geo_id", "time_trunc", "group_name", "series_name", "measure
 
 
 def window_points(staged: DataFrame, log: DataFrame, feed: str) -> DataFrame:
-    """The value that each request window holds for each point of its series, after loading it once or more."""
+    """The points of every response of a feed, with the window that was requested; a window may be loaded several times."""
     group, name, value = (("group_name", "component_name", "value_eur_mwh") if feed == "market"
                           else ("energy_group", "technology_name", "value_mwh"))
     geo = F.col("geo_id") if "geo_id" in staged.columns else F.lit(None)
-    # Copies of a response share its id and its window.
-    windows = log.groupBy("request_id").agg(*(F.min(c).alias(c) for c in _WINDOW))
-    points = staged.filter("measured_at is not null").join(windows, "request_id").select(
+    # Copies of a response share its id and its window.  One row per response is hashed, so its many points needn't be sorted to meet it.
+    windows = log.groupBy("request_id").agg(*(F.min(c).alias(c) for c in _WINDOW)).hint("shuffle_hash")
+    return staged.filter("measured_at is not null").join(windows, "request_id").select(
         F.lit(feed).alias("feed"), geo.cast("long").alias("geo_id"), "time_trunc", F.col(group).alias("group_name"),
         F.col(name).alias("series_name"), "measured_at", *_WINDOW, F.col(value).alias("value"), "loaded_at", "request_id")
-    latest = deduplicate_latest(points, [*_SERIES, *_WINDOW], order=["loaded_at", "request_id", "value"], nulls_rank_high=["value"])
-    return latest.select(*_SERIES, *_WINDOW, "value")
 
 
 def overlapping_request_windows(points: DataFrame) -> DataFrame:
     """Pairs of windows of one feed, region and grain that share a point with different values.
 
-    Windows meet on the points they share, by equality, so no time ranges are
-    compared.  A point has as many rows as windows were requested over it: a
-    handful, however large the logs are.
+    Each window holds its latest value of a point.  Windows meet on the points
+    they share, by equality, so no time ranges are compared.  Rows are dealt out
+    by point and sorted once, which serves both steps: a point has one row per
+    response over it, and after the first step one per window, a handful however
+    large the logs are.
     """
-    second = points.select(*(F.col(c).alias(f"second_{c}") for c in points.columns))
-    same: Column = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"second_{c}")) for c in _SERIES])
-    earlier = F.struct(*_WINDOW) < F.struct(*(f"second_{c}" for c in _WINDOW))
-    differs = ~F.col("value").eqNullSafe(F.col("second_value"))
-    pairs = points.join(second, same & earlier).groupBy(
+    latest = deduplicate_latest(points.repartition(*_SERIES), [*_SERIES, *_WINDOW], order=["loaded_at", "request_id", "value"],
+                                nulls_rank_high=["value"])
+    later = Window.partitionBy(*_SERIES).orderBy(*_WINDOW).rowsBetween(1, Window.unboundedFollowing)
+    pairs = latest.withColumn("later", F.collect_list(F.struct(*_WINDOW, "value")).over(later)).withColumn("second", F.explode("later"))
+    differs = ~F.col("value").eqNullSafe(F.col("second.value"))
+    return pairs.groupBy(
         "feed", "geo_id", "time_trunc", F.col("start_date").alias("first_start_date"), F.col("end_date").alias("first_end_date"),
-        "second_start_date", "second_end_date").agg(
+        F.col("second.start_date").alias("second_start_date"), F.col("second.end_date").alias("second_end_date")).agg(
         F.count(F.lit(1)).alias("shared_points"), F.count_if(differs).alias("differing_points"),
-        F.max(F.when(differs, F.abs(F.col("value") - F.col("second_value")))).alias("max_difference"))
-    return pairs.filter("differing_points > 0")
+        F.max(F.when(differs, F.abs(F.col("value") - F.col("second.value")))).alias("max_difference")).filter("differing_points > 0")

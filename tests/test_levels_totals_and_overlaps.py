@@ -74,3 +74,20 @@ def test_windows_that_disagree(spark):
     found = sorted(map(tuple, overlapping_request_windows(window_points(staged, log, "generation")).collect()))
     head = ("generation", None, "month")
     assert found == [(*head, "2024-01", "2024-02", "2024-02", "2024-03", 1, 1, 0.5), (*head, "2024-01", "2024-12", "2024-02", "2024-03", 1, 1, None)]
+
+
+def test_points_of_windows_are_read_and_sorted_once(spark):
+    at = dt.datetime(2024, 1, 1)
+    columns = ("feed string, geo_id long, time_trunc string, group_name string, series_name string, measured_at timestamp_ntz, "
+               "start_date string, end_date string, value double, loaded_at timestamp_ntz, request_id string")
+    point = lambda start, end, value, request, name="wind": ("balance", None, "month", None, name, at, start, end, value, at, request)
+    rows = [point(None, "2024-02", 1.0, "a"), point("2024-01", None, 1.0, "b"), point("2024-01", "2024-02", 4.0, "c"), point("2024-01", "2024-02", 3.0, "c"),
+            point("2024-01", "2024-02", 9.0, "c", None), point("2024-01", None, None, "b", None)]
+    pairs = overlapping_request_windows(spark.createDataFrame(rows + rows[:3], columns))
+    head = ("balance", None, "month")
+    # Windows without a date come first; of a response's two values for one point the greater counts.
+    assert sorted(map(tuple, pairs.collect()), key=str) == sorted([
+        (*head, None, "2024-02", "2024-01", "2024-02", 1, 1, 3.0), (*head, "2024-01", None, "2024-01", "2024-02", 2, 2, 3.0)], key=str)
+    plan = pairs._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[2]
+    assert plan.count("Scan ExistingRDD") == 1 and plan.count("Sort [") <= 1 and "Join" not in plan
+    assert overlapping_request_windows(spark.createDataFrame([], columns)).count() == 0
